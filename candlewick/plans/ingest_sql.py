@@ -57,8 +57,8 @@ def frame_rejects_sql(feed: Feed) -> str:
     return f"SELECT received_at, frame, reason FROM ({_parsed_frames(feed)}) WHERE reason IS NOT NULL"
 
 
-def _typed_from(feed: Feed, source: str, numeric: str = "float") -> str:
-    cols = []
+def _typed_from(feed: Feed, source: str, numeric: str = "float", keep: tuple[str, ...] = ()) -> str:
+    cols = [f'"{k}"' for k in keep]
     for f in feed.table_fields:
         if f.column_type == "float":
             if numeric == "decimal":
@@ -78,8 +78,8 @@ def typed_frames_sql(feed: Feed) -> str:
     return _typed_from(feed, normalize_sql(feed))
 
 
-def decode_sql(feed: Feed) -> str:
-    cols = []
+def decode_sql(feed: Feed, keep: tuple[str, ...] = ()) -> str:
+    cols = [f'"{k}"' for k in keep]
     for f in feed.wire_fields:
         p = f"$.{f.wire}"
         if f.wire_type == "string":
@@ -89,11 +89,16 @@ def decode_sql(feed: Feed) -> str:
         else:
             cols.append(f"CASE WHEN json_type(j, '{p}') = 'BOOLEAN' THEN json_extract(j, '{p}')::BOOLEAN END AS \"{f.wire}\"")
     text = "CASE WHEN value IS NOT NULL AND octet_length(value) > 0 THEN decode(value) END"
-    inner = (f"SELECT CASE WHEN t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT' THEN t::JSON END AS j FROM "
-             f"(SELECT TRY({text}) AS t FROM {feed.name}_messages)")
+    kept = "".join(f'"{k}", ' for k in keep)
+    inner = (f"SELECT {kept}CASE WHEN t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT' THEN t::JSON END AS j FROM "
+             f"(SELECT {kept}TRY({text}) AS t FROM {feed.name}_messages)")
     return f"SELECT {', '.join(cols)} FROM ({inner})"
 
 
+def typed_messages_sql(feed: Feed, keep: tuple[str, ...] = ()) -> str:
+    return _typed_from(feed, decode_sql(feed, keep), keep=keep)
+
+
 def typed_decimal_sql(feed: Feed) -> str:
     return _typed_from(feed, decode_sql(feed), numeric="decimal")
 

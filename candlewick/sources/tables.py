@@ -35,15 +35,13 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def read_table(spark: SparkSession, root: str, name: str, streaming: bool = False,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Batch or streaming DataFrame of a stored table with its declared schema.
+def read_parquet(spark: SparkSession, path: str, schema: str, streaming: bool = False,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Batch or streaming read of a Parquet file or folder with a declared schema.
 
-    A streaming read of a single-file table watches the folder with a glob filter on the file
-    name, since a file stream source needs a folder.
+    A streaming read of a single file watches its folder with a glob filter on the file name,
+    since a file stream source needs a folder.
     """
-    schema = SCHEMAS[name]
-    path = table_path(root, name)
     if not streaming:
         return spark.read.schema(schema).parquet(path)
     reader = spark.readStream.schema(schema)
@@ -53,3 +51,9 @@ def read_table(spark: SparkSession, root: str, name: str, streaming: bool = Fals
         return reader.parquet(path)
     folder, _, file_name = path.rpartition("/")
     return reader.option("pathGlobFilter", file_name).parquet(folder)
+
+
+def read_table(spark: SparkSession, root: str, name: str, streaming: bool = False,
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Batch or streaming DataFrame of a stored table with its declared schema."""
+    return read_parquet(spark, table_path(root, name), SCHEMAS[name], streaming, max_files_per_trigger)

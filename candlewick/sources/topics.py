@@ -13,7 +13,7 @@ import pyspark
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.sources.tables import MESSAGE_SCHEMA
+from candlewick.sources.tables import MESSAGE_SCHEMA, read_parquet
 
 MESSAGE_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
@@ -29,7 +29,11 @@ def _jaas_quote(text: str) -> str:
 
 @dataclass(frozen=True)
 class TopicConnection:
-    """Where topics live: a Kafka cluster, or a folder holding one Parquet folder per topic."""
+    """Where topics live: a Kafka cluster, or Parquet files with the Kafka source's columns.
+
+    File-backed topics live in ``folder/<topic>``, unless ``paths`` names a file or folder for a
+    topic (for example a captured topic stored as one table).
+    """
 
     bootstrap_servers: str | None = None
     username: str | None = None
@@ -37,6 +41,7 @@ class TopicConnection:
     security_protocol: str = "SASL_SSL"
     sasl_mechanism: str = "PLAIN"
     folder: str | None = None
+    paths: tuple[tuple[str, str], ...] = ()
 
     def kafka_options(self) -> dict[str, str]:
         """Options for Spark's Kafka source and sink. Credentials are escaped for the JAAS line;
@@ -54,6 +59,9 @@ class TopicConnection:
         return opts
 
     def topic_folder(self, topic: str) -> str:
+        named = dict(self.paths)
+        if topic in named:
+            return named[topic]
         if not self.folder:
             raise ValueError("no topic folder configured")
         return f"{self.folder.rstrip('/')}/{topic}"
@@ -88,13 +96,8 @@ def read_topic(spark: SparkSession, topics: str | list[str], conn: TopicConnecti
         if not streaming:
             opts.pop("maxOffsetsPerTrigger", None)
         return reader.format("kafka").options(**opts).load()
-    frames = []
-    for name in names:
-        reader = spark.readStream if streaming else spark.read
-        reader = reader.schema(MESSAGE_SCHEMA)
-        if streaming and max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        frames.append(reader.parquet(conn.topic_folder(name)))
+    frames = [read_parquet(spark, conn.topic_folder(name), MESSAGE_SCHEMA, streaming, max_files_per_trigger)
+              .select(*MESSAGE_COLUMNS).where(F.col("topic") == name) for name in names]
     out = frames[0]
     for other in frames[1:]:
         out = out.unionByName(other)
@@ -113,13 +116,23 @@ def kafka_like(messages: DataFrame, topic: str, partitions: int = 4) -> DataFram
         F.lit(0).alias("timestampType"))
 
 
-def write_topic(messages: DataFrame, topic: str, conn: TopicConnection, partitions: int = 4) -> None:
-    """Publish a batch of ``[key, value]`` messages (key may be NULL) to ``topic``."""
+def write_topic(messages: DataFrame, topic: str, conn: TopicConnection, partitions: int = 4,
+                batch_id: int | None = None) -> None:
+    """Publish a batch of ``[key, value]`` messages (key may be NULL) to ``topic``.
+
+    Kafka delivery is at least once: a retried batch is sent again. A file-backed topic written
+    with ``batch_id`` replaces that batch's earlier (partial) output, so a retry adds nothing.
+    """
     if conn.bootstrap_servers:
         (messages.select("key", "value").write.format("kafka").options(**conn.kafka_options())
          .option("topic", topic).save())
         return
-    kafka_like(messages, topic, partitions).write.mode("append").parquet(conn.topic_folder(topic))
+    out = kafka_like(messages, topic, partitions)
+    folder = conn.topic_folder(topic)
+    if batch_id is None:
+        out.write.mode("append").parquet(folder)
+    else:
+        out.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
 
 def topic_value_text(value: Column) -> Column:
