@@ -99,3 +99,16 @@ def is_integer(root: Column, p: str) -> Column:
 
 def is_json_null(root: Column, p: str) -> Column:
     return kind(root, p) == "VOID"
+
+
+def members(root: Column, p: str, keys: tuple[str, ...] | list[str]) -> Column:
+    """Struct ``_0 .. _n`` holding the members ``keys`` of the object at ``p`` as VARIANTs, looked
+    up in one pass by exact, case-sensitive key; SQL NULL when the value at ``p`` is not an object.
+
+    A member present with JSON null is a variant null (not SQL NULL); a missing member is SQL NULL.
+    Fields are renamed by position, since keys such as ``t`` and ``T`` cannot be told apart by a
+    case-insensitive column resolver.
+    """
+    by_key = ", ".join(f"`{k}`: variant" for k in keys)
+    by_pos = ", ".join(f"_{i}: variant" for i in range(len(keys)))
+    return F.try_variant_get(root, p, f"struct<{by_key}>").cast(f"struct<{by_pos}>")

@@ -11,8 +11,6 @@ counts as present. Invalid frames get the first reason that applies:
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +21,12 @@ from candlewick.functions import json_values as jv
 Extra = dict[str, Callable[[Column, str], Column]]
 
 
-def _wire_value(field_type: str, root: Column, p: str) -> Column:
+def _wire_value(field_type: str, value: Column) -> Column:
     if field_type == "string":
-        return jv.text(root, p)
+        return jv.text(value, "$")
     if field_type == "bigint":
-        return jv.integer_or_text(root, p)
-    return jv.boolean(root, p)
+        return jv.integer_or_text(value, "$")
+    return jv.boolean(value, "$")
 
 
 def parse_frames(frames: DataFrame, feed: Feed, keep: tuple[str, ...] = ("received_at", "frame"),
@@ -37,22 +35,28 @@ def parse_frames(frames: DataFrame, feed: Feed, keep: tuple[str, ...] = ("receiv
 
     Wire fields are NULL on invalid rows. Text fields keep a JSON string as is and give a JSON
     number as its text; integer fields accept JSON integers and quoted digit strings; the closed
-    flag must be a JSON boolean. The frame is parsed exactly once per row.
+    flag must be a JSON boolean. The frame is parsed once per row, and the payload's members are
+    fetched in one lookup; the checks that name a reason run only for invalid frames.
     """
     parsed = jv.with_json_root(frames, F.col("frame"), [F.col(c) for c in keep])
     root = F.col("_root")
     payload = jv.path(*feed.payload_path)
-    all_keys = reduce(lambda a, b: a & b, [jv.is_present(root, jv.path(*feed.payload_path, k)) for k in feed.keys])
-    reason = F.when(root.isNull(), "not_json").when(~jv.is_object(root), "not_object")
-    reason = reason.when(~jv.is_object(root, jv.path("data")), "no_data")
+    keys = feed.keys
+    step = parsed.select(*[F.col(c) for c in keep], root, jv.members(root, payload, keys).alias("_m"))
+    step = step.select(F.inline(F.array(F.struct(*[F.col(c) for c in step.columns]))))
+    m = F.col("_m")
+    member = {k: m.getField(f"_{i}") for i, k in enumerate(keys)}
+    valid = m.isNotNull()
+    for k in keys:
+        valid = valid & member[k].isNotNull()
+    reason = F.when(valid, F.lit(None).cast("string")).when(root.isNull(), "not_json")
+    reason = reason.when(~jv.is_object(root), "not_object").when(~jv.is_object(root, jv.path("data")), "no_data")
     if len(feed.payload_path) > 1:
         reason = reason.when(~jv.is_object(root, payload), "no_payload")
-    reason = reason.when(~all_keys, "missing_key")
-    valid = reason.isNull()
-    wire = [F.when(valid, _wire_value(f.wire_type, root, jv.path(*feed.payload_path, f.key))).alias(f.wire)
-            for f in feed.wire_fields]
+    reason = reason.otherwise("missing_key")
+    wire = [F.when(valid, _wire_value(f.wire_type, member[f.key])).alias(f.wire) for f in feed.wire_fields]
     extras = [fn(root, payload).alias(name) for name, fn in (extra or {}).items()]
-    return parsed.select(*[F.col(c) for c in keep], reason.alias("reason"), *wire, *extras)
+    return step.select(*[F.col(c) for c in keep], reason.alias("reason"), *wire, *extras)
 
 
 def normalize(frames: DataFrame, feed: Feed) -> DataFrame:

@@ -43,23 +43,27 @@ def _parsed(messages: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     return jv.with_json_root(messages, F.when(valid, text), cols)
 
 
-def _wire_fields(feed: Feed, root: Column) -> list[Column]:
+def _wire_fields(feed: Feed, fields: Column) -> list[Column]:
     out = []
-    for f in feed.wire_fields:
-        p = jv.path(f.wire)
+    for i, f in enumerate(feed.wire_fields):
+        v = fields.getField(f"_{i}")
         if f.wire_type == "string":
-            out.append(jv.text(root, p).alias(f.wire))
+            out.append(jv.text(v, "$").alias(f.wire))
         elif f.wire_type == "bigint":
-            out.append(jv.integer(root, p).alias(f.wire))
+            out.append(jv.integer(v, "$").alias(f.wire))
         else:
-            out.append(jv.boolean(root, p).alias(f.wire))
+            out.append(jv.boolean(v, "$").alias(f.wire))
     return out
 
 
 def decode_messages(messages: DataFrame, feed: Feed, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Wire records from a ``value BINARY`` column, one row per message; ``keep`` columns ride along."""
+    """Wire records from a ``value BINARY`` column, one row per message; ``keep`` columns ride along.
+
+    The value is parsed once and its wire fields are fetched in one lookup."""
     parsed = _parsed(messages, keep)
-    return parsed.select(*[F.col(c) for c in keep], *_wire_fields(feed, F.col("_root")))
+    fields = jv.members(F.col("_root"), "$", feed.wire_order)
+    step = parsed.select(F.inline(F.array(F.struct(*[F.col(c) for c in keep], fields.alias("_f")))))
+    return step.select(*[F.col(c) for c in keep], *_wire_fields(feed, F.col("_f")))
 
 
 def _problem(feed: Feed, root: Column) -> Column:
