@@ -115,3 +115,35 @@ KLINE_DECODE_SQL = decode_sql(KLINE)
 BOOK_DECODE_SQL = decode_sql(BOOK)
 KLINE_TYPED_DECIMAL_SQL = typed_decimal_sql(KLINE)
 BOOK_TYPED_DECIMAL_SQL = typed_decimal_sql(BOOK)
+
+
+KLINE_FRAME_SCAN_SQL = "SELECT received_at, frame FROM kline_frames"
+BOOK_FRAME_SCAN_SQL = "SELECT received_at, frame FROM book_frames"
+KLINE_ENCODE_SQL = f"SELECT *, {len(KLINE.fields)} AS n_fields FROM ({KLINE_NORMALIZE_SQL})"
+BOOK_ENCODE_SQL = f"SELECT *, {len(BOOK.fields)} AS n_fields FROM ({BOOK_NORMALIZE_SQL})"
+KLINE_WIRE_ROUNDTRIP_SQL = KLINE_NORMALIZE_SQL
+BOOK_WIRE_ROUNDTRIP_SQL = BOOK_NORMALIZE_SQL
+
+
+def message_rejects_sql(feed: Feed) -> str:
+    wrong = []
+    for f in feed.wire_fields:
+        if f.wire_type == "string":
+            continue
+        p = f"$.{f.wire}"
+        ok = "('BIGINT', 'UBIGINT')" if f.wire_type == "bigint" else "('BOOLEAN')"
+        wrong.append(f"(json_type(j, '{p}') IS NOT NULL AND json_type(j, '{p}') <> 'NULL' AND json_type(j, '{p}') NOT IN {ok})")
+    return f"""
+SELECT topic, "partition", "offset", value_text, reason FROM (
+  SELECT topic, "partition", "offset", CASE WHEN value IS NULL THEN NULL ELSE coalesce(t, '<invalid>') END AS value_text,
+    CASE WHEN value IS NULL THEN 'null_value' WHEN octet_length(value) = 0 THEN 'empty' WHEN t IS NULL THEN 'invalid_utf8'
+         WHEN j IS NULL THEN 'not_object' WHEN {' OR '.join(wrong)} THEN 'wrong_type' END AS reason
+  FROM (SELECT *, CASE WHEN t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT' THEN t::JSON END AS j FROM
+        (SELECT topic, "partition", "offset", value, TRY(decode(value)) AS t FROM {feed.name}_messages)))
+WHERE reason IS NOT NULL AND reason <> 'invalid_utf8'
+"""
+
+
+# Invalid UTF-8 values are left out: their text (with U+FFFD replacements) is not reproduced here.
+KLINE_MESSAGE_REJECTS_VALID_UTF8_SQL = message_rejects_sql(KLINE)
+BOOK_MESSAGE_REJECTS_VALID_UTF8_SQL = message_rejects_sql(BOOK)

@@ -62,9 +62,9 @@ QUALIFY row_number() OVER (PARTITION BY upper(symbol) ORDER BY eventtime DESC, u
 LATE_QUOTE_QUARANTINE_SQL = f"""
 SELECT topic, "partition", "offset", symbol, update_id,
   CASE WHEN eventtime BETWEEN -62135596800000 AND 253402300799999 THEN epoch_ms(eventtime) END AS eventtime,
-  "timestamp" AS broker_time, epoch_ms("timestamp") - eventtime AS delay_ms
+  "timestamp" AS broker_time, epoch_us("timestamp") // 1000 - eventtime AS delay_ms
 FROM ({ing.decode_sql(BOOK, ("topic", "partition", "offset", "timestamp"))})
-WHERE epoch_ms("timestamp") - eventtime > 60000
+WHERE epoch_us("timestamp") // 1000 - eventtime > 60000
 """
 
 STREAMING_QUOTE_WINDOW_STATS_SQL = f"""
