@@ -7,7 +7,9 @@ non-empty bucket, whose size grows with the time span and the number of series,
 number of rows. Aggregations into the summary are partial (map-side) aggregations.
 
 Ordering columns must give a total order within a series so that results are deterministic when a
-lost task is recomputed.
+lost task is recomputed. The windowed rows are materialised once (``workspace.materialize``): the
+per-row results and the summary both read them, partitioned by (key, bucket), so the summary needs
+no further shuffle of the rows and the input is computed once.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.workspace import materialize
+
 
 def _struct(cols: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in cols])
@@ -32,7 +36,7 @@ def with_neighbor(df: DataFrame, keys: list[str], order: list[str], bucket: Colu
     d = df.withColumn("_bucket", bucket)
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     local = (F.lag if direction == "prev" else F.lead)(_struct(cols)).over(w)
-    d = d.withColumn("_local_nb", local)
+    d = materialize(d.withColumn("_local_nb", local))
     edge = F.max(_struct(cols)) if direction == "prev" else F.min(_struct(cols))
     summary = d.groupBy(*keys, "_bucket").agg(edge.alias("_edge"))
     ws = Window.partitionBy(*keys).orderBy("_bucket")
@@ -49,7 +53,7 @@ def with_prior_max(df: DataFrame, keys: list[str], time_us: str, value: str, buc
     d = df.withColumn("_bucket", F.floor(F.col(time_us) / F.lit(bucket_us)).cast("bigint"))
     w = (Window.partitionBy(*keys, "_bucket").orderBy(F.col(time_us))
          .rangeBetween(Window.unboundedPreceding, -1))
-    d = d.withColumn("_local", F.max(value).over(w))
+    d = materialize(d.withColumn("_local", F.max(value).over(w)))
     summary = d.groupBy(*keys, "_bucket").agg(F.max(value).alias("_bmax"))
     ws = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*keys, "_bucket", F.max("_bmax").over(ws).alias("_carry"))
@@ -65,7 +69,7 @@ def with_row_index(df: DataFrame, keys: list[str], order: list[str], bucket: Col
     """
     d = df.withColumn("_bucket", bucket)
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    d = d.withColumn("_local_rn", F.row_number().over(w) - 1)
+    d = materialize(d.withColumn("_local_rn", F.row_number().over(w) - 1))
     counts = d.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     ws = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(ws), F.lit(0)).alias("_before"))
@@ -125,10 +129,10 @@ def asof_match(left: DataFrame, right: DataFrame, keys: list[str], left_time_us:
     u = l.unionByName(r).withColumn("_bucket", F.floor(F.col("_t") / F.lit(bucket_us)).cast("bigint"))
     w = (Window.partitionBy(*keys, "_bucket").orderBy("_t", "_kind", "_tb")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    u = u.withColumn("_local", F.last("_pay", ignorenulls=True).over(w))
+    u = materialize(u.withColumn("_local", F.last("_pay", ignorenulls=True).over(w)))
     matched = u.where(F.col("_kind") == 1)
     # Carry: the last right row of the nearest earlier bucket, for each bucket holding left rows.
-    rs = r.withColumn("_bucket", F.floor(F.col("_t") / F.lit(bucket_us)).cast("bigint"))
+    rs = u.where(F.col("_kind") == 0)
     summary = rs.groupBy(*keys, "_bucket").agg(F.max(F.struct("_t", "_tb", "_pay")).alias("_last"))
     summary = summary.select(*keys, "_bucket", F.col("_last._pay").alias("_pay"), F.lit(1).alias("_kind"))
     lb = matched.select(*keys, "_bucket").distinct().select(

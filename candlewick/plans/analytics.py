@@ -12,6 +12,7 @@ from candlewick.operators import quality as qa
 from candlewick.operators import quotes as qt
 from candlewick.sources.frames import read_frames
 from candlewick.sources.tables import read_table
+from candlewick.workspace import materialize
 
 
 def _klines(spark: SparkSession, root: str) -> DataFrame:
@@ -69,14 +70,19 @@ def candle_gaps(spark: SparkSession, root: str) -> DataFrame:
     return cd.gaps(_klines(spark, root))
 
 
+def _closed_once(spark: SparkSession, root: str) -> DataFrame:
+    """Closed candles computed once and written, for jobs that use them in several branches."""
+    return materialize(_closed(spark, root))
+
+
 def candle_returns(spark: SparkSession, root: str) -> DataFrame:
     """One-minute log returns of each symbol's close."""
-    return cd.returns(_closed(spark, root))
+    return cd.returns(_closed_once(spark, root))
 
 
 def rolling_volatility_1h(spark: SparkSession, root: str) -> DataFrame:
     """Sample standard deviation of one-minute log returns over the trailing hour."""
-    return cd.rolling_volatility(cd.returns(_closed(spark, root)))
+    return cd.rolling_volatility(cd.returns(_closed_once(spark, root)))
 
 
 def moving_average_close(spark: SparkSession, root: str) -> DataFrame:
@@ -91,12 +97,12 @@ def ema_close(spark: SparkSession, root: str) -> DataFrame:
 
 def ticker_24h(spark: SparkSession, root: str) -> DataFrame:
     """Rolling 24-hour ticker per symbol as of its latest closed candle."""
-    return cd.ticker_24h(_closed(spark, root))
+    return cd.ticker_24h(_closed_once(spark, root))
 
 
 def return_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of one-minute log returns between every pair of symbols."""
-    return cd.return_correlation(cd.returns(_closed(spark, root)))
+    return cd.return_correlation(materialize(cd.returns(_closed_once(spark, root))))
 
 
 def candle_consistency_violations(spark: SparkSession, root: str) -> DataFrame:

@@ -56,7 +56,7 @@ DAILY_SYMBOL_SUMMARY_SQL = f"""
 SELECT *, CASE WHEN open IS NOT NULL AND close IS NOT NULL AND NOT isnan(open) AND NOT isnan(close) AND open <> 0
                THEN (close::DOUBLE - open::DOUBLE) / open::DOUBLE * 100 END AS change_pct
 FROM (
-  SELECT symbol, starttime::DATE AS day, first(open ORDER BY starttime) AS open, max({_clean('high')}) AS high,
+  SELECT symbol, (starttime AT TIME ZONE 'UTC')::DATE AS day, first(open ORDER BY starttime) AS open, max({_clean('high')}) AS high,
     min({_clean('low')}) AS low, last(close ORDER BY starttime) AS close, sum({_clean('volume')}::DOUBLE) AS volume,
     sum(num_trades) AS trades, count(*) AS candles
   FROM ({CLOSED_CANDLES_SQL}) GROUP BY ALL)
@@ -181,7 +181,7 @@ SELECT symbol, update_id, eventtime, bestbidprice, bestbidqty, bestaskprice, bes
 """
 
 QUOTE_RATE_PER_MINUTE_SQL = f"""
-SELECT symbol, date_trunc('minute', eventtime) AS minute, count(*) AS quotes
+SELECT symbol, make_timestamp(epoch_us(eventtime) - epoch_us(eventtime) % 60000000) AS minute, count(*) AS quotes
 FROM ({QUOTE_DEDUP_SQL}) WHERE eventtime IS NOT NULL GROUP BY ALL
 """
 
@@ -205,7 +205,7 @@ WHERE update_id < max_prior_update_id
 """
 
 BOOK_IMBALANCE_MINUTE_SQL = f"""
-SELECT symbol, date_trunc('minute', eventtime) AS minute, count(*) AS quotes,
+SELECT symbol, make_timestamp(epoch_us(eventtime) - epoch_us(eventtime) % 60000000) AS minute, count(*) AS quotes,
   avg((bestbidqty::DOUBLE - bestaskqty::DOUBLE) / (bestbidqty::DOUBLE + bestaskqty::DOUBLE)) AS avg_imbalance
 FROM ({QUOTE_DEDUP_SQL})
 WHERE eventtime IS NOT NULL AND bestbidqty IS NOT NULL AND NOT isnan(bestbidqty) AND bestaskqty IS NOT NULL
@@ -229,11 +229,11 @@ QUOTE_STALENESS_SQL = f"""
 WITH q AS (
   SELECT symbol, eventtime, (epoch_us(eventtime) - epoch_us(lag(eventtime) OVER (PARTITION BY symbol ORDER BY eventtime, update_id))) // 1000 AS gap
   FROM ({QUOTE_DEDUP_SQL}) WHERE eventtime IS NOT NULL)
-SELECT symbol, date_trunc('hour', eventtime) AS hour, count(*) AS quotes, max(gap)::BIGINT AS max_gap_ms FROM q GROUP BY ALL
+SELECT symbol, make_timestamp(epoch_us(eventtime) - epoch_us(eventtime) % 3600000000) AS hour, count(*) AS quotes, max(gap)::BIGINT AS max_gap_ms FROM q GROUP BY ALL
 """
 
 CANDLES_FROM_QUOTES_SQL = f"""
-SELECT symbol, date_trunc('minute', eventtime) AS minute,
+SELECT symbol, make_timestamp(epoch_us(eventtime) - epoch_us(eventtime) % 60000000) AS minute,
   first(mid ORDER BY eventtime, update_id) AS open_mid, max(mid) AS high_mid, min(mid) AS low_mid,
   last(mid ORDER BY eventtime, update_id) AS close_mid, count(*) AS quotes
 FROM (SELECT *, (bestbidprice::DOUBLE + bestaskprice::DOUBLE) / 2 AS mid FROM ({QUOTE_DEDUP_SQL})

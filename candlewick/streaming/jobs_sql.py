@@ -69,7 +69,7 @@ WHERE epoch_us("timestamp") // 1000 - eventtime > 60000
 
 STREAMING_QUOTE_WINDOW_STATS_SQL = f"""
 WITH q AS (
-  SELECT upper(symbol) AS symbol, date_trunc('minute', eventtime) AS window_start, bestbidprice::DOUBLE AS b,
+  SELECT upper(symbol) AS symbol, make_timestamp(epoch_us(eventtime) - epoch_us(eventtime) % 60000000) AS window_start, bestbidprice::DOUBLE AS b,
          bestaskprice::DOUBLE AS a, "timestamp"
   FROM ({ing.typed_messages_sql(BOOK, _POS)}) WHERE symbol IS NOT NULL AND eventtime IS NOT NULL)
 SELECT symbol, window_start, count(*) AS quotes,

@@ -30,3 +30,14 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A folder name no earlier run has used, under the shared root."""
     return f"{shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once, write it to the shared checkpoint folder and return it read back.
+
+    Used where one intermediate result feeds several branches of a plan: every branch reads the
+    written rows instead of recomputing them from the input, the rows keep their partitioning, and
+    the lineage is cut, so a lost executor never forces a recomputation from the raw tables.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -77,7 +77,7 @@ def test_latency_percentiles_rank_error(spark, sf01):
 
 def test_spread_quantiles_rank_error(spark, sf01):
     got = {(r.symbol, r.day): r for r in A.spread_quantiles_approx(spark, sf01).collect()}
-    _, rows = duck_rows(sf01, f"SELECT symbol, eventtime::DATE, spread_bps FROM ({S.QUOTE_SPREAD_MID_SQL}) "
+    _, rows = duck_rows(sf01, f"SELECT symbol, (eventtime AT TIME ZONE 'UTC')::DATE, spread_bps FROM ({S.QUOTE_SPREAD_MID_SQL}) "
                               "WHERE spread_bps IS NOT NULL AND eventtime IS NOT NULL")
     per = {}
     for s, d, v in rows:
