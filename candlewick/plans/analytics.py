@@ -11,7 +11,7 @@ from candlewick.operators import candles as cd
 from candlewick.operators import quality as qa
 from candlewick.operators import quotes as qt
 from candlewick.sources.frames import read_frames
-from candlewick.sources.tables import read_table
+from candlewick.sources.tables import read_table, spread_rows
 from candlewick.workspace import materialize
 
 
@@ -199,28 +199,28 @@ def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
 
 def frame_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     """Frames received more than once, per feed and symbol."""
-    return qa.frame_duplicates(read_frames(spark, root, "kline"), KLINE).unionByName(
-        qa.frame_duplicates(read_frames(spark, root, "book"), BOOK))
+    return qa.frame_duplicates(spread_rows(read_frames(spark, root, "kline")), KLINE).unionByName(
+        qa.frame_duplicates(spread_rows(read_frames(spark, root, "book")), BOOK))
 
 
 def frame_channel_census(spark: SparkSession, root: str) -> DataFrame:
     """Landed frames per feed, channel and event type, with valid frames and symbols."""
-    return qa.channel_census(read_frames(spark, root, "kline"), KLINE).unionByName(
-        qa.channel_census(read_frames(spark, root, "book"), BOOK))
+    return qa.channel_census(spread_rows(read_frames(spark, root, "kline")), KLINE).unionByName(
+        qa.channel_census(spread_rows(read_frames(spark, root, "book")), BOOK))
 
 
 def late_kline_frames(spark: SparkSession, root: str) -> DataFrame:
     """Candle frames received more than a minute after their event time."""
-    return qa.late_frames(read_frames(spark, root, "kline"), KLINE)
+    return qa.late_frames(spread_rows(read_frames(spark, root, "kline")), KLINE)
 
 
 def top_symbols_approx(spark: SparkSession, root: str) -> DataFrame:
     """The twenty busiest symbols of each frame feed."""
-    return qa.busiest_symbols(read_frames(spark, root, "kline"), KLINE).unionByName(
-        qa.busiest_symbols(read_frames(spark, root, "book"), BOOK))
+    return qa.busiest_symbols(spread_rows(read_frames(spark, root, "kline")), KLINE).unionByName(
+        qa.busiest_symbols(spread_rows(read_frames(spark, root, "book")), BOOK))
 
 
 def wire_conformance_report(spark: SparkSession, root: str) -> DataFrame:
     """Topic records per first problem against the declared wire schemas."""
-    return qa.wire_conformance(read_table(spark, root, "kline_messages"), KLINE).unionByName(
-        qa.wire_conformance(read_table(spark, root, "book_messages"), BOOK))
+    return qa.wire_conformance(spread_rows(read_table(spark, root, "kline_messages")), KLINE).unionByName(
+        qa.wire_conformance(spread_rows(read_table(spark, root, "book_messages")), BOOK))

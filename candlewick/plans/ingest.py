@@ -10,28 +10,28 @@ from candlewick.feeds import BOOK, KLINE, Feed
 from candlewick.operators import frames as fr
 from candlewick.operators import messages as msg
 from candlewick.sources.frames import read_frames
-from candlewick.sources.tables import read_table
+from candlewick.sources.tables import read_table, spread_rows
 from candlewick.workspace import new_run_folder
 
 
 def _frames(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
-    return read_frames(spark, root, feed.name)
+    return spread_rows(read_frames(spark, root, feed.name))
 
 
 def _messages(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
-    return read_table(spark, root, f"{feed.name}_messages")
+    return spread_rows(read_table(spark, root, f"{feed.name}_messages"))
 
 
 # Frame scans -------------------------------------------------------------------------------------
 
 def kline_frame_scan(spark: SparkSession, root: str) -> DataFrame:
     """Landed candle frames exactly as stored, schema declared."""
-    return _frames(spark, root, KLINE)
+    return read_frames(spark, root, KLINE.name)
 
 
 def book_frame_scan(spark: SparkSession, root: str) -> DataFrame:
     """Landed quote frames exactly as stored, schema declared."""
-    return _frames(spark, root, BOOK)
+    return read_frames(spark, root, BOOK.name)
 
 
 # Normalise and filter ----------------------------------------------------------------------------

@@ -53,6 +53,19 @@ def read_parquet(spark: SparkSession, path: str, schema: str, streaming: bool =
     return reader.option("pathGlobFilter", file_name).parquet(folder)
 
 
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Spread a batch input over the cluster's cores when its scan yields fewer partitions than
+    cores, for per-row parsing that is CPU-bound.
+
+    A Parquet file with one row group is scanned by one task however large it is. With many
+    input files the scan already has enough partitions and nothing is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, root: str, name: str, streaming: bool = False,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Batch or streaming DataFrame of a stored table with its declared schema."""
