@@ -61,8 +61,22 @@ def test_pipeline_with_and_without_topic_hop_agree(spark, sf01):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_frame_is_parsed_once(spark, sf01):
-    plan = ingest.kline_subscription_filter(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_frame_is_parsed_once_without_shuffle(spark, sf01):
+    from candlewick.operators import frames as fr
+    from candlewick.sources.frames import read_frames
+
+    plan = _plan(fr.subscribe(fr.normalize(read_frames(spark, sf01, "kline"), KLINE), KLINE))
     assert plan.count("parseJson") == 1
     assert "Exchange" not in plan
-    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_job_only_spreads_rows_before_parsing(spark, sf01):
+    plan = _plan(ingest.kline_subscription_filter(spark, sf01))
+    assert plan.count("parseJson") == 1
+    assert "hashpartitioning" not in plan
+    assert "Exchange" not in plan or "RoundRobinPartitioning" in plan
