@@ -33,3 +33,26 @@ def test_stream_job_matches_reference_sql(spark, sf01, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_stream_job_matches_reference_sql_on_odd_rows(spark, odd_root, job, sql):
     assert_same_rows(job(spark, odd_root), odd_root, sql)
+
+
+def test_frame_stream_read_equals_batch_read(spark, sf01, tmp_path):
+    from candlewick.sources.frames import read_frames
+
+    stream = read_frames(spark, sf01, "kline", streaming=True)
+    out = str(tmp_path / "out")
+    q = (stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "ck"))
+         .trigger(availableNow=True).start(out))
+    q.awaitTermination()
+    got = spark.read.schema("received_at TIMESTAMP, frame STRING").parquet(out)
+    batch = read_frames(spark, sf01, "kline")
+    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+
+
+def test_load_requires_a_checkpoint(spark, sf01):
+    import pytest as _pytest
+
+    from candlewick.streaming.load import start_load
+    from candlewick.sources.frames import read_frames
+
+    with _pytest.raises(ValueError):
+        start_load(read_frames(spark, sf01, "kline", streaming=True), lambda df, i: None, "")
