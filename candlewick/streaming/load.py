@@ -103,14 +103,19 @@ def _split_ddl(ddl: str) -> list[str]:
 class KeyedTable:
     """A table holding one row per key, merged from batches (merge on read).
 
-    Each batch is reduced to its best row per key and written under its batch id (a retried batch
-    replaces its own output); reading reduces all batches again to the best row per key. Writing a
-    batch costs only that batch; reading is one partial aggregation. ``order`` columns decide which
-    row wins, highest first (or lowest first with ``lowest_wins``); ties must not occur.
+    Each batch is reduced to its best row per key and written under ``batches/batch=<id>`` (a
+    retried batch replaces its own output). Every ``compact_every`` batches, and on ``compact()``,
+    everything up to the current batch is reduced into ``snapshots/upto=<id>``. A read takes the
+    latest snapshot plus the batches after it (partition pruning skips the older ones) and reduces
+    them again to the best row per key, one partial aggregation. Writing a batch costs only that
+    batch; reading costs the live keys plus the batches since the last snapshot. ``order`` columns
+    decide which row wins, highest first (or lowest first with ``lowest_wins``); ties must not occur.
     """
 
-    def __init__(self, path: str, keys: list[str], order: list[str], columns: list[str], lowest_wins: bool = False):
+    def __init__(self, path: str, keys: list[str], order: list[str], columns: list[str], lowest_wins: bool = False,
+                 compact_every: int = 50):
         self.path, self.keys, self.order, self.columns, self.lowest_wins = path, keys, order, columns, lowest_wins
+        self.compact_every = compact_every
 
     def _reduce(self, df: DataFrame) -> DataFrame:
         rank = F.struct(*[F.col(c) for c in self.order])
@@ -119,13 +124,47 @@ class KeyedTable:
         best = pick(F.struct(rank.alias("_rank"), row.alias("_row"))).alias("_best")
         return df.groupBy(*self.keys).agg(best).select(*self.keys, "_best._rank.*", "_best._row.*")
 
+    def _stored_columns(self) -> list[str]:
+        return list(dict.fromkeys(self.keys + self.order + self.columns))
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        cols = list(dict.fromkeys(self.keys + self.order + self.columns))
-        self._reduce(batch.select(*cols)).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        reduced = self._reduce(batch.select(*self._stored_columns()))
+        reduced.write.mode("overwrite").parquet(f"{self.path}/batches/batch={batch_id}")
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch.sparkSession, batch_id, schema_of=reduced)
+
+    def _latest_snapshot(self, spark: SparkSession) -> int | None:
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/snapshots")
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return None
+        done = [st.getPath().getName() for st in fs.listStatus(root)
+                if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+        ids = [int(n.split("=", 1)[1]) for n in done if n.startswith("upto=")]
+        return max(ids) if ids else None
+
+    def _live(self, spark: SparkSession, schema: str, upto: int | None = None) -> DataFrame:
+        snap = self._latest_snapshot(spark)
+        batches = spark.read.schema(schema + ", batch BIGINT").parquet(f"{self.path}/batches")
+        cond = F.lit(True)
+        if snap is not None:
+            cond = cond & (F.col("batch") > snap)
+        if upto is not None:
+            cond = cond & (F.col("batch") <= upto)
+        live = batches.where(cond).drop("batch")
+        if snap is not None:
+            live = live.unionByName(spark.read.schema(schema).parquet(f"{self.path}/snapshots/upto={snap}"))
+        return live
+
+    def compact(self, spark: SparkSession, upto: int, schema_of: DataFrame | None = None, schema: str | None = None) -> None:
+        """Reduce the latest snapshot and the batches up to ``upto`` into a new snapshot."""
+        ddl = schema or ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema_of.schema.fields)
+        snapshot = self._reduce(self._live(spark, ddl, upto))
+        snapshot.write.mode("overwrite").parquet(f"{self.path}/snapshots/upto={upto}")
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        raw = spark.read.schema(schema + ", batch BIGINT").parquet(self.path)
-        return self._reduce(raw).select(*self.columns)
+        return self._reduce(self._live(spark, schema)).select(*self.columns)
 
 
 def marker_guard(event_time: Column, is_marker: Column, keep: Column | None = None) -> Column:

@@ -56,3 +56,18 @@ def test_load_requires_a_checkpoint(spark, sf01):
 
     with _pytest.raises(ValueError):
         start_load(read_frames(spark, sf01, "kline", streaming=True), lambda df, i: None, "")
+
+
+def test_keyed_table_compaction_keeps_the_best_row_per_key(spark, tmp_path):
+    from candlewick.streaming.load import KeyedTable
+
+    # Made-up keyed rows arriving over several batches.
+    schema = "k STRING, v BIGINT, payload STRING"
+    table = KeyedTable(str(tmp_path / "t"), ["k"], ["v"], ["k", "v", "payload"], compact_every=2)
+    batches = [[("a", 1, "a1"), ("b", 5, "b5")], [("a", 3, "a3")], [("b", 2, "b2"), ("c", 1, "c1")],
+               [("a", 2, "a2")], [("c", 9, "c9")]]
+    for i, rows in enumerate(batches):
+        table.write_batch(spark.createDataFrame(rows, schema), i)
+    table.write_batch(spark.createDataFrame(batches[1], schema), 1)  # a retried batch changes nothing
+    got = sorted(tuple(r) for r in table.read(spark, schema).collect())
+    assert got == [("a", 3, "a3"), ("b", 5, "b5"), ("c", 9, "c9")]
