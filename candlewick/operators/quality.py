@@ -81,10 +81,11 @@ def busiest_symbols(frames: DataFrame, feed: Feed, k: int = 20) -> DataFrame:
     """The ``k`` symbols (upper-cased) with the most valid frames. Counts are exact: one partial
     aggregation per symbol costs no more than a sketch here; ranking runs on one row per symbol."""
     p = fr.normalize(frames, feed).where(F.col("symbol").isNotNull())
-    counts = p.groupBy(F.upper("symbol").alias("symbol")).agg(F.count(F.lit(1)).alias("frames_est"))
-    w = Window.orderBy(F.col("frames_est").desc(), F.col("symbol").asc())
+    counts = p.groupBy(F.lit(feed.name).alias("feed"), F.upper("symbol").alias("symbol")).agg(
+        F.count(F.lit(1)).alias("frames_est"))
+    w = Window.partitionBy("feed").orderBy(F.col("frames_est").desc(), F.col("symbol").asc())
     top = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    return top.select(F.lit(feed.name).alias("feed"), "rank", "symbol", "frames_est")
+    return top.select("feed", "rank", "symbol", "frames_est")
 
 
 def _any(conds: list[Column]) -> Column:
