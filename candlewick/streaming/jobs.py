@@ -22,7 +22,7 @@ from candlewick.operators import messages as msg
 from candlewick.operators.common import nan_to_null
 from candlewick.sources import jdbc
 from candlewick.sources.frames import read_frames
-from candlewick.sources.tables import MESSAGE_SCHEMA, read_parquet, table_path
+from candlewick.sources.tables import MESSAGE_SCHEMA, read_parquet, spread_rows, table_path
 from candlewick.sources.topics import MESSAGE_COLUMNS, TopicConnection, read_topic, write_topic
 from candlewick.streaming.load import (
     KeyedTable,
@@ -62,12 +62,20 @@ def typed_messages(messages: DataFrame, feed: Feed, keep: tuple[str, ...] = ())
     return msg.to_typed(msg.decode_messages(messages, feed, keep=keep), feed, keep=keep)
 
 
+def typed_batches(feed: Feed, sink, keep: tuple[str, ...] = ()):
+    """Wrap a sink of typed rows into a sink of raw topic records: each micro-batch is spread over
+    the cores when it arrives in fewer partitions, then decoded and typed."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        sink(typed_messages(spread_rows(batch), feed, keep=keep), batch_id)
+    return each
+
+
 def load_topic(spark: SparkSession, topics: TopicConnection, feed: Feed, sink, checkpoint: str,
                trigger: dict | None = None, on_error: str = "fail", max_files_per_trigger: int | None = None):
-    """Start the load of ``feed``'s topic from the earliest offset into ``sink``."""
+    """Start the load of ``feed``'s topic from the earliest offset into ``sink`` (typed rows)."""
     source = read_topic(spark, feed.topic, topics, streaming=True, start="earliest", group_id=_group(feed),
                         max_files_per_trigger=max_files_per_trigger)
-    return start_load(typed_messages(source, feed), sink, checkpoint, trigger, on_error, query_name=None)
+    return start_load(source, typed_batches(feed, sink), checkpoint, trigger, on_error, query_name=None)
 
 
 def topic_to_table(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
@@ -98,7 +106,7 @@ def frames_to_topic(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
     quarantine = batch_files(f"{run}/quarantine")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = fr.parse_frames(batch, feed).persist()
+        parsed = fr.parse_frames(spread_rows(batch), feed).persist()
         try:
             quarantine(parsed.where(F.col("reason").isNotNull()).select("received_at", "frame", "reason"), batch_id)
             wire = fr.subscribe(parsed.where(F.col("reason").isNull()).select(*feed.wire_order), feed)
@@ -131,7 +139,7 @@ def frames_to_table(spark: SparkSession, root: str, feed: Feed, through_topic: b
     append = jdbc_append(db, feed.table)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = fr.parse_frames(batch, feed).persist()
+        parsed = fr.parse_frames(spread_rows(batch), feed).persist()
         try:
             quarantine(parsed.where(F.col("reason").isNotNull()).select("received_at", "frame", "reason"), batch_id)
             wire = fr.subscribe(parsed.where(F.col("reason").isNull()).select(*feed.wire_order), feed)
@@ -201,7 +209,7 @@ def combined_topic_load(spark: SparkSession, root: str) -> DataFrame:
     source = read_topic(spark, [KLINE.topic, BOOK.topic], captured_topics(root), streaming=True)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread_rows(batch).persist()
         try:
             for feed in (KLINE, BOOK):
                 rows = batch.where(F.col("topic") == feed.topic)
@@ -227,9 +235,15 @@ BOOK_COLUMNS = ["symbol", "update_id", "bestbidprice", "bestbidqty", "bestaskpri
 _POSITION = ("timestamp", "partition", "offset")
 
 
-def _typed_with_position(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
+def _keyed_load(spark: SparkSession, root: str, feed: Feed, table: KeyedTable, prepare, checkpoint: str) -> None:
+    """Load ``feed``'s topic into a keyed table; each batch is spread, decoded, typed with its
+    broker position, upper-cased and passed through ``prepare`` before the merge."""
     source = read_topic(spark, feed.topic, captured_topics(root), streaming=True)
-    return typed_messages(source, feed, keep=_POSITION).withColumn("symbol", F.upper("symbol"))
+
+    def merge(typed: DataFrame, batch_id: int) -> None:
+        table.write_batch(prepare(typed.withColumn("symbol", F.upper("symbol"))), batch_id)
+
+    run_until_done(start_load(source, typed_batches(feed, merge, keep=_POSITION), checkpoint, AVAILABLE_NOW))
 
 
 def kline_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -237,13 +251,15 @@ def kline_upsert(spark: SparkSession, root: str) -> DataFrame:
     its latest update (closed first, then most trades, then latest broker position)."""
     run = new_run_folder(spark, "kline_upsert")
     closed = F.when(F.col("isKlineClosed"), 2).when(~F.col("isKlineClosed"), 1).otherwise(0)
-    rows = (_typed_with_position(spark, root, KLINE)
-            .where(F.col("symbol").isNotNull() & F.col("interval").isNotNull() & F.col("starttime").isNotNull())
-            .withColumn("_closed", closed).withColumn("_has_trades", F.col("num_trades").isNotNull())
-            .withColumn("_trades", F.coalesce("num_trades", F.lit(0))))
+
+    def prepare(rows: DataFrame) -> DataFrame:
+        return (rows.where(F.col("symbol").isNotNull() & F.col("interval").isNotNull() & F.col("starttime").isNotNull())
+                .withColumn("_closed", closed).withColumn("_has_trades", F.col("num_trades").isNotNull())
+                .withColumn("_trades", F.coalesce("num_trades", F.lit(0))))
+
     table = KeyedTable(f"{run}/table", ["symbol", "interval", "starttime"],
                        ["_closed", "_has_trades", "_trades", *_POSITION], KLINE_UPSERT_COLUMNS)
-    run_until_done(start_load(rows, table.write_batch, f"{run}/checkpoint", AVAILABLE_NOW))
+    _keyed_load(spark, root, KLINE, table, prepare, f"{run}/checkpoint")
     schema = ("symbol STRING, interval STRING, starttime TIMESTAMP, _closed INT, _has_trades BOOLEAN, _trades BIGINT, "
               "`timestamp` TIMESTAMP, `partition` INT, `offset` BIGINT, close FLOAT, high FLOAT, low FLOAT, open FLOAT, "
               "volume FLOAT, num_trades BIGINT, isKlineClosed BOOLEAN, closetime TIMESTAMP")
@@ -259,9 +275,9 @@ def book_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the quote stream into a table keyed by symbol and update id; the record with the
     latest broker position wins, so a replayed quote is stored once."""
     run = new_run_folder(spark, "book_upsert")
-    rows = _typed_with_position(spark, root, BOOK).where(F.col("symbol").isNotNull() & F.col("update_id").isNotNull())
     table = KeyedTable(f"{run}/table", ["symbol", "update_id"], list(_POSITION), BOOK_COLUMNS)
-    run_until_done(start_load(rows, table.write_batch, f"{run}/checkpoint", AVAILABLE_NOW))
+    _keyed_load(spark, root, BOOK, table, lambda rows: rows.where(F.col("symbol").isNotNull() & F.col("update_id").isNotNull()),
+                f"{run}/checkpoint")
     return table.read(spark, _BOOK_KEYED_SCHEMA)
 
 
@@ -287,12 +303,14 @@ def streaming_latest_quote(spark: SparkSession, root: str) -> DataFrame:
     """Keep a table with the latest quote per symbol (latest eventtime, then highest update id,
     then broker position); a late record with an older eventtime never replaces a newer quote."""
     run = new_run_folder(spark, "streaming_latest_quote")
-    rows = (_typed_with_position(spark, root, BOOK)
-            .where(F.col("symbol").isNotNull() & F.col("eventtime").isNotNull())
-            .withColumn("_has_id", F.col("update_id").isNotNull()).withColumn("_id", F.coalesce("update_id", F.lit(0))))
+
+    def prepare(rows: DataFrame) -> DataFrame:
+        return (rows.where(F.col("symbol").isNotNull() & F.col("eventtime").isNotNull())
+                .withColumn("_has_id", F.col("update_id").isNotNull()).withColumn("_id", F.coalesce("update_id", F.lit(0))))
+
     cols = ["symbol", "update_id", "eventtime", "bestbidprice", "bestbidqty", "bestaskprice", "bestaskqty"]
     table = KeyedTable(f"{run}/latest", ["symbol"], ["eventtime", "_has_id", "_id", *_POSITION], cols)
-    run_until_done(start_load(rows, table.write_batch, f"{run}/checkpoint", AVAILABLE_NOW))
+    _keyed_load(spark, root, BOOK, table, prepare, f"{run}/checkpoint")
     schema = ("symbol STRING, eventtime TIMESTAMP, _has_id BOOLEAN, _id BIGINT, `timestamp` TIMESTAMP, `partition` INT, "
               "`offset` BIGINT, update_id BIGINT, bestbidprice FLOAT, bestbidqty FLOAT, bestaskprice FLOAT, bestaskqty FLOAT")
     return table.read(spark, schema)
@@ -310,13 +328,13 @@ def late_quote_quarantine(spark: SparkSession, root: str, max_delay_ms: int = 60
     run = new_run_folder(spark, "late_quote_quarantine")
     source = read_topic(spark, BOOK.topic, captured_topics(root), streaming=True)
     keep = ("topic", "partition", "offset", "timestamp")
-    decoded = msg.decode_messages(source, BOOK, keep=keep)
     delay = F.floor(F.unix_micros("timestamp") / 1000).cast("bigint") - F.col("eventtime")
-    rows = decoded.withColumn("delay_ms", delay).withColumn("_late", F.coalesce(F.col("delay_ms") > max_delay_ms, F.lit(False)))
     quarantine, main = batch_files(f"{run}/quarantine"), batch_files(f"{run}/{BOOK.table}")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def sink(raw: DataFrame, batch_id: int) -> None:
+        decoded = msg.decode_messages(spread_rows(raw), BOOK, keep=keep)
+        batch = decoded.withColumn("delay_ms", delay).withColumn(
+            "_late", F.coalesce(F.col("delay_ms") > max_delay_ms, F.lit(False))).persist()
         try:
             late = batch.where("_late")
             quarantine(late.select("topic", "partition", "offset", "symbol", "update_id",
@@ -326,7 +344,7 @@ def late_quote_quarantine(spark: SparkSession, root: str, max_delay_ms: int = 60
         finally:
             batch.unpersist()
 
-    run_until_done(start_load(rows, sink, f"{run}/checkpoint", AVAILABLE_NOW))
+    run_until_done(start_load(source, sink, f"{run}/checkpoint", AVAILABLE_NOW))
     return read_batch_files(spark, f"{run}/quarantine", QUARANTINE_SCHEMA)
 
 
