@@ -97,9 +97,6 @@ def is_integer(root: Column, p: str) -> Column:
     return kind(root, p).isin(*_INTEGER_KINDS)
 
 
-def is_json_null(root: Column, p: str) -> Column:
-    return kind(root, p) == "VOID"
-
 
 def members(root: Column, p: str, keys: tuple[str, ...] | list[str]) -> Column:
     """Struct ``_0 .. _n`` holding the members ``keys`` of the object at ``p`` as VARIANTs, looked

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 MICROS = {"second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
 
 
-def epoch_micros(ts: Column) -> Column:
-    return F.unix_micros(ts)
-
 
 def floor_time(ts: Column, micros: int) -> Column:
     """Start of the ``micros``-long bucket holding ``ts``, buckets aligned to the epoch (UTC)."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.timecols import MICROS, floor_time, utc_date
 from candlewick.operators import series
-from candlewick.operators.common import largest_clean, nan_to_null
+from candlewick.operators.common import largest_clean
 
 QUOTE_COLUMNS = ["bestbidprice", "bestbidqty", "bestaskprice", "bestaskqty", "eventtime", "transactiontime"]
 FLOATS = ["bestbidprice", "bestbidqty", "bestaskprice", "bestaskqty"]
@@ -172,7 +172,3 @@ def quote_at_close(candles: DataFrame, quotes: DataFrame) -> DataFrame:
     return m.select("symbol", "starttime", "close", F.col("_q.update_id").alias("quote_update_id"),
                     F.col("_q.eventtime").alias("quote_time"), bid.alias("bestbidprice"), ask.alias("bestaskprice"),
                     mid.alias("mid"), dev.alias("deviation_bps"))
-
-
-def nan_safe(c: str) -> Column:
-    return nan_to_null(F.col(c))

@@ -173,3 +173,8 @@ def test_book_wire_round_trip_keeps_every_field(spark, rows):
     wire = spark.createDataFrame(rows, BOOK.wire_ddl())
     back = msg.decode_messages(msg.encode_messages(wire, BOOK), BOOK)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, wire.collect()), key=repr)
+
+
+def test_split_frames_returns_both_sides(spark):
+    valid, bad = fr.split_frames(frames_df(spark, [BOOK_OK, "not json", BOOK_OK]), BOOK)
+    assert valid.count() == 2 and [r.reason for r in bad.collect()] == ["not_json"]

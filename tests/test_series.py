@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import candles as cd
 from candlewick.operators import series
-from candlewick.plans import analytics as A
 from candlewick.plans import analytics_sql as S
 from candlewick.sources.tables import read_table
 from tests.oracle import assert_same_rows
