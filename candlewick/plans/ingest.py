@@ -148,7 +148,7 @@ def book_typed_decimal(spark: SparkSession, root: str) -> DataFrame:
 
 # Whole flows as one batch job ------------------------------------------------------------------------
 
-def frames_pipeline(frames: DataFrame, feed: Feed, through_topic: bool = True) -> DataFrame:
+def frames_to_typed(frames: DataFrame, feed: Feed, through_topic: bool = True) -> DataFrame:
     """Frames to typed rows of the subscribed symbols: normalise, subscribe, and optionally encode
     and decode as the topic hop would, then type. The hop changes no row."""
     wire = fr.subscribe(fr.normalize(frames, feed), feed)
@@ -157,11 +157,11 @@ def frames_pipeline(frames: DataFrame, feed: Feed, through_topic: bool = True) -
     return msg.to_typed(wire, feed)
 
 
-def kline_pipeline(spark: SparkSession, root: str) -> DataFrame:
+def kline_subscribed_typed(spark: SparkSession, root: str) -> DataFrame:
     """Typed one-minute candle updates of the ten subscribed symbols, from raw frames."""
-    return frames_pipeline(_frames(spark, root, KLINE), KLINE)
+    return frames_to_typed(_frames(spark, root, KLINE), KLINE)
 
 
-def book_pipeline(spark: SparkSession, root: str) -> DataFrame:
+def book_subscribed_typed(spark: SparkSession, root: str) -> DataFrame:
     """Typed best bid/ask quotes of the ten subscribed symbols, from raw frames."""
-    return frames_pipeline(_frames(spark, root, BOOK), BOOK)
+    return frames_to_typed(_frames(spark, root, BOOK), BOOK)

@@ -54,10 +54,10 @@ def test_encode_keeps_every_field(spark, sf01):
         assert out.drop("n_fields").exceptAll(norm(spark, sf01)).count() == 0
 
 
-def test_pipeline_with_and_without_topic_hop_agree(spark, sf01):
+def test_typing_with_and_without_topic_hop_agree(spark, sf01):
     frames = ingest._frames(spark, sf01, KLINE)
-    a = ingest.frames_pipeline(frames, KLINE, through_topic=True)
-    b = ingest.frames_pipeline(frames, KLINE, through_topic=False)
+    a = ingest.frames_to_typed(frames, KLINE, through_topic=True)
+    b = ingest.frames_to_typed(frames, KLINE, through_topic=False)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
