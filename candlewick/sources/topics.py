@@ -107,9 +107,9 @@ def read_topic(spark: SparkSession, topics: str | list[str], conn: TopicConnecti
 def kafka_like(messages: DataFrame, topic: str, partitions: int = 4) -> DataFrame:
     """Give ``[key, value]`` messages the columns a topic would: keyed messages go to the
     partition of their key's hash, so one key's messages share a partition; unkeyed messages are
-    spread at random. Offsets are assigned by the broker and stay NULL here."""
-    part = F.when(F.col("key").isNull(), (F.rand() * partitions).cast("int")).otherwise(
-        F.pmod(F.hash(F.col("key")), F.lit(partitions)))
+    spread by a hash of their value, which a retried task reproduces exactly. Offsets are
+    assigned by the broker and stay NULL here."""
+    part = F.pmod(F.xxhash64(F.coalesce(F.col("key"), F.col("value"))), F.lit(partitions))
     return messages.select(
         "key", "value", F.lit(topic).alias("topic"), part.cast("int").alias("partition"),
         F.lit(None).cast("bigint").alias("offset"), F.current_timestamp().alias("timestamp"),

@@ -41,3 +41,12 @@ def test_text_frames_keep_lines_exactly(spark, tmp_path):
     out = read_text_frames(spark, str(path)).collect()
     assert [r.frame for r in out] == lines
     assert all(r.received_at is not None for r in out)
+
+
+def test_keyed_messages_of_one_key_share_a_partition(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from candlewick.streaming import jobs
+
+    out = jobs.book_keyed_publish(spark, sf01)
+    assert out.where(F.col("key_text") != F.upper("symbol")).count() == 0

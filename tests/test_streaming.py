@@ -71,3 +71,21 @@ def test_keyed_table_compaction_keeps_the_best_row_per_key(spark, tmp_path):
     table.write_batch(spark.createDataFrame(batches[1], schema), 1)  # a retried batch changes nothing
     got = sorted(tuple(r) for r in table.read(spark, schema).collect())
     assert got == [("a", 3, "a3"), ("b", 5, "b5"), ("c", 9, "c9")]
+
+
+def test_keyed_publish_puts_each_key_on_one_partition(spark, sf01, tmp_path):
+    from pyspark.sql import functions as F
+
+    from candlewick.feeds import BOOK
+    from candlewick.operators import frames as fr
+    from candlewick.operators import messages as msg
+    from candlewick.sources.frames import read_frames
+    from candlewick.sources.topics import TopicConnection, read_topic, write_topic
+
+    topics = TopicConnection(folder=str(tmp_path))
+    wire = fr.subscribe(fr.normalize(read_frames(spark, sf01, "book"), BOOK), BOOK)
+    write_topic(msg.encode_messages(wire, BOOK, key=F.upper("symbol")), BOOK.topic, topics)
+    published = read_topic(spark, BOOK.topic, topics, streaming=False)
+    per_key = published.groupBy("key").agg(F.countDistinct("partition").alias("n"))
+    assert per_key.where(F.col("n") > 1).count() == 0
+    assert published.select("partition").distinct().count() > 1
