@@ -24,7 +24,7 @@ def text_to_float(text: Column) -> Column:
 def text_to_decimal(text: Column, precision: int = 28, scale: int = 8) -> Column:
     """Exact decimal from ASCII decimal text, rounded half up; NULL for NaN, Infinity, other text,
     digits of other scripts, or values needing more integer digits than the type holds."""
-    trimmed = F.trim(text)
+    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
     return F.when(trimmed.rlike(_DECIMAL_TEXT), trimmed.try_cast(f"decimal({precision},{scale})"))
 
 
