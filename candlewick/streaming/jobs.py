@@ -416,12 +416,15 @@ RESAMPLE_SCHEMA = ("symbol STRING, bucket_start TIMESTAMP, open FLOAT, high FLOA
                    "volume DOUBLE, num_trades BIGINT, candles BIGINT")
 
 
-def streaming_resample_5m(spark: SparkSession, root: str, lateness_minutes: int = 15) -> DataFrame:
+def streaming_resample_5m(spark: SparkSession, root: str, lateness_minutes: int = 15,
+                          watermark_minutes: int = 30) -> DataFrame:
     """Final five-minute candles from the candle stream, each bucket emitted once.
 
-    Closed updates are reduced to one per candle (most trades, then latest broker position) by a
-    first windowed aggregation, then rolled up per bucket by a second. Records reaching the broker
-    more than ``lateness_minutes`` after their bucket start are dropped, which bounds the state.
+    Closed updates are reduced to one record per candle (most trades, then latest broker position)
+    by a first windowed aggregation. A candle counts only when that record reached the broker
+    within ``lateness_minutes`` of its bucket start. The counted candles are then rolled up per
+    bucket by a second aggregation. State is kept for ``watermark_minutes`` of event time: a copy
+    arriving later than that can no longer change an emitted bucket.
     """
     run = new_run_folder(spark, "streaming_resample_5m")
     bucket = 5 * MICROS["minute"]
@@ -429,18 +432,18 @@ def streaming_resample_5m(spark: SparkSession, root: str, lateness_minutes: int
     def build(control: str) -> DataFrame:
         source = _with_end_marker(spark, read_topic(spark, KLINE.topic, captured_topics(root), streaming=True), control)
         typed = typed_messages(source, KLINE, keep=(*_POSITION, "_marker"))
-        typed = (typed.withWatermark("starttime", f"{lateness_minutes} minutes")
+        typed = (typed.withWatermark("starttime", f"{watermark_minutes} minutes")
                  .where(marker_guard(F.col("starttime"), F.col("_marker"),
                                      F.coalesce(F.col("isKlineClosed"), F.lit(False)) & F.col("symbol").isNotNull())))
-        start = floor_time(F.col("starttime"), bucket)
-        on_time = typed.where(F.unix_micros("timestamp") <= F.unix_micros(start) + lateness_minutes * MICROS["minute"])
         rank = F.struct(F.col("num_trades").isNotNull().alias("p"), F.coalesce("num_trades", F.lit(0)).alias("n"),
                         F.col("timestamp"), F.col("partition"), F.col("offset"))
-        row = F.struct("open", "high", "low", "close", "volume", "num_trades")
-        candles = (on_time.groupBy(F.upper("symbol").alias("symbol"), "starttime")
+        row = F.struct("open", "high", "low", "close", "volume", "num_trades", "timestamp")
+        candles = (typed.groupBy(F.upper("symbol").alias("symbol"), "starttime")
                    .agg(F.max(F.struct(rank.alias("r"), row.alias("v"))).alias("_best"))
                    .select("symbol", "starttime", "_best.v.*"))
-        g = candles.groupBy("symbol", F.window("starttime", "5 minutes").alias("w")).agg(
+        start = floor_time(F.col("starttime"), bucket)
+        counted = candles.where(F.unix_micros("timestamp") <= F.unix_micros(start) + lateness_minutes * MICROS["minute"])
+        g = counted.groupBy("symbol", F.window("starttime", "5 minutes").alias("w")).agg(
             F.min_by("open", "starttime").alias("open"), F.max(nan_to_null(F.col("high"))).alias("high"),
             F.min(nan_to_null(F.col("low"))).alias("low"), F.max_by("close", "starttime").alias("close"),
             F.sum(nan_to_null(F.col("volume")).cast("double")).alias("volume"),

@@ -84,9 +84,11 @@ WITH r AS (
          make_timestamp(epoch_us(starttime) - epoch_us(starttime) % 300000000) AS bucket_start
   FROM ({ing.typed_messages_sql(KLINE, _POS)}) WHERE isKlineClosed AND symbol IS NOT NULL AND starttime IS NOT NULL),
 c AS (
-  SELECT * FROM r WHERE "timestamp" <= bucket_start + INTERVAL 15 MINUTE
-  QUALIFY row_number() OVER (PARTITION BY symbol, starttime ORDER BY num_trades DESC NULLS LAST, "timestamp" DESC,
-                             "partition" DESC, "offset" DESC) = 1)
+  SELECT * FROM (
+    SELECT * FROM r
+    QUALIFY row_number() OVER (PARTITION BY symbol, starttime ORDER BY num_trades DESC NULLS LAST, "timestamp" DESC,
+                               "partition" DESC, "offset" DESC) = 1)
+  WHERE "timestamp" <= bucket_start + INTERVAL 15 MINUTE)
 SELECT symbol, bucket_start, first(open ORDER BY starttime) AS open,
   max(CASE WHEN isnan(high) THEN NULL ELSE high END) AS high, min(CASE WHEN isnan(low) THEN NULL ELSE low END) AS low,
   last(close ORDER BY starttime) AS close, sum(CASE WHEN isnan(volume) THEN NULL ELSE volume END::DOUBLE) AS volume,
