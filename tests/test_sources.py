@@ -50,3 +50,18 @@ def test_keyed_messages_of_one_key_share_a_partition(spark, sf01):
 
     out = jobs.book_keyed_publish(spark, sf01)
     assert out.where(F.col("key_text") != F.upper("symbol")).count() == 0
+
+
+def test_jdbc_round_trip_keeps_every_row_and_reads_in_ranges(spark, sf01):
+    from candlewick.feeds import BOOK
+    from candlewick.sources import jdbc
+    from candlewick.sources.tables import read_table
+
+    rows = read_table(spark, sf01, BOOK.table)
+    db = jdbc.derby_memory("roundtrip_test")
+    jdbc.append_table(rows, "q", db)
+    ranged = JdbcConnection(db.url, num_partitions=4)
+    back = jdbc.read_table(spark, "q", ranged, BOOK.table_ddl(), partition_column="update_id",
+                           lower_bound=5_000_000_000_000, upper_bound=6_000_000_000_000)
+    assert back.rdd.getNumPartitions() == 4
+    assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
