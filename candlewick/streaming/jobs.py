@@ -37,7 +37,6 @@ from candlewick.workspace import new_run_folder
 
 BOOK_GROUP_ID = "spark_order_book_consumer"
 AVAILABLE_NOW = {"availableNow": True}
-REJECT_SCHEMA = "received_at TIMESTAMP, frame STRING, reason STRING"
 
 
 def captured_topics(root: str) -> TopicConnection:
