@@ -87,12 +87,13 @@ def read_topic_options(conn: TopicConnection, topics: list[str] | tuple[str, ...
 
 def read_topic(spark: SparkSession, topics: str | list[str], conn: TopicConnection, streaming: bool = True,
                start: str = "earliest", group_id: str | None = None,
-               max_offsets_per_trigger: int | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+               max_offsets_per_trigger: int | None = None, max_files_per_trigger: int | None = None,
+               min_partitions: int | None = None) -> DataFrame:
     """Messages ``[key, value, topic, partition, offset, timestamp, timestampType]`` of the topics."""
     names = [topics] if isinstance(topics, str) else list(topics)
     if conn.bootstrap_servers:
         reader = spark.readStream if streaming else spark.read
-        opts = read_topic_options(conn, names, start, group_id, max_offsets_per_trigger)
+        opts = read_topic_options(conn, names, start, group_id, max_offsets_per_trigger, min_partitions)
         if not streaming:
             opts.pop("maxOffsetsPerTrigger", None)
         return reader.format("kafka").options(**opts).load()
