@@ -232,6 +232,9 @@ KLINE_UPSERT_COLUMNS = ["symbol", "interval", "starttime", "close", "high", "low
 BOOK_COLUMNS = ["symbol", "update_id", "bestbidprice", "bestbidqty", "bestaskprice", "bestaskqty",
                 "eventtime", "transactiontime"]
 _POSITION = ("timestamp", "partition", "offset")
+# Update ids rise with time, so blocks of them are the key ranges of the quote tables: compaction
+# then rewrites recent blocks only.
+_ID_BLOCK = F.floor(F.col("update_id") / F.lit(100_000_000))
 
 
 def _keyed_load(spark: SparkSession, root: str, feed: Feed, table: KeyedTable, prepare, checkpoint: str) -> None:
@@ -257,7 +260,8 @@ def kline_upsert(spark: SparkSession, root: str) -> DataFrame:
                 .withColumn("_trades", F.coalesce("num_trades", F.lit(0))))
 
     table = KeyedTable(f"{run}/table", ["symbol", "interval", "starttime"],
-                       ["_closed", "_has_trades", "_trades", *_POSITION], KLINE_UPSERT_COLUMNS)
+                       ["_closed", "_has_trades", "_trades", *_POSITION], KLINE_UPSERT_COLUMNS,
+                       key_range=F.floor(F.unix_micros("starttime") / MICROS["day"]))
     _keyed_load(spark, root, KLINE, table, prepare, f"{run}/checkpoint")
     schema = ("symbol STRING, interval STRING, starttime TIMESTAMP, _closed INT, _has_trades BOOLEAN, _trades BIGINT, "
               "`timestamp` TIMESTAMP, `partition` INT, `offset` BIGINT, close FLOAT, high FLOAT, low FLOAT, open FLOAT, "
@@ -274,7 +278,7 @@ def book_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the quote stream into a table keyed by symbol and update id; the record with the
     latest broker position wins, so a replayed quote is stored once."""
     run = new_run_folder(spark, "book_upsert")
-    table = KeyedTable(f"{run}/table", ["symbol", "update_id"], list(_POSITION), BOOK_COLUMNS)
+    table = KeyedTable(f"{run}/table", ["symbol", "update_id"], list(_POSITION), BOOK_COLUMNS, key_range=_ID_BLOCK)
     _keyed_load(spark, root, BOOK, table, lambda rows: rows.where(F.col("symbol").isNotNull() & F.col("update_id").isNotNull()),
                 f"{run}/checkpoint")
     return table.read(spark, _BOOK_KEYED_SCHEMA)
@@ -293,7 +297,8 @@ def quote_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
             .where(F.col("symbol").isNotNull() & F.col("update_id").isNotNull() & F.col("eventtime").isNotNull())
             .withWatermark("timestamp", "2 hours")
             .dropDuplicatesWithinWatermark(["symbol", "update_id", "value"]))
-    table = KeyedTable(f"{run}/{BOOK.table}", ["symbol", "update_id"], list(_POSITION), BOOK_COLUMNS, lowest_wins=True)
+    table = KeyedTable(f"{run}/{BOOK.table}", ["symbol", "update_id"], list(_POSITION), BOOK_COLUMNS, lowest_wins=True,
+                       key_range=_ID_BLOCK)
     run_until_done(start_load(rows, table.write_batch, f"{run}/checkpoint", AVAILABLE_NOW))
     return table.read(spark, _BOOK_KEYED_SCHEMA)
 

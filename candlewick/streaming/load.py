@@ -104,18 +104,23 @@ class KeyedTable:
     """A table holding one row per key, merged from batches (merge on read).
 
     Each batch is reduced to its best row per key and written under ``batches/batch=<id>`` (a
-    retried batch replaces its own output). Every ``compact_every`` batches, and on ``compact()``,
-    everything up to the current batch is reduced into ``snapshots/upto=<id>``. A read takes the
-    latest snapshot plus the batches after it (partition pruning skips the older ones) and reduces
-    them again to the best row per key, one partial aggregation. Writing a batch costs only that
-    batch; reading costs the live keys plus the batches since the last snapshot. ``order`` columns
-    decide which row wins, highest first (or lowest first with ``lowest_wins``); ties must not occur.
+    retried batch replaces its own output). ``order`` columns decide which row wins, highest first
+    (or lowest first with ``lowest_wins``); ties must not occur.
+
+    Keys fall into ranges, given by ``key_range`` (a BIGINT expression over the key columns; one
+    range when omitted), so that a key's rows always share a range. Every ``compact_every``
+    batches, and on ``compact()``, the ranges that received rows since their last snapshot are
+    reduced into ``snapshots/upto=<id>/_range=<r>``; untouched ranges keep their snapshot. A read
+    takes each range's latest snapshot plus the batch rows after it and reduces them once more, one
+    partial aggregation. With ranges that follow time (the candle's day, blocks of rising update
+    ids), compaction rewrites only recent data, however large the table grows.
     """
 
     def __init__(self, path: str, keys: list[str], order: list[str], columns: list[str], lowest_wins: bool = False,
-                 compact_every: int = 50):
+                 compact_every: int = 50, key_range: Column | None = None):
         self.path, self.keys, self.order, self.columns, self.lowest_wins = path, keys, order, columns, lowest_wins
         self.compact_every = compact_every
+        self.key_range = F.lit(0).cast("bigint") if key_range is None else key_range.cast("bigint")
 
     def _reduce(self, df: DataFrame) -> DataFrame:
         rank = F.struct(*[F.col(c) for c in self.order])
@@ -128,45 +133,78 @@ class KeyedTable:
         return list(dict.fromkeys(self.keys + self.order + self.columns))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        reduced = self._reduce(batch.select(*self._stored_columns()))
+        reduced = self._reduce(batch.select(*self._stored_columns())).withColumn("_range", self.key_range)
         reduced.write.mode("overwrite").parquet(f"{self.path}/batches/batch={batch_id}")
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            self.compact(batch.sparkSession, batch_id, schema_of=reduced)
+            self.compact(batch.sparkSession, batch_id, schema=_ddl(reduced.drop("_range")))
 
-    def _latest_snapshot(self, spark: SparkSession) -> int | None:
+    def _fs(self, spark: SparkSession):
         jvm = spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/snapshots")
-        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        path = jvm.org.apache.hadoop.fs.Path
+        return path, path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _snapshot_index(self, spark: SparkSession) -> dict[int, int]:
+        """Latest completed snapshot version per range."""
+        path, fs = self._fs(spark)
+        root = path(f"{self.path}/snapshots")
         if not fs.exists(root):
-            return None
-        done = [st.getPath().getName() for st in fs.listStatus(root)
-                if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-        ids = [int(n.split("=", 1)[1]) for n in done if n.startswith("upto=")]
-        return max(ids) if ids else None
-
-    def _live(self, spark: SparkSession, schema: str, upto: int | None = None) -> DataFrame:
-        snap = self._latest_snapshot(spark)
-        batches = spark.read.schema(schema + ", batch BIGINT").parquet(f"{self.path}/batches")
-        cond = F.lit(True)
-        if snap is not None:
-            cond = cond & (F.col("batch") > snap)
+            return {}
+        index: dict[int, int] = {}
+        for version in fs.listStatus(root):
+            name = version.getPath().getName()
+            if not name.startswith("upto=") or not fs.exists(path(version.getPath(), "_SUCCESS")):
+                continue
+            upto = int(name.split("=", 1)[1])
+            for part in fs.listStatus(version.getPath()):
+                pname = part.getPath().getName()
+                if part.isDirectory() and pname.startswith("_range="):
+                    r = int(pname.split("=", 1)[1])
+                    index[r] = max(index.get(r, -1), upto)
+        return index
+
+    def _live(self, spark: SparkSession, schema: str, upto: int | None = None,
+              ranges: list[int] | None = None) -> DataFrame:
+        index = self._snapshot_index(spark)
+        batches = spark.read.schema(schema + ", _range BIGINT, batch BIGINT").parquet(f"{self.path}/batches")
+        newer = ~F.col("_range").isin(*index) if index else F.lit(True)
+        for r, v in index.items():
+            newer = newer | ((F.col("_range") == r) & (F.col("batch") > v))
+        live = batches.where(newer)
         if upto is not None:
-            cond = cond & (F.col("batch") <= upto)
-        live = batches.where(cond).drop("batch")
-        if snap is not None:
-            live = live.unionByName(spark.read.schema(schema).parquet(f"{self.path}/snapshots/upto={snap}"))
+            live = live.where(F.col("batch") <= upto)
+        if ranges is not None:
+            live = live.where(F.col("_range").isin(*ranges))
+        live = live.drop("batch")
+        snaps = [f"{self.path}/snapshots/upto={v}/_range={r}" for r, v in index.items()
+                 if ranges is None or r in ranges]
+        if snaps:
+            live = live.unionByName(spark.read.schema(schema + ", _r BIGINT").parquet(*snaps)
+                                    .withColumnRenamed("_r", "_range"))
         return live
 
-    def compact(self, spark: SparkSession, upto: int, schema_of: DataFrame | None = None, schema: str | None = None) -> None:
-        """Reduce the latest snapshot and the batches up to ``upto`` into a new snapshot."""
-        ddl = schema or ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema_of.schema.fields)
-        snapshot = self._reduce(self._live(spark, ddl, upto))
-        snapshot.write.mode("overwrite").parquet(f"{self.path}/snapshots/upto={upto}")
+    def compact(self, spark: SparkSession, upto: int, schema: str) -> None:
+        """Reduce, for every range with batch rows up to ``upto`` newer than its snapshot, the
+        snapshot and those rows into a new snapshot version of that range."""
+        index = self._snapshot_index(spark)
+        newer = ~F.col("_range").isin(*index) if index else F.lit(True)
+        for r, v in index.items():
+            newer = newer | ((F.col("_range") == r) & (F.col("batch") > v))
+        batches = spark.read.schema(schema + ", _range BIGINT, batch BIGINT").parquet(f"{self.path}/batches")
+        touched = [row[0] for row in batches.where(newer & (F.col("batch") <= upto)).select("_range").distinct().collect()]
+        if not touched:
+            return
+        snapshot = self._reduce(self._live(spark, schema, upto, ranges=touched)).withColumn("_range", self.key_range)
+        (snapshot.withColumn("_r", F.col("_range")).write.mode("overwrite").partitionBy("_range")
+         .parquet(f"{self.path}/snapshots/upto={upto}"))
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         return self._reduce(self._live(spark, schema)).select(*self.columns)
 
 
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+
+
 def marker_guard(event_time: Column, is_marker: Column, keep: Column | None = None) -> Column:
     """Filter condition, applied after the watermark, that drops end-of-input markers and the rows
     failing ``keep``, only *after* the watermark has seen them.

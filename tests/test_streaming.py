@@ -89,3 +89,23 @@ def test_keyed_publish_puts_each_key_on_one_partition(spark, sf01, tmp_path):
     per_key = published.groupBy("key").agg(F.countDistinct("partition").alias("n"))
     assert per_key.where(F.col("n") > 1).count() == 0
     assert published.select("partition").distinct().count() > 1
+
+
+def test_keyed_table_compacts_only_touched_ranges(spark, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from candlewick.streaming.load import KeyedTable
+
+    # Made-up rows; the key's range is its first letter's code, so "a..." and "b..." keys differ.
+    schema = "k STRING, v BIGINT, payload STRING"
+    table = KeyedTable(str(tmp_path / "t"), ["k"], ["v"], ["k", "v", "payload"], compact_every=2,
+                       key_range=F.ascii(F.col("k")))
+    batches = [[("a1", 1, "x"), ("b1", 5, "x")], [("a1", 3, "y")], [("a2", 2, "z")], [("a1", 0, "w")], [("a2", 9, "q")]]
+    for i, rows in enumerate(batches):
+        table.write_batch(spark.createDataFrame(rows, schema), i)
+    got = sorted(tuple(r) for r in table.read(spark, schema).collect())
+    assert got == [("a1", 3, "y"), ("a2", 9, "q"), ("b1", 5, "x")]
+    snaps = sorted(os.listdir(tmp_path / "t" / "snapshots" / "upto=4"))
+    assert "_range=97" in snaps and "_range=98" not in snaps  # only range "a" was touched after batch 2
