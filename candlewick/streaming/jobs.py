@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.feeds import BOOK, KLINE, Feed
@@ -234,7 +234,8 @@ BOOK_COLUMNS = ["symbol", "update_id", "bestbidprice", "bestbidqty", "bestaskpri
 _POSITION = ("timestamp", "partition", "offset")
 # Update ids rise with time, so blocks of them are the key ranges of the quote tables: compaction
 # then rewrites recent blocks only.
-_ID_BLOCK = F.floor(F.col("update_id") / F.lit(100_000_000))
+def _id_block() -> Column:
+    return F.floor(F.col("update_id") / F.lit(100_000_000))
 
 
 def _keyed_load(spark: SparkSession, root: str, feed: Feed, table: KeyedTable, prepare, checkpoint: str) -> None:
@@ -278,7 +279,7 @@ def book_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the quote stream into a table keyed by symbol and update id; the record with the
     latest broker position wins, so a replayed quote is stored once."""
     run = new_run_folder(spark, "book_upsert")
-    table = KeyedTable(f"{run}/table", ["symbol", "update_id"], list(_POSITION), BOOK_COLUMNS, key_range=_ID_BLOCK)
+    table = KeyedTable(f"{run}/table", ["symbol", "update_id"], list(_POSITION), BOOK_COLUMNS, key_range=_id_block())
     _keyed_load(spark, root, BOOK, table, lambda rows: rows.where(F.col("symbol").isNotNull() & F.col("update_id").isNotNull()),
                 f"{run}/checkpoint")
     return table.read(spark, _BOOK_KEYED_SCHEMA)
@@ -298,7 +299,7 @@ def quote_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
             .withWatermark("timestamp", "2 hours")
             .dropDuplicatesWithinWatermark(["symbol", "update_id", "value"]))
     table = KeyedTable(f"{run}/{BOOK.table}", ["symbol", "update_id"], list(_POSITION), BOOK_COLUMNS, lowest_wins=True,
-                       key_range=_ID_BLOCK)
+                       key_range=_id_block())
     run_until_done(start_load(rows, table.write_batch, f"{run}/checkpoint", AVAILABLE_NOW))
     return table.read(spark, _BOOK_KEYED_SCHEMA)
 
