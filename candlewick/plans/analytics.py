@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.feeds import BOOK, KLINE
-from candlewick.functions.timecols import MICROS
+from candlewick.functions.timecols import MICROS, floor_time
 from candlewick.operators import candles as cd
 from candlewick.operators import quality as qa
 from candlewick.operators import quotes as qt
@@ -191,6 +191,27 @@ def quote_at_candle_close(spark: SparkSession, root: str) -> DataFrame:
 
 # Data quality ------------------------------------------------------------------------------------
 
+def feed_coverage_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol and UTC hour, both feeds side by side: stored candle updates, distinct closed
+    candles and distinct quotes, zero where a feed has nothing. An hour where one feed is silent
+    while the other runs points at a lost batch or a stalled feed rather than a quiet market.
+
+    Each side is one partial aggregation to one row per symbol and hour, so the outer join that
+    puts them side by side is on small tables.
+    """
+    hour = MICROS["hour"]
+    k = _klines(spark, root).where(F.col("symbol").isNotNull() & F.col("starttime").isNotNull())
+    updates = k.groupBy(F.upper("symbol").alias("symbol"), floor_time(F.col("starttime"), hour).alias("hour")).agg(
+        F.count(F.lit(1)).alias("candle_updates"))
+    closed = _closed(spark, root).groupBy("symbol", floor_time(F.col("starttime"), hour).alias("hour")).agg(
+        F.count(F.lit(1)).alias("closed_candles"))
+    quotes = _dedup(spark, root).where(F.col("eventtime").isNotNull()).groupBy(
+        "symbol", floor_time(F.col("eventtime"), hour).alias("hour")).agg(F.count(F.lit(1)).alias("quotes"))
+    out = updates.join(closed, ["symbol", "hour"], "full_outer").join(quotes, ["symbol", "hour"], "full_outer")
+    return out.select("symbol", "hour", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                                          for c in ("candle_updates", "closed_candles", "quotes")])
+
+
 def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
     """Exact repeated rows per stored table and symbol."""
     return qa.duplicate_rows(_klines(spark, root), KLINE.table).unionByName(

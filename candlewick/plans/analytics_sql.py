@@ -264,3 +264,21 @@ SELECT table_name, symbol, sum(n)::BIGINT AS n_rows, count(*) AS distinct_rows,
   GROUP BY update_id, symbol, bestbidprice, bestbidqty, bestaskprice, bestaskqty, eventtime, transactiontime)
 GROUP BY table_name, symbol
 """
+
+FEED_COVERAGE_HOURLY_SQL = f"""
+WITH u AS (
+  SELECT upper(symbol) AS symbol, make_timestamp(epoch_us(starttime) - epoch_us(starttime) % 3600000000) AS hour,
+         count(*) AS candle_updates
+  FROM kline_1m_data WHERE symbol IS NOT NULL AND starttime IS NOT NULL GROUP BY ALL),
+c AS (
+  SELECT symbol, make_timestamp(epoch_us(starttime) - epoch_us(starttime) % 3600000000) AS hour, count(*) AS closed_candles
+  FROM ({CLOSED_CANDLES_SQL}) GROUP BY ALL),
+q AS (
+  SELECT symbol, make_timestamp(epoch_us(eventtime) - epoch_us(eventtime) % 3600000000) AS hour, count(*) AS quotes
+  FROM ({QUOTE_DEDUP_SQL}) WHERE eventtime IS NOT NULL GROUP BY ALL)
+SELECT coalesce(u.symbol, c.symbol, q.symbol) AS symbol, coalesce(u.hour, c.hour, q.hour) AS hour,
+       coalesce(candle_updates, 0) AS candle_updates, coalesce(closed_candles, 0) AS closed_candles,
+       coalesce(quotes, 0) AS quotes
+FROM u FULL OUTER JOIN c ON u.symbol = c.symbol AND u.hour = c.hour
+FULL OUTER JOIN q ON coalesce(u.symbol, c.symbol) = q.symbol AND coalesce(u.hour, c.hour) = q.hour
+"""

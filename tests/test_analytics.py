@@ -35,6 +35,7 @@ CASES = [
     (A.candles_from_quotes, S.CANDLES_FROM_QUOTES_SQL),
     (A.quote_at_candle_close, S.QUOTE_AT_CANDLE_CLOSE_SQL),
     (A.duplicate_row_report, S.DUPLICATE_ROW_REPORT_SQL),
+    (A.feed_coverage_hourly, S.FEED_COVERAGE_HOURLY_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
