@@ -6,6 +6,11 @@ and carries what crosses a bucket boundary through a per-bucket summary: a table
 non-empty bucket, whose size grows with the time span and the number of series, not with the
 number of rows. Aggregations into the summary are partial (map-side) aggregations.
 
+The bucket width is a trade-off. The largest window partition is one series' rows in one
+bucket; the carry table holds at most one row per series and non-empty bucket, its size the covered
+span divided by the width. Minute buckets keep both small for quote streams. A burst putting a large
+share of all rows into one symbol-minute would need finer buckets.
+
 Ordering columns must give a total order within a series so that results are deterministic when a
 lost task is recomputed. The windowed rows are materialised once (``workspace.materialize``): the
 per-row results and the summary both read them, partitioned by (key, bucket), so the summary needs
