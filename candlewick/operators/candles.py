@@ -25,17 +25,12 @@ VALUE_COLUMNS = ["closetime", "open", "high", "low", "close", "volume", "num_tra
 FLOAT_COLUMNS = ["open", "high", "low", "close", "volume"]
 
 
-def _rank() -> Column:
-    """Order of updates within a candle: closed before open before unknown, then more trades."""
+def _rank(sign: int = 1) -> Column:
+    """Order of updates within a candle: closed before open before unknown, then more trades (NULL
+    fewest). ``sign=-1`` reverses it, so that ``min`` over it picks the same best rows as ``max``."""
     closed = F.when(F.col("isKlineClosed"), 2).when(~F.col("isKlineClosed"), 1).otherwise(0)
-    return F.struct(closed.alias("c"), F.col("num_trades").isNotNull().cast("int").alias("p"),
-                    F.coalesce(F.col("num_trades"), F.lit(0)).alias("n"))
-
-
-def _neg_rank() -> Column:
-    closed = F.when(F.col("isKlineClosed"), 2).when(~F.col("isKlineClosed"), 1).otherwise(0)
-    return F.struct((-closed).alias("c"), (-F.col("num_trades").isNotNull().cast("int")).alias("p"),
-                    (-F.coalesce(F.col("num_trades"), F.lit(0))).alias("n"))
+    return F.struct((closed * sign).alias("c"), (F.col("num_trades").isNotNull().cast("int") * sign).alias("p"),
+                    (F.coalesce(F.col("num_trades"), F.lit(0)) * sign).alias("n"))
 
 
 def latest_state(rows: DataFrame) -> DataFrame:
@@ -50,7 +45,7 @@ def latest_state(rows: DataFrame) -> DataFrame:
     base = base.withColumn("symbol", F.upper("symbol"))
     row = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
     aggs = [F.max(F.struct(_rank().alias("r"), row.alias("v"))).alias("_hi"),
-            F.min(F.struct(_neg_rank().alias("r"), row.alias("v"))).alias("_lo")]
+            F.min(F.struct(_rank(-1).alias("r"), row.alias("v"))).alias("_lo")]
     for c in VALUE_COLUMNS:
         v = nan_to_null(F.col(c)) if c in FLOAT_COLUMNS else F.col(c)
         aggs.append(F.max(F.struct(_rank().alias("r"), v.alias("v"))).alias(f"_m_{c}"))
