@@ -35,14 +35,26 @@ def parse_json_value(text: Column) -> Column:
 
 
 def with_json_root(df: DataFrame, text: Column, keep: list[Column], name: str = "_root") -> DataFrame:
-    """``keep`` columns plus the parsed root of ``text``, each expression evaluated once per row.
+    """``keep`` columns plus the parsed document of ``text`` in ``name``, evaluated once per row.
 
-    Generators are never inlined into later projections or filters, so the parse runs once.
+    The document is the wrapped one-element array itself (NULL unless the text holds exactly one
+    JSON value); address it with ``doc_path``. Reading members through ``$[0]`` avoids copying the
+    value out of the array. Generators are never inlined into later projections or filters, so
+    the parse runs once.
     """
-    step = df.select(F.inline(F.array(F.struct(*keep, wrap_json(text).alias("_wrapped")))))
-    names = [c for c in step.columns if c != "_wrapped"]
-    return step.select(F.inline(F.array(F.struct(*[F.col(c) for c in names],
-                                                   single_value(F.col("_wrapped")).alias(name)))))
+    # Blank text wraps to an empty array; it holds no value, so it is told apart on the text.
+    nonblank = text.rlike("[^ \t\n\r]")
+    step = df.select(F.inline(F.array(F.struct(*keep, wrap_json(text).alias("_wrapped"), nonblank.alias("_nonblank")))))
+    names = [c for c in step.columns if c not in ("_wrapped", "_nonblank")]
+    w = F.col("_wrapped")
+    one = F.col("_nonblank") & F.variant_get(w, "$[1]", "variant").isNull()
+    return step.select(*[F.col(c) for c in names], F.when(one, w).alias(name))
+
+
+def doc_path(*keys: str) -> str:
+    """JSON path of a member of a document made by ``with_json_root``: ``doc_path("data", "k")``
+    is ``$[0].data.k``; ``doc_path()`` is the document's value itself."""
+    return "$[0]" + path(*keys)[1:]
 
 
 def path(*keys: str) -> str:

@@ -40,7 +40,7 @@ def parse_frames(frames: DataFrame, feed: Feed, keep: tuple[str, ...] = ("receiv
     """
     parsed = jv.with_json_root(frames, F.col("frame"), [F.col(c) for c in keep])
     root = F.col("_root")
-    payload = jv.path(*feed.payload_path)
+    payload = jv.doc_path(*feed.payload_path)
     keys = feed.keys
     step = parsed.select(*[F.col(c) for c in keep], root, jv.members(root, payload, keys).alias("_m"))
     step = step.select(F.inline(F.array(F.struct(*[F.col(c) for c in step.columns]))))
@@ -50,7 +50,8 @@ def parse_frames(frames: DataFrame, feed: Feed, keep: tuple[str, ...] = ("receiv
     for k in keys:
         valid = valid & member[k].isNotNull()
     reason = F.when(valid, F.lit(None).cast("string")).when(root.isNull(), "not_json")
-    reason = reason.when(~jv.is_object(root), "not_object").when(~jv.is_object(root, jv.path("data")), "no_data")
+    reason = reason.when(~jv.is_object(root, jv.doc_path()), "not_object")
+    reason = reason.when(~jv.is_object(root, jv.doc_path("data")), "no_data")
     if len(feed.payload_path) > 1:
         reason = reason.when(~jv.is_object(root, payload), "no_payload")
     reason = reason.otherwise("missing_key")

@@ -61,7 +61,7 @@ def decode_messages(messages: DataFrame, feed: Feed, keep: tuple[str, ...] = ())
 
     The value is parsed once and its wire fields are fetched in one lookup."""
     parsed = _parsed(messages, keep)
-    fields = jv.members(F.col("_root"), "$", feed.wire_order)
+    fields = jv.members(F.col("_root"), jv.doc_path(), feed.wire_order)
     step = parsed.select(F.inline(F.array(F.struct(*[F.col(c) for c in keep], fields.alias("_f")))))
     return step.select(*[F.col(c) for c in keep], *_wire_fields(feed, F.col("_f")))
 
@@ -71,7 +71,7 @@ def _problem(feed: Feed, root: Column) -> Column:
     for f in feed.wire_fields:
         if f.wire_type == "string":
             continue
-        p = jv.path(f.wire)
+        p = jv.doc_path(f.wire)
         k = jv.kind(root, p)
         ok = jv.is_integer(root, p) if f.wire_type == "bigint" else k == "BOOLEAN"
         wrong.append(jv.is_present(root, p) & (k != "VOID") & ~ok)
@@ -84,7 +84,7 @@ def message_problems(messages: DataFrame, feed: Feed, keep: tuple[str, ...] = ("
     parsed = _parsed(messages, keep)
     root = F.col("_root")
     reason = (F.when(F.col("_null"), "null_value").when(F.col("_empty"), "empty")
-              .when(~F.col("_utf8"), "invalid_utf8").when(~jv.is_object(root), "not_object")
+              .when(~F.col("_utf8"), "invalid_utf8").when(~jv.is_object(root, jv.doc_path()), "not_object")
               .when(_problem(feed, root), "wrong_type"))
     return parsed.select(*[F.col(c) for c in keep], F.col("_text").alias("value_text"), reason.alias("reason"))
 

@@ -47,13 +47,15 @@ def frame_duplicates(frames: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _channel(root: Column, payload: str) -> Column:
-    stream = F.when(jv.kind(root, "$.stream") == "STRING", jv.text(root, "$.stream"))
+    p = jv.doc_path("stream")
+    stream = F.when(jv.kind(root, p) == "STRING", jv.text(root, p))
     at = F.instr(stream, "@")
     return F.when(at > 0, stream.substr(at + 1, F.lit(1 << 30)))
 
 
 def _event(root: Column, payload: str) -> Column:
-    return F.when(jv.is_object(root, "$.data") & (jv.kind(root, "$.data.e") == "STRING"), jv.text(root, "$.data.e"))
+    e = jv.doc_path("data", "e")
+    return F.when(jv.is_object(root, jv.doc_path("data")) & (jv.kind(root, e) == "STRING"), jv.text(root, e))
 
 
 def channel_census(frames: DataFrame, feed: Feed) -> DataFrame:
@@ -69,7 +71,7 @@ def channel_census(frames: DataFrame, feed: Feed) -> DataFrame:
 def late_frames(frames: DataFrame, feed: Feed, threshold_ms: int = 60_000) -> DataFrame:
     """Valid frames received more than ``threshold_ms`` after their event time ``data.E``."""
     p = fr.parse_frames(frames, feed, keep=("received_at",),
-                        extra={"_e": lambda root, payload: jv.integer(root, "$.data.E")})
+                        extra={"_e": lambda root, payload: jv.integer(root, jv.doc_path("data", "E"))})
     p = p.where(F.col("reason").isNull() & F.col("_e").isNotNull())
     received_ms = F.floor(F.unix_micros("received_at") / 1000).cast("bigint")
     late = p.withColumn("lateness_ms", received_ms - F.col("_e")).where(F.col("lateness_ms") > threshold_ms)
@@ -102,7 +104,7 @@ def wire_conformance(messages: DataFrame, feed: Feed) -> DataFrame:
     root = F.col("_root")
     missing, nulls, wrong, bad = [], [], [], []
     for f in feed.wire_fields:
-        p = jv.path(f.wire)
+        p = jv.doc_path(f.wire)
         k = jv.kind(root, p)
         missing.append(~jv.is_present(root, p))
         nulls.append(k == "VOID")
@@ -116,7 +118,7 @@ def wire_conformance(messages: DataFrame, feed: Feed) -> DataFrame:
             bad.append(~jv.text(root, p).rlike(_PLAIN_NUMBER))
     extra = F.size(F.array_except(F.json_object_keys(F.col("_text")), F.array(*[F.lit(w) for w in feed.wire_order]))) > 0
     problem = (F.when(F.col("_null"), "null_value").when(F.col("_empty"), "empty")
-               .when(~F.col("_utf8"), "invalid_utf8").when(~jv.is_object(root), "not_object")
+               .when(~F.col("_utf8"), "invalid_utf8").when(~jv.is_object(root, jv.doc_path()), "not_object")
                .when(_any(missing), "missing_field").when(_any(nulls), "null_field")
                .when(_any(wrong), "wrong_type").when(_any(bad), "bad_number")
                .when(extra, "unknown_field").otherwise("ok"))

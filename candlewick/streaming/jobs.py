@@ -215,7 +215,8 @@ def combined_topic_load(spark: SparkSession, root: str) -> DataFrame:
                 jdbc.append_table(typed_messages(rows, feed), feed.table, db)
             text = F.when(F.is_valid_utf8(F.col("value").cast("string")), F.col("value").cast("string"))
             parsed = jv.with_json_root(batch, text, [F.col("topic"), F.col("partition"), F.col("offset")])
-            sym = F.when(jv.kind(F.col("_root"), "$.symbol") == "STRING", jv.text(F.col("_root"), "$.symbol"))
+            p = jv.doc_path("symbol")
+            sym = F.when(jv.kind(F.col("_root"), p) == "STRING", jv.text(F.col("_root"), p))
             target = F.when(F.col("topic") == KLINE.topic, KLINE.table).when(F.col("topic") == BOOK.topic, BOOK.table)
             routes(parsed.select("topic", "partition", "offset", target.alias("target"), sym.alias("symbol")), batch_id)
         finally:
