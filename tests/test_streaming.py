@@ -109,3 +109,21 @@ def test_keyed_table_compacts_only_touched_ranges(spark, tmp_path):
     assert got == [("a1", 3, "y"), ("a2", 9, "q"), ("b1", 5, "x")]
     snaps = sorted(os.listdir(tmp_path / "t" / "snapshots" / "upto=4"))
     assert "_range=97" in snaps and "_range=98" not in snaps  # only range "a" was touched after batch 2
+
+
+def test_frames_to_table_with_and_without_topic_hop_agree(spark, sf01):
+    from candlewick.feeds import BOOK
+
+    a = J.frames_to_table(spark, sf01, BOOK, through_topic=True)
+    b = J.frames_to_table(spark, sf01, BOOK, through_topic=False)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_load_rejects_an_unknown_error_policy(spark, sf01):
+    import pytest as _pytest
+
+    from candlewick.sources.frames import read_frames
+    from candlewick.streaming.load import start_load
+
+    with _pytest.raises(ValueError):
+        start_load(read_frames(spark, sf01, "kline", streaming=True), lambda df, i: None, "/unused", on_error="ignore")
