@@ -394,14 +394,17 @@ def _run_windowed(spark: SparkSession, run: str, build, marker_value: str, topic
 WINDOW_STATS_SCHEMA = "symbol STRING, window_start TIMESTAMP, quotes BIGINT, avg_mid DOUBLE, max_spread DOUBLE"
 
 
-def streaming_quote_window_stats(spark: SparkSession, root: str, lateness_minutes: int = 10) -> DataFrame:
+def streaming_quote_window_stats(spark: SparkSession, root: str, lateness_minutes: int = 10,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """One-minute event-time windows of quotes per symbol, emitted once when final. A record counts
     for its window only if it reached the broker within ``lateness_minutes`` of the window end."""
     run = new_run_folder(spark, "streaming_quote_window_stats")
     horizon = MICROS["minute"] * (1 + lateness_minutes)
 
     def build(control: str) -> DataFrame:
-        source = _with_end_marker(spark, read_topic(spark, BOOK.topic, captured_topics(root), streaming=True), control)
+        topic = read_topic(spark, BOOK.topic, captured_topics(root), streaming=True,
+                           max_files_per_trigger=max_files_per_trigger)
+        source = _with_end_marker(spark, topic, control)
         typed = typed_messages(source, BOOK, keep=("timestamp", "_marker"))
         typed = (typed.withWatermark("eventtime", f"{lateness_minutes + 1} minutes")
                  .where(marker_guard(F.col("eventtime"), F.col("_marker"), F.col("symbol").isNotNull())))

@@ -127,3 +127,40 @@ def test_load_rejects_an_unknown_error_policy(spark, sf01):
 
     with _pytest.raises(ValueError):
         start_load(read_frames(spark, sf01, "kline", streaming=True), lambda df, i: None, "/unused", on_error="ignore")
+
+
+def test_window_stats_over_several_micro_batches(spark, tmp_path):
+    import datetime as dt
+    import json
+
+    from pyspark.sql import functions as F
+
+    # Made-up quotes of symbol AAA arriving in broker-time order over three files; delays sit just
+    # inside and just outside the eleven-minute bound of their window.
+    base = dt.datetime(2026, 1, 1)
+    rows = []
+    for i in range(90):
+        event = base + dt.timedelta(seconds=20 * i)
+        delay = [dt.timedelta(milliseconds=5), dt.timedelta(minutes=4), dt.timedelta(minutes=10, seconds=30),
+                 dt.timedelta(minutes=13)][i % 4]
+        value = {"update_id": i, "symbol": "aaa", "bestbidprice": str(100 + i % 7), "bestbidqty": "1",
+                 "bestaskprice": str(101 + i % 5), "bestaskqty": "1", "eventtime": int(event.timestamp() * 1000),
+                 "transactiontime": int(event.timestamp() * 1000)}
+        rows.append((None, bytearray(json.dumps(value).encode()), "order_book_data", 0, i, event + delay, 0))
+    rows.sort(key=lambda r: r[5])
+    schema = ("key BINARY, value BINARY, topic STRING, `partition` INT, `offset` BIGINT, "
+              "`timestamp` TIMESTAMP, timestampType INT")
+    folder = str(tmp_path / "book_messages.parquet")
+    for part in range(3):
+        chunk = rows[part * 30:(part + 1) * 30]
+        spark.createDataFrame(chunk, schema).coalesce(1).write.mode("append").parquet(folder)
+    got = J.streaming_quote_window_stats(spark, str(tmp_path), max_files_per_trigger=1)
+    # The batch definition: a record counts when it reached the broker by window start + 11 minutes.
+    expected = {}
+    for _, value, _, _, _, ts, _ in rows:
+        v = json.loads(bytes(value))
+        start = dt.datetime.fromtimestamp(v["eventtime"] // 60000 * 60, dt.timezone.utc).replace(tzinfo=None)
+        if ts <= start + dt.timedelta(minutes=11):
+            expected[start] = expected.get(start, 0) + 1
+    counts = {r.window_start: r.quotes for r in got.where(F.col("symbol") == "AAA").collect()}
+    assert counts == expected
