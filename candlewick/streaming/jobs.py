@@ -426,7 +426,7 @@ RESAMPLE_SCHEMA = ("symbol STRING, bucket_start TIMESTAMP, open FLOAT, high FLOA
 
 
 def streaming_resample_5m(spark: SparkSession, root: str, lateness_minutes: int = 15,
-                          watermark_minutes: int = 30) -> DataFrame:
+                          watermark_minutes: int = 30, max_files_per_trigger: int | None = None) -> DataFrame:
     """Final five-minute candles from the candle stream, each bucket emitted once.
 
     Closed updates are reduced to one record per candle (most trades, then latest broker position)
@@ -439,7 +439,9 @@ def streaming_resample_5m(spark: SparkSession, root: str, lateness_minutes: int
     bucket = 5 * MICROS["minute"]
 
     def build(control: str) -> DataFrame:
-        source = _with_end_marker(spark, read_topic(spark, KLINE.topic, captured_topics(root), streaming=True), control)
+        topic = read_topic(spark, KLINE.topic, captured_topics(root), streaming=True,
+                           max_files_per_trigger=max_files_per_trigger)
+        source = _with_end_marker(spark, topic, control)
         typed = typed_messages(source, KLINE, keep=(*_POSITION, "_marker"))
         typed = (typed.withWatermark("starttime", f"{watermark_minutes} minutes")
                  .where(marker_guard(F.col("starttime"), F.col("_marker"),

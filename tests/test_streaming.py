@@ -164,3 +164,43 @@ def test_window_stats_over_several_micro_batches(spark, tmp_path):
             expected[start] = expected.get(start, 0) + 1
     counts = {r.window_start: r.quotes for r in got.where(F.col("symbol") == "AAA").collect()}
     assert counts == expected
+
+
+def test_resample_over_several_micro_batches(spark, tmp_path):
+    import datetime as dt
+    import json
+
+    # Made-up closed candle updates of symbol BBB: each candle gets updates with growing trade
+    # counts and a re-sent copy of its final update, some copies past the 15-minute bound.
+    base = dt.datetime(2026, 1, 1)
+    rows, offset = [], 0
+    for minute in range(40):
+        start = base + dt.timedelta(minutes=minute)
+        for n, delay in [(3, dt.timedelta(seconds=61)), (5, dt.timedelta(seconds=62)),
+                         (5, dt.timedelta(minutes=[2, 14, 16, 25][minute % 4]))]:
+            value = {"symbol": "BBB", "interval": "1m", "open": str(10 + minute % 3), "high": "12", "low": "9",
+                     "close": str(11 + n), "volume": "1.5", "klineClosed": True, "numTrades": n,
+                     "startTime": int(start.timestamp() * 1000), "closeTime": int(start.timestamp() * 1000) + 59999}
+            rows.append((None, bytearray(json.dumps(value).encode()), "kline_data", 0, offset, start + delay, 0))
+            offset += 1
+    rows.sort(key=lambda r: r[5])
+    schema = ("key BINARY, value BINARY, topic STRING, `partition` INT, `offset` BIGINT, "
+              "`timestamp` TIMESTAMP, timestampType INT")
+    folder = str(tmp_path / "kline_messages.parquet")
+    for part in range(4):
+        spark.createDataFrame(rows[part * 30:(part + 1) * 30], schema).coalesce(1).write.mode("append").parquet(folder)
+    got = J.streaming_resample_5m(spark, str(tmp_path), max_files_per_trigger=1)
+    # Batch definition: per candle the record with most trades, then latest broker time; the
+    # candle counts when that record reached the broker by bucket start + 15 minutes.
+    best = {}
+    for _, value, _, _, off, ts, _ in rows:
+        v = json.loads(bytes(value))
+        rank = (v["numTrades"], ts, off)
+        if v["startTime"] not in best or rank > best[v["startTime"]][0]:
+            best[v["startTime"]] = (rank, ts)
+    expected = {}
+    for start_ms, (_, ts) in best.items():
+        bucket = dt.datetime.fromtimestamp(start_ms // 300000 * 300, dt.timezone.utc).replace(tzinfo=None)
+        if ts <= bucket + dt.timedelta(minutes=15):
+            expected[bucket] = expected.get(bucket, 0) + 1
+    assert {r.bucket_start: r.candles for r in got.collect()} == expected
