@@ -286,7 +286,7 @@ def book_upsert(spark: SparkSession, root: str) -> DataFrame:
     return table.read(spark, _BOOK_KEYED_SCHEMA)
 
 
-def quote_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
+def quote_dedup_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Drop re-sent quotes while loading: the table keeps each (symbol, update id) once, from its
     first record by broker position.
 
@@ -294,7 +294,8 @@ def quote_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
     time; the keyed table keeps the first record of anything that gets past it, however late.
     """
     run = new_run_folder(spark, "quote_dedup_stream")
-    source = read_topic(spark, BOOK.topic, captured_topics(root), streaming=True)
+    source = read_topic(spark, BOOK.topic, captured_topics(root), streaming=True,
+                        max_files_per_trigger=max_files_per_trigger)
     rows = (typed_messages(source, BOOK, keep=(*_POSITION, "value")).withColumn("symbol", F.upper("symbol"))
             .where(F.col("symbol").isNotNull() & F.col("update_id").isNotNull() & F.col("eventtime").isNotNull())
             .withWatermark("timestamp", "2 hours")

@@ -204,3 +204,32 @@ def test_resample_over_several_micro_batches(spark, tmp_path):
         if ts <= bucket + dt.timedelta(minutes=15):
             expected[bucket] = expected.get(bucket, 0) + 1
     assert {r.bucket_start: r.candles for r in got.collect()} == expected
+
+
+def test_dedup_stream_keeps_the_first_record_across_micro_batches(spark, tmp_path):
+    import datetime as dt
+    import json
+
+    # Made-up quotes; every third one is re-sent 3 hours later (past the stream's dedup horizon),
+    # once with a lower-case symbol and a changed price, so only the keyed table can drop it.
+    base = dt.datetime(2026, 1, 1)
+    rows = []
+    for i in range(60):
+        event = base + dt.timedelta(seconds=30 * i)
+        value = {"update_id": 1000 + i, "symbol": "CCC", "bestbidprice": "5", "bestbidqty": "1",
+                 "bestaskprice": "6", "bestaskqty": "1", "eventtime": int(event.timestamp() * 1000),
+                 "transactiontime": int(event.timestamp() * 1000)}
+        rows.append((None, bytearray(json.dumps(value).encode()), "order_book_data", 0, i, event, 0))
+        if i % 3 == 0:
+            copy = dict(value, symbol="ccc", bestbidprice="4")
+            rows.append((None, bytearray(json.dumps(copy).encode()), "order_book_data", 1, i,
+                         event + dt.timedelta(hours=3), 0))
+    rows.sort(key=lambda r: r[5])
+    schema = ("key BINARY, value BINARY, topic STRING, `partition` INT, `offset` BIGINT, "
+              "`timestamp` TIMESTAMP, timestampType INT")
+    folder = str(tmp_path / "book_messages.parquet")
+    for part in range(4):
+        spark.createDataFrame(rows[part * 20:(part + 1) * 20], schema).coalesce(1).write.mode("append").parquet(folder)
+    got = J.quote_dedup_stream(spark, str(tmp_path), max_files_per_trigger=1).collect()
+    assert len(got) == 60 and {r.symbol for r in got} == {"CCC"}
+    assert all(r.bestbidprice == 5.0 for r in got)
