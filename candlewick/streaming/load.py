@@ -162,14 +162,21 @@ class KeyedTable:
                     index[r] = max(index.get(r, -1), upto)
         return index
 
-    def _live(self, spark: SparkSession, schema: str, upto: int | None = None,
-              ranges: list[int] | None = None) -> DataFrame:
-        index = self._snapshot_index(spark)
-        batches = spark.read.schema(schema + ", _range BIGINT, batch BIGINT").parquet(f"{self.path}/batches")
+    @staticmethod
+    def _after_snapshots(index: dict[int, int]) -> Column:
+        """Batch rows not yet in their range's latest snapshot."""
         newer = ~F.col("_range").isin(*index) if index else F.lit(True)
         for r, v in index.items():
             newer = newer | ((F.col("_range") == r) & (F.col("batch") > v))
-        live = batches.where(newer)
+        return newer
+
+    def _batches(self, spark: SparkSession, schema: str) -> DataFrame:
+        return spark.read.schema(schema + ", _range BIGINT, batch BIGINT").parquet(f"{self.path}/batches")
+
+    def _live(self, spark: SparkSession, schema: str, upto: int | None = None,
+              ranges: list[int] | None = None) -> DataFrame:
+        index = self._snapshot_index(spark)
+        live = self._batches(spark, schema).where(self._after_snapshots(index))
         if upto is not None:
             live = live.where(F.col("batch") <= upto)
         if ranges is not None:
@@ -185,12 +192,9 @@ class KeyedTable:
     def compact(self, spark: SparkSession, upto: int, schema: str) -> None:
         """Reduce, for every range with batch rows up to ``upto`` newer than its snapshot, the
         snapshot and those rows into a new snapshot version of that range."""
-        index = self._snapshot_index(spark)
-        newer = ~F.col("_range").isin(*index) if index else F.lit(True)
-        for r, v in index.items():
-            newer = newer | ((F.col("_range") == r) & (F.col("batch") > v))
-        batches = spark.read.schema(schema + ", _range BIGINT, batch BIGINT").parquet(f"{self.path}/batches")
-        touched = [row[0] for row in batches.where(newer & (F.col("batch") <= upto)).select("_range").distinct().collect()]
+        pending = self._batches(spark, schema).where(self._after_snapshots(self._snapshot_index(spark))
+                                                     & (F.col("batch") <= upto))
+        touched = [row[0] for row in pending.select("_range").distinct().collect()]
         if not touched:
             return
         snapshot = self._reduce(self._live(spark, schema, upto, ranges=touched)).withColumn("_range", self.key_range)
