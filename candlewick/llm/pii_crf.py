@@ -36,7 +36,7 @@ LABELS = NONE + 1
 #: Most documents that the potentials are learned from.
 SAMPLE = 20_000
 #: Assumed share of personal data that has no known form, and the rounds of message passing.
-MISSED, ROUNDS = 0.02, 12
+MISSED, ROUNDS = 0.05, 12
 MAILBOX = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # a number is tried from its first digit only: from a later one it could not match either
