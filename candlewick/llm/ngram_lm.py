@@ -12,7 +12,7 @@ all counts that its documents need, so scoring takes no join per word.
 
 Words are runs of anything but ASCII white space, with A-Z in lower case. Every text ends in one end
 token, which is also the context of the first word. Null and empty texts consist of that token.
-Words and pairs are told apart by 63-bit hashes. Every row is scored by itself, repeated rows alike.
+Words and pairs are told apart by 56-bit hashes. Every row is scored by itself, repeated rows alike.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from candlewick.llm.frames import TEXTS_AT_ONCE
 from candlewick.workspace import materialize
 
 #: Words in a block at which it is sent off.
-BLOCK_WORDS = 1_500_000
+BLOCK_WORDS = 2_500_000
 #: Added to every count of a single word.
 ADDED = 0.1
 WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -39,7 +39,9 @@ FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
 MIX_1, MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
-END, ONE = np.uint64(2), np.uint64(1)
+#: Keys keep the first 56 bits of a hash, which compress better than all 64; the last bit marks pairs.
+KEPT, PAIR = np.uint64(0xFFFFFFFFFFFFFF00), np.uint64(1)
+END = np.uint64(1 << 8)
 #: Log-ratio bins per factor of two, and the bins of one context bucket.
 BINS, BINS_EACH, NEVER = 8, 1024, 0
 N_WORDS, N_DISTINCT = -1, -2
@@ -73,7 +75,7 @@ def word_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     powers = np.full(len(raw), FACTOR, dtype=np.uint64).cumprod()
     sums = np.r_[np.uint64(0), (BYTE_VALUES[raw] * powers).cumsum()]
     inverse = np.full(len(raw), INVERSE, dtype=np.uint64).cumprod()
-    hashes = mixed((sums[ends] - sums[starts]) * inverse[starts]) & ~ONE
+    hashes = mixed((sums[ends] - sums[starts]) * inverse[starts]) & KEPT
     stops = np.cumsum([len(p) for p in parts])
     text = np.searchsorted(stops, starts, side="right")
     sizes = np.bincount(text, minlength=len(texts)) + 1
@@ -84,7 +86,7 @@ def word_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def pair_keys(words: np.ndarray) -> np.ndarray:
     """Key of each word with the one before it. An end token comes before the first word of a text."""
-    return mixed(np.r_[END, words[:-1]] * MIX_2 + words) | ONE
+    return mixed(np.r_[END, words[:-1]] * MIX_2 + words) & KEPT | PAIR
 
 
 def _row(schema: StructType, **values) -> pa.RecordBatch:
@@ -144,7 +146,7 @@ def _add_up(table: pa.Table) -> pa.Table:
     total = np.bincount(at, weights=counts).astype(np.int64)
     stops = np.cumsum([len(k) for k in keys])
     back = [pack(total[at[a:b]]) for a, b in zip([0, *stops], stops)]
-    known = total[(distinct & ONE == 0) & (total > 0)]
+    known = total[(distinct & PAIR == 0) & (total > 0)]
     slot = table["slot"][0].as_py()
     sums = {"slot": slot, "block": -1 - slot, "keys": pack(np.array([N_WORDS, N_DISTINCT])), "counts": pack(np.array([known.sum(), len(known)]))}
     replies = [{"slot": slot, "block": b, "counts": c} for b, c in zip(table["block"].to_pylist(), back, strict=True)]
@@ -185,7 +187,7 @@ def _look_up(table: pa.Table) -> pa.Table:
         place = np.where(ratio > 0, BINS_EACH - 1 + np.floor(BINS * np.log2(ratio / 16)), NEVER)
     cell, n = np.unique(context_bucket(rest_context[told]) * BINS_EACH + np.clip(place, NEVER, BINS_EACH - 1).astype(np.int64), return_counts=True)
     scored = {"slot": 0, "block": own["block"], "words": pack(n_word), "counts": pack(n_pair), "sizes": own["sizes"], "ids": own["ids"], "learn": own["learn"]}
-    events = {"slot": 0, "block": -1, "keys": pack(cell), "counts": pack(n)}
+    events = {"slot": 0, "block": -(1 << 62) + own["block"], "keys": pack(cell), "counts": pack(n)}
     return pa.Table.from_pylist([scored, events], schema=table.schema)
 
 
