@@ -3,7 +3,7 @@
 Fingerprints: each shingle of words is hashed (XXH64), and a bit of the 64-bit fingerprint is set if
 it is set in over half of the hashes. Two fingerprints are linked if they differ in at most two bits.
 
-Finding links: a fingerprint is cut into 16 segments of 4 bits, and its bit counts per segment are a
+Finding links: a fingerprint is cut into 32 segments of 2 bits, and its bit counts per segment are a
 point on a grid. The Manhattan distance of two points is never above the number of differing bits.
 Two points at distance 2 or less have a common grid point within 1 step of each, so each distinct
 fingerprint visits its own point and the next ones, and only fingerprints that meet another there
@@ -30,7 +30,7 @@ from candlewick.workspace import materialize
 HASH_SEED = 42
 #: Every eighth bit of a 64-bit word: eight counters of one byte each.
 LANES = np.uint64(0x0101010101010101)
-SEGMENTS, SEGMENT_BITS = 16, 4
+SEGMENTS, SEGMENT_BITS = 32, 2
 #: The largest supported distance: two steps of one bit each.
 MAX_BITS = 2
 
@@ -59,16 +59,26 @@ def add_fingerprints(df: DataFrame, words: int = 3, text: str = "text") -> DataF
     return add_text_columns(df, text, [field], lambda texts: [[fingerprint(t, words) for t in texts]], drop_text=True)
 
 
+def _signed(value: int) -> int:
+    """The signed 64-bit integer with the bits of an unsigned one."""
+    return value - (1 << 64) if value >> 63 else value
+
+
 def _grid_point(fingerprint):
-    """Bit counts of the 16 segments, plus one each, side by side in 4 bits (so that a step never carries over)."""
-    ones = F.lit(0x1111111111111111)
-    return sum((F.shiftrightunsigned(fingerprint, bit).bitwiseAND(ones) for bit in range(SEGMENT_BITS)), start=ones)
+    """Bit counts of the segments (0 to 2), side by side in 2 bits each."""
+    low = F.lit(0x5555555555555555)
+    first, second = fingerprint.bitwiseAND(low), F.shiftrightunsigned(fingerprint, 1).bitwiseAND(low)
+    return F.shiftleft(first.bitwiseAND(second), 1).bitwiseOR(first.bitwiseXOR(second))
 
 
 def grid_candidates(distinct: DataFrame) -> DataFrame:
-    """Those of distinct fingerprints that have another one within Manhattan distance 2 on the grid."""
-    steps = [0] + [sign << SEGMENT_BITS * s for s in range(SEGMENTS) for sign in (1, -1)]
-    near = F.transform(F.array(*map(F.lit, steps)), lambda step: step + _grid_point(F.col("fingerprint")))
+    """Those of distinct fingerprints that have another one within Manhattan distance 2 on the grid.
+
+    A step flips one or both bits of a count: 0 and 1 are joined by 01, 1 and 2 by 11. The two steps that
+    leave the range of counts, from 0 and from 2, meet each other, which are at distance 2 anyway.
+    """
+    steps = [0] + [_signed(flip << SEGMENT_BITS * s) for s in range(SEGMENTS) for flip in (1, 3)]
+    near = F.transform(F.array(*map(F.lit, steps)), lambda step: step.bitwiseXOR(_grid_point(F.col("fingerprint"))))
     visits = distinct.select("fingerprint", F.explode(near).alias("point"))
     met = visits.groupBy("point").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")).where("low < high")
     return visits.join(met.select("point"), "point").select("fingerprint").distinct()
@@ -76,7 +86,7 @@ def grid_candidates(distinct: DataFrame) -> DataFrame:
 
 def links(candidates: DataFrame, max_bits: int) -> DataFrame:
     """Edges ``(a, b)`` that connect exactly the fingerprints reachable by steps of at most ``max_bits`` bits."""
-    flips = [0] + [1 << b if b < 63 else -(1 << 63) for b in range(64)]
+    flips = [0] + [_signed(1 << b) for b in range(64)]
     near = F.transform(F.array(*map(F.lit, flips)), lambda flip: flip.bitwiseXOR(F.col("fingerprint")))
     around = candidates.select("fingerprint", F.explode(near).alias("value"))
     met = around.groupBy("value").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"), F.max(F.expr("value = fingerprint")).alias("own")).where("low < high")
