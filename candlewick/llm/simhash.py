@@ -78,10 +78,14 @@ def grid_candidates(distinct: DataFrame) -> DataFrame:
     leave the range of counts, from 0 and from 2, meet each other, which are at distance 2 anyway.
     """
     steps = [0] + [_signed(flip << SEGMENT_BITS * s) for s in range(SEGMENTS) for flip in (1, 3)]
-    near = F.transform(F.array(*map(F.lit, steps)), lambda step: step.bitwiseXOR(_grid_point(F.col("fingerprint"))))
-    visits = distinct.select("fingerprint", F.explode(near).alias("point"))
+    around = lambda point: F.explode(F.transform(F.array(*map(F.lit, steps)), lambda step: step.bitwiseXOR(point)))
+    # few bytes become many rows, so they are spread first
+    spread = distinct.repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    visits = spread.select("fingerprint", around(_grid_point(F.col("fingerprint"))).alias("point"))
     met = visits.groupBy("point").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")).where("low < high")
-    return visits.join(met.select("point"), "point").select("fingerprint").distinct()
+    # steps lead back as well: those who met at a point stand within a step of it
+    stand = met.select(around(F.col("point")).alias("point")).distinct()
+    return distinct.withColumn("point", _grid_point(F.col("fingerprint"))).join(stand, "point", "left_semi").select("fingerprint")
 
 
 def links(candidates: DataFrame, max_bits: int) -> DataFrame:
