@@ -3,8 +3,9 @@
 A text is parsed once into a VARIANT; members are then looked up by exact, case-sensitive JSON path
 from that root, so keys that differ only by case (``t``/``T``, ``b``/``B``) stay apart and no
 intermediate object is copied. The parser behind ``try_parse_json`` ignores text after the first
-complete value, so the text is wrapped in ``[`` and ``]`` and must yield exactly one array element;
-``{"a":1} xyz`` is then rejected as it should be.
+complete value, so the text becomes the first element of an array whose second is an end mark. Text
+that holds more or less than one value (``{"a":1} xyz``, ``{"a":1}] xyz``, blank text) moves or loses
+that mark and is rejected. So is an object that repeats a key: which value counts would be a guess.
 """
 
 from __future__ import annotations
@@ -15,39 +16,27 @@ from pyspark.sql import functions as F
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def wrap_json(text: Column) -> Column:
-    """VARIANT array holding the JSON value(s) of ``text``; NULL when the text is not JSON."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-
-
-def single_value(wrapped: Column) -> Column:
-    """The one value of a wrapped text; NULL when the text held no or several values."""
-    return F.when(F.variant_get(wrapped, "$[1]", "variant").isNull(), F.variant_get(wrapped, "$[0]", "variant"))
+#: Follows the text in its array; no feed sends it.
+_END_MARK = "end of document 5f0c2b9e"
 
 
-def parse_json_value(text: Column) -> Column:
-    """VARIANT of ``text`` when it is exactly one JSON value, else SQL NULL.
-
-    A JSON ``null`` text gives a variant null, which is not SQL NULL. Prefer ``with_json_root``
-    inside plans: it parses once even when the result is used several times.
-    """
-    return single_value(wrap_json(text))
+def wrap_json(text: Column) -> Column:
+    """VARIANT array of the JSON value of ``text`` and the end mark; NULL when that is not JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
 
 
 def with_json_root(df: DataFrame, text: Column, keep: list[Column], name: str = "_root") -> DataFrame:
     """``keep`` columns plus the parsed document of ``text`` in ``name``, evaluated once per row.
 
-    The document is the wrapped one-element array itself (NULL unless the text holds exactly one
+    The document is the wrapped array itself (NULL unless the text holds exactly one
     JSON value); address it with ``doc_path``. Reading members through ``$[0]`` avoids copying the
     value out of the array. Generators are never inlined into later projections or filters, so
     the parse runs once.
     """
-    # Blank text wraps to an empty array; it holds no value, so it is told apart on the text.
-    nonblank = text.rlike("[^ \t\n\r]")
-    step = df.select(F.inline(F.array(F.struct(*keep, wrap_json(text).alias("_wrapped"), nonblank.alias("_nonblank")))))
-    names = [c for c in step.columns if c not in ("_wrapped", "_nonblank")]
+    step = df.select(F.inline(F.array(F.struct(*keep, wrap_json(text).alias("_wrapped")))))
+    names = [c for c in step.columns if c != "_wrapped"]
     w = F.col("_wrapped")
-    one = F.col("_nonblank") & F.variant_get(w, "$[1]", "variant").isNull()
+    one = F.try_variant_get(w, "$[1]", "string") == _END_MARK
     return step.select(*[F.col(c) for c in names], F.when(one, w).alias(name))
 
 
@@ -83,8 +72,8 @@ def kind(root: Column, p: str = "$") -> Column:
 
 
 def text(root: Column, p: str) -> Column:
-    """Text of a JSON string, the literal text of a number; NULL for JSON null or absent."""
-    return F.try_variant_get(root, p, "string")
+    """Text of a JSON string, the literal text of a number; NULL for any other JSON type or absent."""
+    return F.when(~kind(root, p).rlike("^(BOOLEAN|OBJECT|ARRAY)"), F.try_variant_get(root, p, "string"))
 
 
 def integer(root: Column, p: str) -> Column:
@@ -97,7 +86,7 @@ def integer_or_text(root: Column, p: str) -> Column:
     k = kind(root, p)
     t = F.try_variant_get(root, p, "string")
     return (F.when(k.isin(*_INTEGER_KINDS), F.variant_get(root, p, "bigint"))
-            .when((k == "STRING") & t.rlike(r"^-?[0-9]+$"), t.try_cast("bigint")))
+            .when((k == "STRING") & t.rlike(r"^-?[0-9]+\z"), t.try_cast("bigint")))
 
 
 def boolean(root: Column, p: str) -> Column:

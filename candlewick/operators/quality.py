@@ -13,7 +13,7 @@ from candlewick.functions.numbers import epoch_ms_to_timestamp
 from candlewick.functions.text import decode_utf8
 from candlewick.operators import frames as fr
 
-_PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+_PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 NUMERIC_WIRE = {"kline": ("close", "open", "high", "low", "volume"),
                 "book": ("bestbidprice", "bestbidqty", "bestaskprice", "bestaskqty")}
 
