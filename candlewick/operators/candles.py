@@ -16,9 +16,13 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.feeds import KLINE
+from candlewick.functions import json_values as jv
+from candlewick.functions.numbers import epoch_ms_to_timestamp
 from candlewick.functions.timecols import MICROS, floor_time, utc_date
 from candlewick.operators import series
 from candlewick.operators.common import nan_to_null
+from candlewick.operators.frames import parse_frames
 
 CANDLE_KEY = ["symbol", "interval", "starttime"]
 VALUE_COLUMNS = ["closetime", "open", "high", "low", "close", "volume", "num_trades", "isKlineClosed"]
@@ -172,7 +176,8 @@ def ema(candles: DataFrame, span: int = 20, chunk_rows: int = 1024) -> DataFrame
     The recursion is linear, so within a partition e_k = (1-a)^k (x_0 + a * sum_{j=1..k} (1-a)^-j x_j),
     a running sum. Each chunk of rows is preceded by enough history that the weight of anything
     older, (1-a)^history, is below double precision; a chunk whose history reaches the start of the
-    series starts exactly at x_0.
+    series starts exactly at x_0. Infinite closes never fade, so the first of either sign is looked up
+    per symbol: from there on the average is infinite, and undefined after both.
     """
     a = 2.0 / (span + 1)
     decay = 1.0 - a
@@ -185,7 +190,30 @@ def ema(candles: DataFrame, span: int = 20, chunk_rows: int = 1024) -> DataFrame
     weighted = F.when(F.col("_j") > 0, F.col("_x") * F.pow(F.lit(decay), -F.col("_j"))).otherwise(F.lit(0.0))
     running = F.sum(weighted).over(w.rowsBetween(Window.unboundedPreceding, 0))
     value = F.pow(F.lit(decay), F.col("_j")) * (first + F.lit(a) * running)
-    return h.select("symbol", "starttime", "_own", value.alias("ema_20")).where("_own").select("symbol", "starttime", "ema_20")
+    out = h.select("symbol", "starttime", "_own", value.alias("ema_20")).where("_own")
+    infinite = _clean_closes(candles).where(F.abs("close") == float("inf")).groupBy("symbol").agg(
+        F.min(F.when(F.col("close") > 0, F.col("starttime"))).alias("_up"),
+        F.min(F.when(F.col("close") < 0, F.col("starttime"))).alias("_down"))
+    up, down = (F.coalesce(F.col("starttime") >= F.col(c), F.lit(False)) for c in ("_up", "_down"))
+    kept = (F.when(up & down, float("nan")).when(up, float("inf")).when(down, float("-inf")).otherwise(F.col("ema_20")))
+    return out.join(infinite, "symbol", "left").select("symbol", "starttime", kept.alias("ema_20"))
+
+
+def vwap(frames: DataFrame) -> DataFrame:
+    """Volume-weighted average price of every closed candle, from raw candle frames.
+
+    A candle takes the closed frame with the most trades, then the last received one. The price is
+    NULL unless both volumes are finite and the base volume is above 0.
+    """
+    volume = {"_base": lambda root, payload: jv.text(root, jv.doc_path("data", "k", "v")).try_cast("double")}
+    closed = parse_frames(frames, KLINE, extra=volume).where(
+        F.col("reason").isNull() & F.col("klineClosed") & F.col("symbol").isNotNull() & F.col("interval").isNotNull() & F.col("startTime").isNotNull())
+    best = F.max(F.struct("numTrades", "received_at", "frame", "_base", F.col("volume").try_cast("double").alias("_quote"))).alias("_best")
+    rows = closed.groupBy(F.upper("symbol").alias("symbol"), "interval", epoch_ms_to_timestamp(F.col("startTime")).alias("starttime")).agg(best)
+    base, quote = F.col("_best._base"), F.col("_best._quote")
+    finite = (F.abs(base) < float("inf")) & (F.abs(quote) < float("inf")) & (base > 0)
+    return rows.select("symbol", "interval", "starttime", base.alias("base_volume"), quote.alias("quote_volume"),
+                       F.when(finite, quote / base).alias("vwap"))
 
 
 def ticker_24h(candles: DataFrame) -> DataFrame:

@@ -235,6 +235,11 @@ def late_kline_frames(spark: SparkSession, root: str) -> DataFrame:
     return qa.late_frames(spread_rows(read_frames(spark, root, "kline")), KLINE)
 
 
+def candle_vwap(spark: SparkSession, root: str) -> DataFrame:
+    """Volume-weighted average price of every closed candle, from the landed candle frames."""
+    return cd.vwap(spread_rows(read_frames(spark, root, "kline")))
+
+
 def top_symbols_approx(spark: SparkSession, root: str) -> DataFrame:
     """The twenty busiest symbols of each frame feed."""
     return qa.busiest_symbols(spread_rows(read_frames(spark, root, "kline")), KLINE).unionByName(

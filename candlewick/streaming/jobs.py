@@ -9,6 +9,7 @@ Outputs, checkpoints and quarantine folders go to a new folder under ``spark.che
 from __future__ import annotations
 
 import datetime
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +47,13 @@ def captured_topics(root: str) -> TopicConnection:
 
 
 def scratch_database(run: str) -> jdbc.JdbcConnection:
-    """An in-process database for a run (used where no SQL server is configured)."""
+    """An in-process database for a run (used where no SQL server is configured).
+
+    Only this process sees it, so executors elsewhere would each write to an empty one of their own.
+    """
+    session = SparkSession.getActiveSession()
+    if session is not None and not re.match(r"local(\[|$)", session.sparkContext.master):
+        raise RuntimeError("the in-process database works in local mode only; load into a SQL server on a cluster")
     return jdbc.derby_memory("db_" + run.rstrip("/").rsplit("/", 1)[-1].replace("-", "_"))
 
 
@@ -290,16 +297,13 @@ def quote_dedup_stream(spark: SparkSession, root: str, max_files_per_trigger: in
     """Drop re-sent quotes while loading: the table keeps each (symbol, update id) once, from its
     first record by broker position.
 
-    Identical re-sent values are dropped in the stream with state bounded by a watermark on broker
-    time; the keyed table keeps the first record of anything that gets past it, however late.
+    The keyed table alone removes copies, so the stream holds no state and no record is too late.
     """
     run = new_run_folder(spark, "quote_dedup_stream")
     source = read_topic(spark, BOOK.topic, captured_topics(root), streaming=True,
                         max_files_per_trigger=max_files_per_trigger)
-    rows = (typed_messages(source, BOOK, keep=(*_POSITION, "value")).withColumn("symbol", F.upper("symbol"))
-            .where(F.col("symbol").isNotNull() & F.col("update_id").isNotNull() & F.col("eventtime").isNotNull())
-            .withWatermark("timestamp", "2 hours")
-            .dropDuplicatesWithinWatermark(["symbol", "update_id", "value"]))
+    rows = (typed_messages(source, BOOK, keep=_POSITION).withColumn("symbol", F.upper("symbol"))
+            .where(F.col("symbol").isNotNull() & F.col("update_id").isNotNull() & F.col("eventtime").isNotNull()))
     table = KeyedTable(f"{run}/{BOOK.table}", ["symbol", "update_id"], list(_POSITION), BOOK_COLUMNS, lowest_wins=True,
                        key_range=_id_block())
     run_until_done(start_load(rows, table.write_batch, f"{run}/checkpoint", AVAILABLE_NOW))

@@ -143,6 +143,9 @@ class KeyedTable:
         path = jvm.org.apache.hadoop.fs.Path
         return path, path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    # A finished compaction covers all batches up to its number, in every range: ranges without a new
+    # snapshot had no rows since their last one. So only the newest number tells batches apart.
+
     def _snapshot_index(self, spark: SparkSession) -> dict[int, int]:
         """Latest completed snapshot version per range."""
         path, fs = self._fs(spark)
@@ -164,11 +167,8 @@ class KeyedTable:
 
     @staticmethod
     def _after_snapshots(index: dict[int, int]) -> Column:
-        """Batch rows not yet in their range's latest snapshot."""
-        newer = ~F.col("_range").isin(*index) if index else F.lit(True)
-        for r, v in index.items():
-            newer = newer | ((F.col("_range") == r) & (F.col("batch") > v))
-        return newer
+        """Batch rows that no snapshot holds yet."""
+        return F.col("batch") > max(index.values(), default=-1)
 
     def _batches(self, spark: SparkSession, schema: str) -> DataFrame:
         return spark.read.schema(schema + ", _range BIGINT, batch BIGINT").parquet(f"{self.path}/batches")
