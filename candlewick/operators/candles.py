@@ -293,3 +293,24 @@ def consistency_violations(rows: DataFrame) -> DataFrame:
     ]
     flags = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull())
     return rows.select(*cols, F.explode(flags).alias("rule"))
+
+
+def max_drawdown(candles: DataFrame) -> DataFrame:
+    """Per symbol, the largest fall of the close from an earlier peak, with both times.
+
+    Of equal falls the earliest counts, and of equal peaks the first. Closes that are not finite and
+    above 0 are left out. ``candles``: closed one-minute candles.
+    """
+    priced = candles.where((F.col("close") > 0) & (F.col("close") < float("inf"))).select(
+        "symbol", "starttime", "close", F.unix_micros("starttime").alias("_us"))
+    ranked = series.with_prior_max(priced, ["symbol"], "_us", "close", MICROS["day"])
+    peak = F.greatest("close", "_prior_max")
+    fall = (peak.cast("double") - F.col("close").cast("double")) / peak.cast("double") * 100
+    worst = ranked.groupBy("symbol").agg(
+        F.max(F.struct(fall.alias("fall"), (-F.col("_us")).alias("early"), F.col("starttime"), F.col("close"), peak.alias("peak"))).alias("w"))
+    worst = worst.select("symbol", F.col("w.fall").alias("drawdown_pct"), F.col("w.peak").alias("peak_close"),
+                         F.col("w.starttime").alias("trough_time"), F.col("w.close").alias("trough_close"))
+    peaks = priced.select("symbol", "starttime", F.col("close").alias("peak_close")).join(worst, ["symbol", "peak_close"])
+    return (peaks.groupBy("symbol", "drawdown_pct", "peak_close", "trough_time", "trough_close")
+            .agg(F.min("starttime").alias("peak_time"))
+            .select("symbol", "drawdown_pct", "peak_time", "peak_close", "trough_time", "trough_close"))

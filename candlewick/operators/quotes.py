@@ -172,3 +172,23 @@ def quote_at_close(candles: DataFrame, quotes: DataFrame) -> DataFrame:
     return m.select("symbol", "starttime", "close", F.col("_q.update_id").alias("quote_update_id"),
                     F.col("_q.eventtime").alias("quote_time"), bid.alias("bestbidprice"), ask.alias("bestaskprice"),
                     mid.alias("mid"), dev.alias("deviation_bps"))
+
+
+def market_minutes(candles: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Per symbol and minute, the closed one-minute candle beside a summary of the minute's quotes:
+    their number, the latest bid and ask, and the mean spread in basis points of the mid price.
+
+    ``quotes`` holds each quote once. A minute with only one of the two is kept.
+    """
+    bid, ask = F.col("bestbidprice").cast("double"), F.col("bestaskprice").cast("double")
+    finite = (F.abs(bid) < float("inf")) & (F.abs(ask) < float("inf"))
+    mid = (bid + ask) / 2
+    per_minute = quotes.where(F.col("eventtime").isNotNull()).groupBy(
+        "symbol", floor_time(F.col("eventtime"), MICROS["minute"]).alias("minute")).agg(
+        F.count(F.lit(1)).alias("quotes"),
+        F.max(F.struct("eventtime", "update_id", "bestbidprice", "bestaskprice")).alias("last"),
+        F.avg(F.when(finite & (mid > 0), (ask - bid) / mid * 10000)).alias("avg_spread_bps"))
+    whole = candles.where(F.unix_micros("starttime") % MICROS["minute"] == 0).withColumnRenamed("starttime", "minute")
+    return whole.join(per_minute, ["symbol", "minute"], "full").select(
+        "symbol", "minute", "open", "high", "low", "close", "volume", "num_trades", F.coalesce("quotes", F.lit(0)).alias("quotes"),
+        F.col("last.bestbidprice").alias("last_bid"), F.col("last.bestaskprice").alias("last_ask"), "avg_spread_bps")

@@ -12,7 +12,7 @@ from candlewick.operators import quality as qa
 from candlewick.operators import quotes as qt
 from candlewick.sources.frames import read_frames
 from candlewick.sources.tables import read_table, spread_rows
-from candlewick.workspace import materialize
+from candlewick.workspace import materialize, new_run_folder
 
 
 def _klines(spark: SparkSession, root: str) -> DataFrame:
@@ -105,6 +105,11 @@ def return_correlation(spark: SparkSession, root: str) -> DataFrame:
     return cd.return_correlation(materialize(cd.returns(_closed_once(spark, root))))
 
 
+def max_drawdown(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's largest fall from a previous peak over its whole history."""
+    return cd.max_drawdown(_closed_once(spark, root).where("interval = '1m'"))
+
+
 def candle_consistency_violations(spark: SparkSession, root: str) -> DataFrame:
     """Every stored candle row with each rule it breaks."""
     return cd.consistency_violations(_klines(spark, root))
@@ -212,6 +217,13 @@ def feed_coverage_hourly(spark: SparkSession, root: str) -> DataFrame:
                                           for c in ("candle_updates", "closed_candles", "quotes")])
 
 
+def market_minute_table(spark: SparkSession, root: str) -> DataFrame:
+    """Finished candles and quotes side by side per minute, written as the table behind a dashboard."""
+    table = new_run_folder(spark, "market_minutes")
+    qt.market_minutes(_closed(spark, root).where("interval = '1m'"), _dedup(spark, root)).write.parquet(table)
+    return spark.read.parquet(table)
+
+
 def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
     """Exact repeated rows per stored table and symbol."""
     return qa.duplicate_rows(_klines(spark, root), KLINE.table).unionByName(

@@ -282,3 +282,32 @@ SELECT coalesce(u.symbol, c.symbol, q.symbol) AS symbol, coalesce(u.hour, c.hour
 FROM u FULL OUTER JOIN c ON u.symbol = c.symbol AND u.hour = c.hour
 FULL OUTER JOIN q ON coalesce(u.symbol, c.symbol) = q.symbol AND coalesce(u.hour, c.hour) = q.hour
 """
+
+MAX_DRAWDOWN_SQL = f"""
+WITH c AS (
+  SELECT symbol, starttime, close FROM ({CLOSED_CANDLES_SQL}) WHERE "interval" = '1m' AND isfinite(close) AND close > 0),
+p AS (SELECT *, max(close) OVER (PARTITION BY symbol ORDER BY starttime) AS peak FROM c),
+w AS (
+  SELECT symbol, (peak::DOUBLE - close::DOUBLE) / peak::DOUBLE * 100 AS drawdown_pct, peak, starttime, close FROM p
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY (peak::DOUBLE - close::DOUBLE) / peak::DOUBLE * 100 DESC, starttime) = 1)
+SELECT symbol, drawdown_pct, (SELECT min(c.starttime) FROM c WHERE c.symbol = w.symbol AND c.close = w.peak) AS peak_time,
+  peak AS peak_close, starttime AS trough_time, close AS trough_close
+FROM w
+"""
+
+MARKET_MINUTE_TABLE_SQL = f"""
+WITH c AS (
+  SELECT symbol, starttime AS minute, open, high, low, close, volume, num_trades FROM ({CLOSED_CANDLES_SQL})
+  WHERE "interval" = '1m' AND epoch_us(starttime) % 60000000 = 0),
+q AS (
+  SELECT symbol, make_timestamp(epoch_us(eventtime) - epoch_us(eventtime) % 60000000) AS minute, eventtime, update_id,
+         bestbidprice, bestaskprice, bestbidprice::DOUBLE AS b, bestaskprice::DOUBLE AS a
+  FROM ({QUOTE_DEDUP_SQL}) WHERE eventtime IS NOT NULL),
+m AS (
+  SELECT symbol, minute, count(*) AS quotes,
+    last(bestbidprice ORDER BY eventtime, update_id) AS last_bid, last(bestaskprice ORDER BY eventtime, update_id) AS last_ask,
+    avg(CASE WHEN isfinite(a) AND isfinite(b) AND (a + b) / 2 > 0 THEN (a - b) / ((a + b) / 2) * 10000 END) AS avg_spread_bps
+  FROM q GROUP BY ALL)
+SELECT symbol, minute, open, high, low, close, volume, num_trades, coalesce(quotes, 0) AS quotes, last_bid, last_ask, avg_spread_bps
+FROM c FULL JOIN m USING (symbol, minute)
+"""

@@ -8,7 +8,6 @@ Outputs, checkpoints and quarantine folders go to a new folder under ``spark.che
 
 from __future__ import annotations
 
-import datetime
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,17 +22,17 @@ from candlewick.operators import messages as msg
 from candlewick.operators.common import nan_to_null
 from candlewick.sources import jdbc
 from candlewick.sources.frames import read_frames
-from candlewick.sources.tables import MESSAGE_SCHEMA, read_parquet, spread_rows, table_path
-from candlewick.sources.topics import MESSAGE_COLUMNS, TopicConnection, read_topic, write_topic
+from candlewick.sources.tables import read_parquet, spread_rows, table_path
+from candlewick.sources.topics import TopicConnection, read_topic, write_topic
 from candlewick.streaming.load import (
     KeyedTable,
     batch_files,
     jdbc_append,
-    marker_guard,
     read_batch_files,
     run_until_done,
     start_load,
 )
+from candlewick.streaming.windows import FinalWindows
 from candlewick.workspace import new_run_folder
 
 BOOK_GROUP_ID = "spark_order_book_consumer"
@@ -359,41 +358,18 @@ def late_quote_quarantine(spark: SparkSession, root: str, max_delay_ms: int = 60
     return read_batch_files(spark, f"{run}/quarantine", QUARANTINE_SCHEMA)
 
 
-# Event-time windows ------------------------------------------------------------------------------
+# Results per window ------------------------------------------------------------------------------
 
-def _with_end_marker(spark: SparkSession, source: DataFrame, control: str) -> DataFrame:
-    """Union the topic stream with a control folder of end-of-input markers."""
-    markers = read_parquet(spark, control, MESSAGE_SCHEMA, streaming=True).select(*MESSAGE_COLUMNS)
-    return source.withColumn("_marker", F.lit(False)).unionByName(markers.withColumn("_marker", F.lit(True)))
-
-
-def _close_input(spark: SparkSession, control: str, value: str, topic: str) -> None:
-    """Drop an end-of-input marker whose event time lies past every window, so the watermark
-    passes all open windows and they are emitted."""
-    # Every column is filled: the optimizer may infer non-null filters and push them below the watermark.
-    far = datetime.datetime(9999, 1, 1)
-    spark.createDataFrame([(bytearray(b"end"), bytearray(value.encode()), topic, 0, 0, far, 0)], MESSAGE_SCHEMA).write.mode(
-        "append").parquet(control)
-
-
-_FAR_FUTURE_MS = 253_370_764_800_000  # 9999-01-01T00:00:00Z
-_MARKER_SYMBOL = "~end-of-input~"
-
-
-def _run_windowed(spark: SparkSession, run: str, build, marker_value: str, topic: str, schema: str) -> DataFrame:
-    control = f"{run}/control"
-    spark.createDataFrame([], MESSAGE_SCHEMA).write.mode("append").parquet(control)
-    out, ck = f"{run}/out", f"{run}/checkpoint"
-
-    def start():
-        q = (build(control).writeStream.format("parquet").outputMode("append").option("checkpointLocation", ck)
-             .trigger(availableNow=True).start(out))
-        run_until_done(q)
-
-    start()
-    _close_input(spark, control, marker_value, topic)
-    start()
-    return spark.read.schema(schema).parquet(out)
+def _windowed(spark: SparkSession, root: str, feed: Feed, name: str, prepare, reduce, finish, schema: str,
+              wait_minutes: int, max_files_per_trigger: int | None) -> DataFrame:
+    """Run ``feed``'s topic through ``FinalWindows`` until its input ends."""
+    run, topics = new_run_folder(spark, name), captured_topics(root)
+    partitions = read_topic(spark, feed.topic, topics, streaming=False).select("partition").distinct().count()
+    windows = FinalWindows(f"{run}/windows", lambda batch: prepare(typed_messages(spread_rows(batch), feed, keep=_POSITION)),
+                           reduce, finish, schema, wait_minutes, partitions)
+    source = read_topic(spark, feed.topic, topics, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    run_until_done(start_load(source, windows.write_batch, f"{run}/checkpoint", AVAILABLE_NOW))
+    return windows.read(spark, ended=True)
 
 
 WINDOW_STATS_SCHEMA = "symbol STRING, window_start TIMESTAMP, quotes BIGINT, avg_mid DOUBLE, max_spread DOUBLE"
@@ -403,72 +379,92 @@ def streaming_quote_window_stats(spark: SparkSession, root: str, lateness_minute
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """One-minute event-time windows of quotes per symbol, emitted once when final. A record counts
     for its window only if it reached the broker within ``lateness_minutes`` of the window end."""
-    run = new_run_folder(spark, "streaming_quote_window_stats")
-    horizon = MICROS["minute"] * (1 + lateness_minutes)
-
-    def build(control: str) -> DataFrame:
-        topic = read_topic(spark, BOOK.topic, captured_topics(root), streaming=True,
-                           max_files_per_trigger=max_files_per_trigger)
-        source = _with_end_marker(spark, topic, control)
-        typed = typed_messages(source, BOOK, keep=("timestamp", "_marker"))
-        typed = (typed.withWatermark("eventtime", f"{lateness_minutes + 1} minutes")
-                 .where(marker_guard(F.col("eventtime"), F.col("_marker"), F.col("symbol").isNotNull())))
-        start = floor_time(F.col("eventtime"), MICROS["minute"])
-        counted = typed.where(F.unix_micros("timestamp") <= F.unix_micros(start) + horizon)
-        bid, ask = F.col("bestbidprice").cast("double"), F.col("bestaskprice").cast("double")
-        usable = bid.isNotNull() & ~F.isnan(bid) & ask.isNotNull() & ~F.isnan(ask)
-        g = counted.groupBy(F.upper("symbol").alias("symbol"), F.window("eventtime", "1 minute").alias("w")).agg(
-            F.count(F.lit(1)).alias("quotes"), F.avg(F.when(usable, (bid + ask) / 2)).alias("avg_mid"),
-            F.max(F.when(usable, ask - bid)).alias("max_spread"))
-        return g.select("symbol", F.col("w.start").alias("window_start"), "quotes", "avg_mid", "max_spread")
-
-    marker = f'{{"symbol": "{_MARKER_SYMBOL}", "eventtime": {_FAR_FUTURE_MS}}}'
-    return _run_windowed(spark, run, build, marker, BOOK.topic, WINDOW_STATS_SCHEMA)
+    bid, ask = F.col("bestbidprice").cast("double"), F.col("bestaskprice").cast("double")
+    usable = bid.isNotNull() & ~F.isnan(bid) & ask.isNotNull() & ~F.isnan(ask)
+
+    def prepare(typed: DataFrame) -> DataFrame:
+        return typed.where(F.col("symbol").isNotNull() & F.col("eventtime").isNotNull()).select(
+            F.upper("symbol").alias("symbol"), floor_time(F.col("eventtime"), MICROS["minute"]).alias("window_start"), "timestamp",
+            F.lit(1).cast("bigint").alias("quotes"), F.when(usable, 1).otherwise(0).cast("bigint").alias("usable"),
+            F.when(usable, (bid + ask) / 2).alias("mids"), F.when(usable, ask - bid).alias("max_spread"))
+
+    def reduce(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("symbol", "window_start").agg(
+            *[F.sum(c).alias(c) for c in ("quotes", "usable", "mids")], F.max("max_spread").alias("max_spread"))
+
+    def finish(rows: DataFrame) -> DataFrame:
+        mean = F.when(F.col("usable") > 0, F.col("mids") / F.col("usable"))
+        return rows.select("symbol", "window_start", "quotes", mean.alias("avg_mid"), "max_spread")
+
+    return _windowed(spark, root, BOOK, "streaming_quote_window_stats", prepare, reduce, finish, WINDOW_STATS_SCHEMA,
+                     1 + lateness_minutes, max_files_per_trigger)
 
 
 RESAMPLE_SCHEMA = ("symbol STRING, bucket_start TIMESTAMP, open FLOAT, high FLOAT, low FLOAT, close FLOAT, "
                    "volume DOUBLE, num_trades BIGINT, candles BIGINT")
 
 
+def _closed_updates(typed: DataFrame) -> DataFrame:
+    return (typed.where(F.col("isKlineClosed") & F.col("symbol").isNotNull() & F.col("starttime").isNotNull())
+            .withColumn("symbol", F.upper("symbol")))
+
+
 def streaming_resample_5m(spark: SparkSession, root: str, lateness_minutes: int = 15,
-                          watermark_minutes: int = 30, max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Final five-minute candles from the candle stream, each bucket emitted once.
 
-    Closed updates are reduced to one record per candle (most trades, then latest broker position)
-    by a first windowed aggregation. A candle counts only when that record reached the broker
-    within ``lateness_minutes`` of its bucket start. The counted candles are then rolled up per
-    bucket by a second aggregation. State is kept for ``watermark_minutes`` of event time: a copy
-    arriving later than that can no longer change an emitted bucket.
+    Closed updates count if they reached the broker within ``lateness_minutes`` of their bucket's
+    start; later ones change nothing. Of a candle's updates the one with most trades is taken, then
+    the latest by broker position.
     """
-    run = new_run_folder(spark, "streaming_resample_5m")
-    bucket = 5 * MICROS["minute"]
-
-    def build(control: str) -> DataFrame:
-        topic = read_topic(spark, KLINE.topic, captured_topics(root), streaming=True,
-                           max_files_per_trigger=max_files_per_trigger)
-        source = _with_end_marker(spark, topic, control)
-        typed = typed_messages(source, KLINE, keep=(*_POSITION, "_marker"))
-        typed = (typed.withWatermark("starttime", f"{watermark_minutes} minutes")
-                 .where(marker_guard(F.col("starttime"), F.col("_marker"),
-                                     F.coalesce(F.col("isKlineClosed"), F.lit(False)) & F.col("symbol").isNotNull())))
-        rank = F.struct(F.col("num_trades").isNotNull().alias("p"), F.coalesce("num_trades", F.lit(0)).alias("n"),
-                        F.col("timestamp"), F.col("partition"), F.col("offset"))
-        row = F.struct("open", "high", "low", "close", "volume", "num_trades", "timestamp")
-        candles = (typed.groupBy(F.upper("symbol").alias("symbol"), "starttime")
-                   .agg(F.max(F.struct(rank.alias("r"), row.alias("v"))).alias("_best"))
-                   .select("symbol", "starttime", "_best.v.*"))
-        start = floor_time(F.col("starttime"), bucket)
-        counted = candles.where(F.unix_micros("timestamp") <= F.unix_micros(start) + lateness_minutes * MICROS["minute"])
-        g = counted.groupBy("symbol", F.window("starttime", "5 minutes").alias("w")).agg(
+    def prepare(typed: DataFrame) -> DataFrame:
+        rank = F.struct(F.col("num_trades").isNotNull().alias("known"), F.coalesce("num_trades", F.lit(0)).alias("trades"), *_POSITION)
+        row = F.struct("open", "high", "low", "close", "volume", "num_trades")
+        return _closed_updates(typed).select(
+            "symbol", floor_time(F.col("starttime"), 5 * MICROS["minute"]).alias("window_start"), "starttime", "timestamp",
+            F.struct(rank.alias("rank"), row.alias("row")).alias("best"))
+
+    def reduce(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("symbol", "window_start", "starttime").agg(F.max("best").alias("best"))
+
+    def finish(rows: DataFrame) -> DataFrame:
+        return rows.select("symbol", F.col("window_start").alias("bucket_start"), "starttime", "best.row.*").groupBy("symbol", "bucket_start").agg(
             F.min_by("open", "starttime").alias("open"), F.max(nan_to_null(F.col("high"))).alias("high"),
             F.min(nan_to_null(F.col("low"))).alias("low"), F.max_by("close", "starttime").alias("close"),
             F.sum(nan_to_null(F.col("volume")).cast("double")).alias("volume"),
             F.sum("num_trades").alias("num_trades"), F.count(F.lit(1)).alias("candles"))
-        return g.select("symbol", F.col("w.start").alias("bucket_start"), "open", "high", "low", "close",
-                        "volume", "num_trades", "candles")
 
-    marker = (f'{{"symbol": "{_MARKER_SYMBOL}", "klineClosed": true, "startTime": {_FAR_FUTURE_MS}, '
-              f'"closeTime": {_FAR_FUTURE_MS}}}')
-    return _run_windowed(spark, run, build, marker, KLINE.topic, RESAMPLE_SCHEMA)
+    return _windowed(spark, root, KLINE, "streaming_resample_5m", prepare, reduce, finish, RESAMPLE_SCHEMA,
+                     lateness_minutes, max_files_per_trigger)
+
+
+ALERT_SCHEMA = "symbol STRING, starttime TIMESTAMP, close FLOAT, previous_close FLOAT, change_pct DOUBLE"
+
+
+def streaming_price_alerts(spark: SparkSession, root: str, least_pct: float = 1.0, lateness_minutes: int = 11,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """One alert per finished candle whose close lies ``least_pct`` percent or more from the close
+    five minutes before. The first update of a candle counts, if it reached the broker within
+    ``lateness_minutes`` of the candle's start, so messages sent again raise no second alert."""
+    back = 5 * MICROS["minute"]
+
+    def prepare(typed: DataFrame) -> DataFrame:
+        start = F.unix_micros("starttime")
+        in_time = _closed_updates(typed).where(F.unix_micros("timestamp") <= start + lateness_minutes * MICROS["minute"])
+        # a candle belongs to its own window, and to that of the candle compared with it five minutes later
+        return in_time.select("symbol", F.explode(F.array(F.timestamp_micros(start), F.timestamp_micros(start + back))).alias("window_start"),
+                              "starttime", "timestamp", F.struct(*_POSITION, "close").alias("first"))
+
+    def reduce(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("symbol", "window_start", "starttime").agg(F.min("first").alias("first"))
 
+    def finish(rows: DataFrame) -> DataFrame:
+        close, own = F.col("first.close"), F.col("starttime") == F.col("window_start")
+        priced = rows.where((close > 0) & (close < float("inf")))
+        pairs = priced.groupBy("symbol", F.col("window_start").alias("starttime")).agg(
+            F.max(F.when(own, close)).alias("close"), F.max(F.when(~own, close)).alias("previous_close"))
+        now, before = F.col("close").cast("double"), F.col("previous_close").cast("double")
+        return pairs.withColumn("change_pct", (now - before) / before * 100).where(F.abs("change_pct") >= least_pct)
 
+    return _windowed(spark, root, KLINE, "streaming_price_alerts", prepare, reduce, finish, ALERT_SCHEMA,
+                     lateness_minutes, max_files_per_trigger)

@@ -84,14 +84,25 @@ WITH r AS (
          make_timestamp(epoch_us(starttime) - epoch_us(starttime) % 300000000) AS bucket_start
   FROM ({ing.typed_messages_sql(KLINE, _POS)}) WHERE isKlineClosed AND symbol IS NOT NULL AND starttime IS NOT NULL),
 c AS (
-  SELECT * FROM (
-    SELECT * FROM r
-    QUALIFY row_number() OVER (PARTITION BY symbol, starttime ORDER BY num_trades DESC NULLS LAST, "timestamp" DESC,
-                               "partition" DESC, "offset" DESC) = 1)
-  WHERE "timestamp" <= bucket_start + INTERVAL 15 MINUTE)
+  SELECT * FROM r WHERE "timestamp" <= bucket_start + INTERVAL 15 MINUTE
+  QUALIFY row_number() OVER (PARTITION BY symbol, starttime ORDER BY num_trades DESC NULLS LAST, "timestamp" DESC,
+                             "partition" DESC, "offset" DESC) = 1)
 SELECT symbol, bucket_start, first(open ORDER BY starttime) AS open,
   max(CASE WHEN isnan(high) THEN NULL ELSE high END) AS high, min(CASE WHEN isnan(low) THEN NULL ELSE low END) AS low,
   last(close ORDER BY starttime) AS close, sum(CASE WHEN isnan(volume) THEN NULL ELSE volume END::DOUBLE) AS volume,
   sum(num_trades) AS num_trades, count(*) AS candles
 FROM c GROUP BY ALL
 """
+
+STREAMING_PRICE_ALERTS_SQL = f"""
+WITH r AS (
+  SELECT upper(symbol) AS symbol, starttime, close
+  FROM ({ing.typed_messages_sql(KLINE, _POS)})
+  WHERE isKlineClosed AND symbol IS NOT NULL AND starttime IS NOT NULL AND "timestamp" <= starttime + INTERVAL 11 MINUTE
+  QUALIFY row_number() OVER (PARTITION BY upper(symbol), starttime ORDER BY "timestamp", "partition", "offset") = 1),
+c AS (SELECT * FROM r WHERE isfinite(close) AND close > 0)
+SELECT c.symbol, c.starttime, c.close, p.close AS previous_close,
+  (c.close::DOUBLE - p.close::DOUBLE) / p.close::DOUBLE * 100 AS change_pct
+FROM c JOIN c p ON p.symbol = c.symbol AND p.starttime = c.starttime - INTERVAL 5 MINUTE
+WHERE abs((c.close::DOUBLE - p.close::DOUBLE) / p.close::DOUBLE * 100) >= 1
+"""

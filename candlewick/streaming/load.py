@@ -207,15 +207,3 @@ class KeyedTable:
 
 def _ddl(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-
-
-def marker_guard(event_time: Column, is_marker: Column, keep: Column | None = None) -> Column:
-    """Filter condition, applied after the watermark, that drops end-of-input markers and the rows
-    failing ``keep``, only *after* the watermark has seen them.
-
-    Catalyst pushes filters below the watermark node unless they reference its event-time column,
-    and a marker filtered before the watermark could not advance it; the CASE form keeps the whole
-    condition above the watermark.
-    """
-    cond = ~is_marker if keep is None else (~is_marker & keep)
-    return F.when(event_time.isNotNull(), cond)

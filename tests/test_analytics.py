@@ -36,6 +36,8 @@ CASES = [
     (A.quote_at_candle_close, S.QUOTE_AT_CANDLE_CLOSE_SQL),
     (A.duplicate_row_report, S.DUPLICATE_ROW_REPORT_SQL),
     (A.feed_coverage_hourly, S.FEED_COVERAGE_HOURLY_SQL),
+    (A.max_drawdown, S.MAX_DRAWDOWN_SQL),
+    (A.market_minute_table, S.MARKET_MINUTE_TABLE_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

@@ -1,3 +1,7 @@
+import datetime as dt
+import json
+import time
+
 import pytest
 
 from candlewick.streaming import jobs as J
@@ -22,6 +26,7 @@ CASES = [
     (J.late_quote_quarantine, S.LATE_QUOTE_QUARANTINE_SQL),
     (J.streaming_quote_window_stats, S.STREAMING_QUOTE_WINDOW_STATS_SQL),
     (J.streaming_resample_5m, S.STREAMING_RESAMPLE_5M_SQL),
+    (J.streaming_price_alerts, S.STREAMING_PRICE_ALERTS_SQL),
 ]
 
 
@@ -130,9 +135,6 @@ def test_load_rejects_an_unknown_error_policy(spark, sf01):
 
 
 def test_window_stats_over_several_micro_batches(spark, tmp_path):
-    import datetime as dt
-    import json
-
     from pyspark.sql import functions as F
 
     # Made-up quotes of symbol AAA arriving in broker-time order over three files; delays sit just
@@ -167,9 +169,6 @@ def test_window_stats_over_several_micro_batches(spark, tmp_path):
 
 
 def test_resample_over_several_micro_batches(spark, tmp_path):
-    import datetime as dt
-    import json
-
     # Made-up closed candle updates of symbol BBB: each candle gets updates with growing trade
     # counts and a re-sent copy of its final update, some copies past the 15-minute bound.
     base = dt.datetime(2026, 1, 1)
@@ -190,26 +189,18 @@ def test_resample_over_several_micro_batches(spark, tmp_path):
     for part in range(4):
         spark.createDataFrame(rows[part * 30:(part + 1) * 30], schema).coalesce(1).write.mode("append").parquet(folder)
     got = J.streaming_resample_5m(spark, str(tmp_path), max_files_per_trigger=1)
-    # Batch definition: per candle the record with most trades, then latest broker time; the
-    # candle counts when that record reached the broker by bucket start + 15 minutes.
-    best = {}
-    for _, value, _, _, off, ts, _ in rows:
-        v = json.loads(bytes(value))
-        rank = (v["numTrades"], ts, off)
-        if v["startTime"] not in best or rank > best[v["startTime"]][0]:
-            best[v["startTime"]] = (rank, ts)
-    expected = {}
-    for start_ms, (_, ts) in best.items():
-        bucket = dt.datetime.fromtimestamp(start_ms // 300000 * 300, dt.timezone.utc).replace(tzinfo=None)
+    # Updates that reached the broker later than bucket start + 15 minutes change nothing.
+    kept = set()
+    for _, value, _, _, _, ts, _ in rows:
+        start = dt.datetime.fromtimestamp(json.loads(bytes(value))["startTime"] // 1000, dt.timezone.utc).replace(tzinfo=None)
+        bucket = start - dt.timedelta(minutes=start.minute % 5)
         if ts <= bucket + dt.timedelta(minutes=15):
-            expected[bucket] = expected.get(bucket, 0) + 1
+            kept.add((bucket, start))
+    expected = {bucket: sum(b == bucket for b, _ in kept) for bucket, _ in kept}
     assert {r.bucket_start: r.candles for r in got.collect()} == expected
 
 
 def test_dedup_stream_keeps_the_first_record_across_micro_batches(spark, tmp_path):
-    import datetime as dt
-    import json
-
     # Made-up quotes; every third one is re-sent 3 hours later (past the stream's dedup horizon),
     # once with a lower-case symbol and a changed price, so only the keyed table can drop it.
     base = dt.datetime(2026, 1, 1)
@@ -233,3 +224,54 @@ def test_dedup_stream_keeps_the_first_record_across_micro_batches(spark, tmp_pat
     got = J.quote_dedup_stream(spark, str(tmp_path), max_files_per_trigger=1).collect()
     assert len(got) == 60 and {r.symbol for r in got} == {"CCC"}
     assert all(r.bestbidprice == 5.0 for r in got)
+
+
+def _write_topic(spark, folder, topic, files):
+    """Made-up topic records ``(value, partition, offset, broker time)``, one file per batch."""
+    schema = ("key BINARY, value BINARY, topic STRING, `partition` INT, `offset` BIGINT, "
+              "`timestamp` TIMESTAMP, timestampType INT")
+    for records in files:
+        rows = [(None, bytearray(json.dumps(v).encode()), topic, p, o, ts, 0) for v, p, o, ts in records]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(0.05)  # files are taken in order of their time
+
+
+def test_a_fast_clock_and_a_lagging_partition_change_no_other_window(spark, tmp_path):
+    base = dt.datetime(2026, 1, 1)
+
+    def quote(minute, partition, ahead=dt.timedelta(0)):
+        event = base + dt.timedelta(minutes=minute) + ahead
+        value = {"update_id": minute, "symbol": "DDD", "bestbidprice": "1", "bestbidqty": "1", "bestaskprice": "3",
+                 "bestaskqty": "1", "eventtime": int(event.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)}
+        return value, partition, minute, base + dt.timedelta(minutes=minute, seconds=1)
+
+    # partition 0 runs two hours ahead of partition 1, and one sender's clock is a day fast
+    files = [[quote(m, 0) for m in range(0, 60)] + [quote(5, 0, dt.timedelta(days=1))],
+             [quote(m, 0) for m in range(60, 120)],
+             [quote(m, 1) for m in range(0, 60)],
+             [quote(m, 1) for m in range(60, 120)]]
+    _write_topic(spark, str(tmp_path / "book_messages.parquet"), "order_book_data", files)
+    got = J.streaming_quote_window_stats(spark, str(tmp_path), max_files_per_trigger=1).collect()
+    assert len(got) == 121
+    assert {r.window_start: r.quotes for r in got} == {
+        **{base + dt.timedelta(minutes=m): 2 for m in range(120)}, base + dt.timedelta(days=1, minutes=5): 1}
+    assert {(r.avg_mid, r.max_spread) for r in got} == {(2.0, 2.0)}
+
+
+def test_price_alerts_are_raised_once(spark, tmp_path):
+    base = dt.datetime(2026, 1, 1)
+
+    def candle(minute, close, offset, delay=1, symbol="EEE"):
+        start = base + dt.timedelta(minutes=minute)
+        value = {"symbol": symbol, "interval": "1m", "close": close, "klineClosed": True, "numTrades": 1,
+                 "startTime": int(start.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)}
+        return value, 0, offset, start + dt.timedelta(minutes=delay)
+
+    files = [[candle(0, "100", 0), candle(1, "100", 1), candle(2, "0", 2)],
+             [candle(5, "101", 3), candle(6, "100.5", 4), candle(7, "50", 5)],
+             [candle(5, "150", 6, delay=3, symbol="eee"), candle(10, "99.5", 7), candle(11, "200", 8, delay=12)],
+             [candle(40, "99", 9)]]
+    _write_topic(spark, str(tmp_path / "kline_messages.parquet"), "kline_data", files)
+    got = J.streaming_price_alerts(spark, str(tmp_path), max_files_per_trigger=1).collect()
+    found = {((r.starttime - base).seconds // 60, r.close, r.previous_close) for r in got}
+    assert len(got) == 2 and found == {(5, 101.0, 100.0), (10, 99.5, 101.0)}
