@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.feeds import Feed
+from candlewick.feeds import KLINE, Feed
 from candlewick.functions import json_values as jv
 from candlewick.functions.numbers import epoch_ms_to_timestamp
 from candlewick.functions.text import decode_utf8
+from candlewick.functions.timecols import MICROS, floor_time
 from candlewick.operators import frames as fr
 
 _PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
@@ -123,3 +125,20 @@ def wire_conformance(messages: DataFrame, feed: Feed) -> DataFrame:
                .when(_any(wrong), "wrong_type").when(_any(bad), "bad_number")
                .when(extra, "unknown_field").otherwise("ok"))
     return base.groupBy("topic", problem.alias("problem")).agg(F.count(F.lit(1)).alias("messages"))
+
+
+def delivery_audit(hops: dict[str, DataFrame]) -> DataFrame:
+    """Per symbol and UTC hour, the distinct subscribed candles at each hop of the flow, and how many
+    of them each next hop lacks (``lost_before_<hop>``).
+
+    ``hops``: typed candle rows by the name of the hop, in order of the flow. Repeats and the number of
+    updates of a candle change nothing.
+    """
+    names = list(hops)
+    seen = [fr.subscribe(rows, KLINE).where(F.col("starttime").isNotNull()).select(
+        F.upper("symbol").alias("symbol"), "starttime", *[F.lit(int(n == name)).alias(n) for n in names])
+        for name, rows in hops.items()]
+    candles = reduce(DataFrame.unionByName, seen).groupBy("symbol", "starttime").agg(*[F.max(n).alias(n) for n in names])
+    lost = [F.sum(F.col(a) * (1 - F.col(b))).alias(f"lost_before_{b}") for a, b in pairwise(names)]
+    return candles.groupBy("symbol", floor_time(F.col("starttime"), MICROS["hour"]).alias("hour")).agg(
+        *[F.sum(n).alias(f"in_{n}") for n in names], *lost)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from candlewick.feeds import BOOK, KLINE
 from candlewick.functions.timecols import MICROS, floor_time
 from candlewick.operators import candles as cd
+from candlewick.operators import frames as fr
+from candlewick.operators import messages as msg
 from candlewick.operators import quality as qa
 from candlewick.operators import quotes as qt
 from candlewick.sources.frames import read_frames
@@ -262,3 +264,10 @@ def wire_conformance_report(spark: SparkSession, root: str) -> DataFrame:
     """Topic records per first problem against the declared wire schemas."""
     return qa.wire_conformance(spread_rows(read_table(spark, root, "kline_messages")), KLINE).unionByName(
         qa.wire_conformance(spread_rows(read_table(spark, root, "book_messages")), BOOK))
+
+
+def candle_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Where candles were lost on their way from frames over the topic to the table, by symbol and hour."""
+    frames = fr.normalize(spread_rows(read_frames(spark, root, "kline")), KLINE)
+    messages = msg.decode_messages(spread_rows(read_table(spark, root, "kline_messages")), KLINE)
+    return qa.delivery_audit({"frames": msg.to_typed(frames, KLINE), "topic": msg.to_typed(messages, KLINE), "table": _klines(spark, root)})

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from candlewick.feeds import BOOK, KLINE, Feed
+from candlewick.feeds import BOOK, KLINE, SUBSCRIBED_SYMBOLS, Feed
 from candlewick.operators.quality import NUMERIC_WIRE
-from candlewick.plans.ingest_sql import _frame_columns, _parsed_frames
+from candlewick.plans.ingest_sql import _frame_columns, _parsed_frames, typed_frames_sql, typed_messages_sql
 
 
 def _frames_with_symbol(feed: Feed) -> str:
@@ -80,3 +80,23 @@ GROUP BY ALL
 
 
 WIRE_CONFORMANCE_REPORT_SQL = f"{_conformance(KLINE)} UNION ALL {_conformance(BOOK)}"
+
+
+def _candles_at(source: str) -> str:
+    symbols = ", ".join(f"'{s}'" for s in SUBSCRIBED_SYMBOLS)
+    return (f"SELECT DISTINCT upper(symbol) AS symbol, starttime FROM ({source}) "
+            f"WHERE \"interval\" = '1m' AND starttime IS NOT NULL AND lower(symbol) IN ({symbols})")
+
+
+CANDLE_DELIVERY_AUDIT_SQL = f"""
+WITH f AS ({_candles_at(typed_frames_sql(KLINE))}), t AS ({_candles_at(typed_messages_sql(KLINE))}),
+s AS ({_candles_at("SELECT * FROM kline_1m_data")}),
+c AS (SELECT * FROM f UNION SELECT * FROM t UNION SELECT * FROM s),
+h AS (
+  SELECT c.symbol, make_timestamp(epoch_us(c.starttime) - epoch_us(c.starttime) % 3600000000) AS hour,
+    f.symbol IS NOT NULL AS in_f, t.symbol IS NOT NULL AS in_t, s.symbol IS NOT NULL AS in_s
+  FROM c LEFT JOIN f USING (symbol, starttime) LEFT JOIN t USING (symbol, starttime) LEFT JOIN s USING (symbol, starttime))
+SELECT symbol, hour, count(*) FILTER (in_f) AS in_frames, count(*) FILTER (in_t) AS in_topic, count(*) FILTER (in_s) AS in_table,
+  count(*) FILTER (in_f AND NOT in_t) AS lost_before_topic, count(*) FILTER (in_t AND NOT in_s) AS lost_before_table
+FROM h GROUP BY ALL
+"""

@@ -16,6 +16,7 @@ CASES = [
     (A.late_kline_frames, Q.LATE_KLINE_FRAMES_SQL),
     (A.top_symbols_approx, Q.TOP_SYMBOLS_EXACT_SQL),
     (A.wire_conformance_report, Q.WIRE_CONFORMANCE_REPORT_SQL),
+    (A.candle_delivery_audit, Q.CANDLE_DELIVERY_AUDIT_SQL),
     (I.kline_frame_scan, IS.KLINE_FRAME_SCAN_SQL),
     (I.book_frame_scan, IS.BOOK_FRAME_SCAN_SQL),
     (I.kline_encode, IS.KLINE_ENCODE_SQL),
