@@ -4,9 +4,10 @@ The table holds one row per *update* of a candle: open and closed updates sit si
 restarts replayed whole stretches. ``latest_state`` reduces it to one row per candle; everything
 else starts from there. Symbols are compared upper-cased so the case never splits a candle.
 
-Aggregations are single-shuffle hash aggregations with map-side partial aggregation, so a symbol
-holding a large share of rows does not load one task. Ordered per-symbol work goes through
-``candlewick.operators.series``.
+Aggregations take a single shuffle behind map-side partial aggregation, so a symbol holding a large
+share of rows does not load one task. ``latest_state`` sorts the rows of a task to do so, since the
+updates it compares are whole records; finished candles are therefore filtered before it. Ordered
+per-symbol work goes through ``candlewick.operators.series``.
 """
 
 from __future__ import annotations
@@ -60,11 +61,35 @@ def latest_state(rows: DataFrame) -> DataFrame:
 
 
 def closed_candles(rows: DataFrame) -> DataFrame:
-    """Finished candles: those whose latest update is closed, one row each."""
-    return (latest_state(rows).where(F.col("isKlineClosed"))
+    """Finished candles: those whose latest update is closed, one row each.
+
+    Closed updates rank first, so open ones, most of a feed, are left out by the scan already.
+    """
+    return (latest_state(rows.where(F.col("isKlineClosed")))
             .select("symbol", "interval", "starttime", "closetime", "open", "high", "low", "close", "volume", "num_trades"))
 
 
+def lost_states(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """Candle states that ``stored`` rows lack, taken from the typed topic ``records``.
+
+    A candle is ``missing`` when no stored row has it, and ``outdated`` when its best record ranks above
+    all its stored rows. Of equally ranked records the one with the latest broker position counts.
+    ``records`` also carry ``timestamp``, ``partition`` and ``offset``. Both sides meet in one aggregation, so
+    no join is needed and copies cost nothing after the first task.
+    """
+    columns = [f.column for f in KLINE.table_fields]
+    position = F.struct("timestamp", "partition", "offset")
+    best = F.struct(_rank().alias("rank"), position.alias("position"), F.struct(*columns).alias("row"))
+    key = [F.upper("symbol").alias("symbol"), "interval", "starttime"]
+    sent = records.select(*key, best.alias("_sent"), F.lit(None).alias("_kept"))
+    kept = stored.select(*key, F.lit(None).alias("_sent"), _rank().alias("_kept"))
+    both = sent.unionByName(kept).where(F.col("symbol").isNotNull() & F.col("interval").isNotNull() & F.col("starttime").isNotNull())
+    found = both.groupBy(*CANDLE_KEY).agg(F.max("_sent").alias("_sent"), F.max("_kept").alias("_kept"))
+    reason = F.when(F.col("_kept").isNull(), "missing").when(F.col("_sent.rank") > F.col("_kept"), "outdated")
+    found = found.where(F.col("_sent").isNotNull()).withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return found.select("reason", *[F.col("symbol") if c == "symbol" else F.col(f"_sent.row.{c}") for c in columns])
+
+
 def resample(candles: DataFrame, bucket_micros: int, full: int) -> DataFrame:
     """Roll closed candles up into buckets of ``bucket_micros`` aligned to UTC; ``complete`` when a
     bucket holds ``full`` candles. open/close come from the earliest/latest candle as they are."""

@@ -192,3 +192,24 @@ def market_minutes(candles: DataFrame, quotes: DataFrame) -> DataFrame:
     return whole.join(per_minute, ["symbol", "minute"], "full").select(
         "symbol", "minute", "open", "high", "low", "close", "volume", "num_trades", F.coalesce("quotes", F.lit(0)).alias("quotes"),
         F.col("last.bestbidprice").alias("last_bid"), F.col("last.bestaskprice").alias("last_ask"), "avg_spread_bps")
+
+
+def fill_seconds(quotes: DataFrame) -> DataFrame:
+    """Per symbol, the quote in force at every whole second from its first quote to its last.
+
+    Quotes without both prices are left out. Only the last quote before each second counts, so quotes are
+    first reduced to one per second. A quote is then carried on to the next one's second, hour by hour,
+    so that a long silence never builds one large array.
+    """
+    second, hour = MICROS["second"], MICROS["hour"]
+    q = quotes.where(F.col("eventtime").isNotNull() & _usable("bestbidprice") & _usable("bestaskprice"))
+    us = F.unix_micros("eventtime")
+    last = F.max(F.struct(F.col("eventtime").alias("quote_time"), "update_id", "bestbidprice", "bestaskprice")).alias("_q")
+    held = q.groupBy("symbol", (us + F.pmod(-us, F.lit(second))).alias("_from")).agg(last)
+    held = series.with_neighbor(held, ["symbol"], ["_from"], F.floor(F.col("_from") / hour), [], direction="next", name="_next")
+    held = held.withColumn("_to", F.coalesce(F.col("_next._from") - second, "_from"))
+    start_of_hour = lambda t: t - F.pmod(t, F.lit(hour))
+    hours = held.withColumn("_hour", F.explode(F.sequence(start_of_hour(F.col("_from")), start_of_hour(F.col("_to")), F.lit(hour))))
+    seconds = F.sequence(F.greatest("_from", "_hour"), F.least(F.col("_to"), F.col("_hour") + hour - second), F.lit(second))
+    return hours.select("symbol", F.explode(seconds).alias("_s"), "_q").select(
+        "symbol", F.timestamp_micros("_s").alias("second"), "_q.update_id", "_q.quote_time", "_q.bestbidprice", "_q.bestaskprice")

@@ -196,6 +196,11 @@ def quote_at_candle_close(spark: SparkSession, root: str) -> DataFrame:
     return qt.quote_at_close(_closed(spark, root), _dedup(spark, root))
 
 
+def quote_gap_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's quotes as a series of whole seconds, the last quote carried on."""
+    return qt.fill_seconds(_dedup(spark, root))
+
+
 # Data quality ------------------------------------------------------------------------------------
 
 def feed_coverage_hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -271,3 +276,18 @@ def candle_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
     frames = fr.normalize(spread_rows(read_frames(spark, root, "kline")), KLINE)
     messages = msg.decode_messages(spread_rows(read_table(spark, root, "kline_messages")), KLINE)
     return qa.delivery_audit({"frames": msg.to_typed(frames, KLINE), "topic": msg.to_typed(messages, KLINE), "table": _klines(spark, root)})
+
+
+def candle_table_repair(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Append to the stored candle table what a failed batch left out, taken from the topic; return the
+    appended rows, each with the reason.
+
+    ``table``: folder of Parquet files to append to. By default it is a new folder, to be reviewed before
+    it joins the table. Rows appended twice change nothing.
+    """
+    messages = spread_rows(read_table(spark, root, "kline_messages"))
+    position = ("timestamp", "partition", "offset")
+    records = msg.to_typed(msg.decode_messages(messages, KLINE, keep=position), KLINE, keep=position)
+    lost = materialize(cd.lost_states(records, _klines(spark, root)))
+    lost.drop("reason").write.mode("append").parquet(table or f"{new_run_folder(spark, 'candle_repair')}/{KLINE.table}")
+    return lost

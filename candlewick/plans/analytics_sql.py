@@ -311,3 +311,13 @@ m AS (
 SELECT symbol, minute, open, high, low, close, volume, num_trades, coalesce(quotes, 0) AS quotes, last_bid, last_ask, avg_spread_bps
 FROM c FULL JOIN m USING (symbol, minute)
 """
+
+QUOTE_GAP_FILL_SQL = f"""
+WITH q AS (
+  SELECT *, CAST(ceil(epoch_us(eventtime) / 1000000.0) AS BIGINT) AS s
+  FROM ({QUOTE_DEDUP_SQL}) WHERE eventtime IS NOT NULL AND {_USABLE}),
+last_quotes AS (SELECT * FROM q QUALIFY row_number() OVER (PARTITION BY symbol, eventtime ORDER BY update_id DESC) = 1),
+clock AS (SELECT symbol, unnest(range(min(s), max(s) + 1)) AS s FROM q GROUP BY symbol)
+SELECT c.symbol, to_timestamp(c.s) AS second, update_id, eventtime AS quote_time, bestbidprice, bestaskprice
+FROM clock c ASOF JOIN last_quotes l ON c.symbol = l.symbol AND to_timestamp(c.s) >= l.eventtime
+"""

@@ -100,3 +100,18 @@ SELECT symbol, hour, count(*) FILTER (in_f) AS in_frames, count(*) FILTER (in_t)
   count(*) FILTER (in_f AND NOT in_t) AS lost_before_topic, count(*) FILTER (in_t AND NOT in_s) AS lost_before_table
 FROM h GROUP BY ALL
 """
+
+_CANDLE = "symbol IS NOT NULL AND interval IS NOT NULL AND starttime IS NOT NULL"
+_STATE_RANK = "(CASE WHEN isKlineClosed THEN 2 WHEN NOT isKlineClosed THEN 1 ELSE 0 END)::HUGEINT * 100000000000000000000 + coalesce(num_trades::HUGEINT + 10000000000000000000, 0)"
+CANDLE_TABLE_REPAIR_SQL = f"""
+WITH sent AS (
+  SELECT * REPLACE (upper(symbol) AS symbol), {_STATE_RANK} AS state
+  FROM ({typed_messages_sql(KLINE, keep=("timestamp", "partition", "offset"))}) WHERE {_CANDLE}
+  QUALIFY row_number() OVER (PARTITION BY upper(symbol), interval, starttime
+                             ORDER BY state DESC, "timestamp" DESC, "partition" DESC, "offset" DESC) = 1),
+kept AS (SELECT upper(symbol) AS symbol, interval, starttime, max({_STATE_RANK}) AS state FROM kline_1m_data WHERE {_CANDLE} GROUP BY ALL)
+SELECT CASE WHEN k.state IS NULL THEN 'missing' ELSE 'outdated' END AS reason,
+       s.close, s.high, s.low, s.open, s.volume, s.symbol, s.interval, s.num_trades, s.isKlineClosed, s.closetime, s.starttime
+FROM sent s LEFT JOIN kept k ON s.symbol = k.symbol AND s.interval = k.interval AND s.starttime = k.starttime
+WHERE k.state IS NULL OR s.state > k.state
+"""

@@ -52,6 +52,17 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_root, job, sql):
     assert_same_rows(job(spark, odd_root), odd_root, sql)
 
 
+def test_filled_seconds_match_reference_sql(spark, odd_root, tmp_path):
+    out = str(tmp_path / "seconds")  # millions of rows, compared in DuckDB
+    A.quote_gap_fill(spark, odd_root).write.parquet(out)
+    own = f"SELECT symbol, second, update_id, quote_time, bestbidprice, bestaskprice FROM read_parquet('{out}/*.parquet')"
+    _, [(n, only_own, only_reference)] = duck_rows(odd_root, f"""
+        WITH own AS MATERIALIZED ({own}), reference AS MATERIALIZED ({S.QUOTE_GAP_FILL_SQL})
+        SELECT (SELECT count(*) FROM own), (SELECT count(*) FROM (FROM own EXCEPT ALL FROM reference)),
+               (SELECT count(*) FROM (FROM reference EXCEPT ALL FROM own))""")
+    assert n > 0 and only_own == only_reference == 0
+
+
 def _exact_ranks(values, p):
     values = sorted(values)
     n = len(values)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candlewick.feeds import KLINE
 from candlewick.functions import json_values as jv
-from candlewick.operators import candles
+from candlewick.operators import candles, quotes
 from candlewick.operators import frames as fr
 from candlewick.streaming import jobs
 from candlewick.streaming.load import KeyedTable
@@ -51,6 +51,35 @@ def test_vwap_takes_the_closed_frame_with_most_trades(spark):
     assert rows == {"ABCUSDT": (4, 12, 3), "ZERO": (0, 10, None), "BAD": (None, 10, None), "FLAG": (None, 10, None), "NUMBER": (2.5, 10, 4)}
 
 
+def test_lost_candle_states_are_restored_once(spark):
+    at = [START + dt.timedelta(minutes=i) for i in range(6)]
+    sent = [("btc", at[0], 5, True, 1.0, 0), ("BTC", at[0], 5, True, 2.0, 1), ("BTC", at[1], 9, False, 3.0, 2), ("BTC", at[2], 4, True, 4.0, 3),
+            ("BTC", at[3], None, None, 5.0, 4), ("BTC", at[4], 7, True, 6.0, 5), (None, at[5], 7, True, 6.0, 6)]
+    kept = [("btc", at[1], 8, True, 1.0), ("BTC", at[2], 90, False, 1.0), ("BTC", at[3], None, None, 1.0), ("BTC", at[5], 1, True, 1.0)]
+    columns = "symbol string, starttime timestamp, num_trades long, isKlineClosed boolean, close float"
+
+    def full(df):
+        same = [F.col("close").alias(c) for c in ("open", "high", "low", "volume")]
+        return df.select("*", *same, F.lit("1m").alias("interval"), F.col("starttime").alias("closetime"))
+
+    records = full(spark.createDataFrame(sent, columns + ", offset long")).withColumn("timestamp", F.lit(START)).withColumn("partition", F.lit(0))
+    stored = full(spark.createDataFrame(kept, columns))
+    found = candles.lost_states(records.unionAll(records), stored)
+    assert sorted((r.starttime, r.reason, r.symbol, r.close) for r in found.collect()) == [
+        (at[0], "missing", "BTC", 2.0), (at[2], "outdated", "BTC", 4.0), (at[4], "missing", "BTC", 6.0)]
+    assert candles.lost_states(records, stored.unionByName(found.drop("reason"))).count() == 0
+
+
+def test_quotes_are_carried_over_silent_seconds(spark):
+    t = lambda seconds: START + dt.timedelta(seconds=seconds)
+    rows = [("A", 1, t(0.5), 1.0, 2.0), ("A", 2, t(0.9), 1.5, 2.0), ("A", 3, t(0.9), 1.6, 2.0), ("A", 4, t(4), 3.0, 4.0), ("A", 5, t(3700.1), 5.0, 6.0),
+            ("A", 6, t(2), None, 2.0), ("A", 7, t(2), math.nan, 2.0), ("B", 1, t(1), 1.0, 1.0), ("C", 1, None, 1.0, 1.0)]
+    df = spark.createDataFrame(rows, "symbol string, update_id long, eventtime timestamp, bestbidprice float, bestaskprice float")
+    filled = {(r.symbol, r.second): (r.update_id, r.quote_time) for r in quotes.fill_seconds(df).collect()}
+    expected = {("A", t(s)): (3, t(0.9)) if s < 4 else (4, t(4)) for s in range(1, 3701)} | {("A", t(3701)): (5, t(3700.1)), ("B", t(1)): (1, t(1))}
+    assert filled == expected
+
+
 def test_exponential_average_stays_infinite(spark):
     closes = [1.0 + i % 7 for i in range(3000)]
     closes[500] = math.inf

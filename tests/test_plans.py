@@ -34,6 +34,6 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "EqualTo(interval,1m)" in plan and "IsNotNull(symbol)" in plan
     assert "ReadSchema: struct<symbol:string,interval:string,starttime:timestamp>" in plan
     plan = _plan(analytics.closed_candles(spark, sf001))
-    assert "PushedFilters: [IsNotNull(symbol), IsNotNull(interval), IsNotNull(starttime)]" in plan
+    assert "EqualTo(isKlineClosed,true)" in plan
     plan = _plan(analytics.feed_latency_stats(spark, sf001))
     assert "ReadSchema: struct<update_id:bigint,symbol:string,eventtime:timestamp,transactiontime:timestamp>" in plan

@@ -17,6 +17,7 @@ CASES = [
     (A.top_symbols_approx, Q.TOP_SYMBOLS_EXACT_SQL),
     (A.wire_conformance_report, Q.WIRE_CONFORMANCE_REPORT_SQL),
     (A.candle_delivery_audit, Q.CANDLE_DELIVERY_AUDIT_SQL),
+    (A.candle_table_repair, Q.CANDLE_TABLE_REPAIR_SQL),
     (I.kline_frame_scan, IS.KLINE_FRAME_SCAN_SQL),
     (I.book_frame_scan, IS.BOOK_FRAME_SCAN_SQL),
     (I.kline_encode, IS.KLINE_ENCODE_SQL),
