@@ -53,17 +53,16 @@ def read_parquet(spark: SparkSession, path: str, schema: str, streaming: bool =
     return reader.option("pathGlobFilter", file_name).parquet(folder)
 
 
-def spread_rows(df: DataFrame) -> DataFrame:
-    """Spread a batch input over the cluster's cores when its scan yields fewer partitions than
-    cores, for per-row parsing that is CPU-bound.
+def spread_rows(df: DataFrame, least: int | None = None) -> DataFrame:
+    """Give a batch input at least ``least`` partitions, for per-row parsing that is CPU-bound.
 
-    A Parquet file with one row group is scanned by one task however large it is. With many
-    input files the scan already has enough partitions and nothing is added.
+    A Parquet file with one row group is scanned by one task however large it is. ``least`` defaults to
+    ``spark.sql.files.minPartitionNum``, the setting by which Spark splits files, or else to the cluster's
+    cores; 1 leaves every input as it is scanned.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    session = df.sparkSession
+    wanted = least or int(session.conf.get("spark.sql.files.minPartitionNum", None) or session.sparkContext.defaultParallelism)
+    return df if df.rdd.getNumPartitions() >= wanted else df.repartition(wanted)
 
 
 def read_table(spark: SparkSession, root: str, name: str, streaming: bool = False,

@@ -4,6 +4,9 @@
 Topics are read through ``TopicConnection``: from Kafka when bootstrap servers are configured,
 otherwise from Parquet files with the Kafka source's columns (here: the captured topic tables).
 Outputs, checkpoints and quarantine folders go to a new folder under ``spark.checkpoint.dir``.
+
+Jobs that load SQL tables take the database as ``db``; without one they use an in-process database, in
+local mode only. ``max_files_per_trigger`` bounds a micro-batch, so that a backlog is not read at once.
 """
 
 from __future__ import annotations
@@ -83,11 +86,12 @@ def load_topic(spark: SparkSession, topics: TopicConnection, feed: Feed, sink, c
     return start_load(source, typed_batches(feed, sink), checkpoint, trigger, on_error, query_name=None)
 
 
-def topic_to_table(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
+def topic_to_table(spark: SparkSession, root: str, feed: Feed, db: jdbc.JdbcConnection | None = None,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     run = new_run_folder(spark, f"{feed.name}_topic_to_table")
-    db = scratch_database(run)
+    db = db or scratch_database(run)
     run_until_done(load_topic(spark, captured_topics(root), feed, jdbc_append(db, feed.table),
-                              f"{run}/checkpoint", AVAILABLE_NOW))
+                              f"{run}/checkpoint", AVAILABLE_NOW, max_files_per_trigger=max_files_per_trigger))
     return jdbc.read_table(spark, feed.table, db, feed.table_ddl())
 
 
@@ -103,7 +107,7 @@ def book_topic_to_table(spark: SparkSession, root: str) -> DataFrame:
 
 # Frames to topic and to table --------------------------------------------------------------------
 
-def frames_to_topic(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
+def frames_to_topic(spark: SparkSession, root: str, feed: Feed, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream frames, set invalid ones aside, publish subscribed wire records unkeyed to the topic;
     return the published messages' fields read back."""
     run = new_run_folder(spark, f"{feed.name}_frames_to_topic")
@@ -119,7 +123,7 @@ def frames_to_topic(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
         finally:
             parsed.unpersist()
 
-    run_until_done(start_load(read_frames(spark, root, feed.name, streaming=True), sink,
+    run_until_done(start_load(read_frames(spark, root, feed.name, True, max_files_per_trigger), sink,
                               f"{run}/checkpoint", AVAILABLE_NOW))
     published = read_topic(spark, feed.topic, topics, streaming=False)
     return msg.decode_messages(published, feed)
@@ -135,11 +139,12 @@ def book_frames_to_topic(spark: SparkSession, root: str) -> DataFrame:
     return frames_to_topic(spark, root, BOOK)
 
 
-def frames_to_table(spark: SparkSession, root: str, feed: Feed, through_topic: bool = True) -> DataFrame:
+def frames_to_table(spark: SparkSession, root: str, feed: Feed, through_topic: bool = True,
+                    db: jdbc.JdbcConnection | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The whole flow in one streaming job: frames, set invalid ones aside, subscribe, optional
     topic hop (encode and decode), type, append to the feed's table."""
     run = new_run_folder(spark, f"{feed.name}_frames_to_table")
-    db = scratch_database(run)
+    db = db or scratch_database(run)
     quarantine = batch_files(f"{run}/quarantine")
     append = jdbc_append(db, feed.table)
 
@@ -154,7 +159,7 @@ def frames_to_table(spark: SparkSession, root: str, feed: Feed, through_topic: b
         finally:
             parsed.unpersist()
 
-    run_until_done(start_load(read_frames(spark, root, feed.name, streaming=True), sink,
+    run_until_done(start_load(read_frames(spark, root, feed.name, True, max_files_per_trigger), sink,
                               f"{run}/checkpoint", AVAILABLE_NOW))
     return jdbc.read_table(spark, feed.table, db, feed.table_ddl())
 
@@ -182,10 +187,9 @@ def book_keyed_publish(spark: SparkSession, root: str) -> DataFrame:
 
 # Table read-back ---------------------------------------------------------------------------------
 
-def table_readback(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
+def table_readback(spark: SparkSession, root: str, feed: Feed, db: jdbc.JdbcConnection | None = None) -> DataFrame:
     """Append the stored table through the database connection and read every row back."""
-    run = new_run_folder(spark, f"{feed.name}_table_readback")
-    db = scratch_database(run)
+    db = db or scratch_database(new_run_folder(spark, f"{feed.name}_table_readback"))
     jdbc.append_table(read_parquet(spark, table_path(root, feed.table), feed.table_ddl()), feed.table, db)
     return jdbc.read_table(spark, feed.table, db, feed.table_ddl())
 
@@ -205,13 +209,15 @@ def book_table_readback(spark: SparkSession, root: str) -> DataFrame:
 ROUTE_SCHEMA = "topic STRING, `partition` INT, `offset` BIGINT, target STRING, symbol STRING"
 
 
-def combined_topic_load(spark: SparkSession, root: str) -> DataFrame:
+def combined_topic_load(spark: SparkSession, root: str, db: jdbc.JdbcConnection | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """One subscription to both topics; each record's typed row goes to its feed's table. Returns
     the routing log: topic, partition, offset, target table and decoded symbol per record."""
     run = new_run_folder(spark, "combined_topic_load")
-    db = scratch_database(run)
+    db = db or scratch_database(run)
     routes = batch_files(f"{run}/routes")
-    source = read_topic(spark, [KLINE.topic, BOOK.topic], captured_topics(root), streaming=True)
+    source = read_topic(spark, [KLINE.topic, BOOK.topic], captured_topics(root), streaming=True,
+                        max_files_per_trigger=max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = spread_rows(batch).persist()

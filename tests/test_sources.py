@@ -65,3 +65,17 @@ def test_jdbc_round_trip_keeps_every_row_and_reads_in_ranges(spark, sf01):
                            lower_bound=5_000_000_000_000, upper_bound=6_000_000_000_000)
     assert back.rdd.getNumPartitions() == 4
     assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
+
+
+def test_scans_are_spread_over_the_partitions_asked_for(spark, sf001):
+    from candlewick.sources.tables import read_table, spread_rows
+
+    rows = read_table(spark, sf001, "kline_frames")
+    assert spread_rows(rows, 1).rdd.getNumPartitions() == rows.rdd.getNumPartitions()
+    assert spread_rows(rows, 13).rdd.getNumPartitions() == 13
+    spark.conf.set("spark.sql.files.minPartitionNum", "11")
+    try:
+        assert spread_rows(rows).rdd.getNumPartitions() == 11
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert spread_rows(rows).count() == rows.count()

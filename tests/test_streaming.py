@@ -275,3 +275,14 @@ def test_price_alerts_are_raised_once(spark, tmp_path):
     got = J.streaming_price_alerts(spark, str(tmp_path), max_files_per_trigger=1).collect()
     found = {((r.starttime - base).seconds // 60, r.close, r.previous_close) for r in got}
     assert len(got) == 2 and found == {(5, 101.0, 100.0), (10, 99.5, 101.0)}
+
+
+def test_frames_are_loaded_into_a_given_database_in_bounded_batches(spark, tmp_path, sf001):
+    from candlewick.feeds import KLINE
+    from candlewick.sources import jdbc
+    from candlewick.sources.frames import read_frames
+
+    read_frames(spark, sf001, "kline").repartition(3).write.parquet(str(tmp_path / "kline_frames.parquet"))
+    db = jdbc.derby_memory("db_given_by_the_caller")
+    loaded = J.frames_to_table(spark, str(tmp_path), KLINE, db=db, max_files_per_trigger=1)
+    assert loaded.count() == J.frames_to_table(spark, sf001, KLINE).count() == jdbc.read_table(spark, KLINE.table, db, KLINE.table_ddl()).count()
