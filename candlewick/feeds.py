@@ -139,10 +139,3 @@ FEEDS = {KLINE.name: KLINE, BOOK.name: BOOK}
 
 def feed_by_name(name: str) -> Feed:
     return FEEDS[name]
-
-
-def feed_by_topic(topic: str) -> Feed:
-    for feed in FEEDS.values():
-        if feed.topic == topic:
-            return feed
-    raise KeyError(topic)

@@ -6,15 +6,13 @@ All of them are built-in Spark expressions, so they run inside whole-stage code
 from candlewick.functions import json_values
 from candlewick.functions.numbers import epoch_ms_to_timestamp, text_to_decimal, text_to_float
 from candlewick.functions.text import decode_utf8
-from candlewick.functions.timecols import bucket_index, floor_time, millis_between, utc_date
+from candlewick.functions.timecols import floor_time, utc_date
 
 __all__ = [
-    "bucket_index",
     "decode_utf8",
     "epoch_ms_to_timestamp",
     "floor_time",
     "json_values",
-    "millis_between",
     "text_to_decimal",
     "text_to_float",
     "utc_date",

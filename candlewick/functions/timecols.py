@@ -12,23 +12,12 @@ from pyspark.sql import functions as F
 MICROS = {"second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
 
 
-
 def floor_time(ts: Column, micros: int) -> Column:
     """Start of the ``micros``-long bucket holding ``ts``, buckets aligned to the epoch (UTC)."""
     us = F.unix_micros(ts)
     return F.timestamp_micros(us - F.pmod(us, F.lit(micros)))
 
 
-def bucket_index(ts: Column, micros: int) -> Column:
-    """Integer index of the epoch-aligned bucket holding ``ts``."""
-    return F.floor(F.unix_micros(ts) / F.lit(micros)).cast("bigint")
-
-
 def utc_date(ts: Column) -> Column:
     """Calendar date of ``ts`` in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS["day"])).cast("int"))
-
-
-def millis_between(later: Column, earlier: Column) -> Column:
-    """Whole milliseconds from ``earlier`` to ``later`` (floor of the microsecond difference)."""
-    return F.floor((F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1000)).cast("bigint")

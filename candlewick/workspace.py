@@ -38,6 +38,9 @@ def materialize(df):
     Used where one intermediate result feeds several branches of a plan: every branch reads the
     written rows instead of recomputing them from the input, the rows keep their partitioning, and
     the lineage is cut, so a lost executor never forces a recomputation from the raw tables.
+
+    With ``spark.cleaner.referenceTracking.cleanCheckpoints=true`` Spark deletes the copy once nothing refers
+    to it any more; otherwise it stays in the folder.
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
