@@ -3,9 +3,9 @@
 E-mail addresses, IP addresses, card and phone numbers of known form are found by pattern. They and all
 other words with a digit or an ``@`` are the nodes of a conditional random field over the document. Each
 node has a label: none, or one of the kinds. Nodes of known form are observed. A node is linked to the
-next one in the text, and by skip edges to the next mention with the same characters, the same last
-digits or the same mailbox name, however far away. Linked mentions share a potential that favours equal
-labels, and loopy message passing carries it through the document. So a phone number that is repeated
+next one in the text, and by skip edges to mentions with the same characters, the same last digits or the
+same mailbox name, however far away: to the one before it and to one of known form. Linked mentions share
+a potential that favours equal labels, and loopy message passing carries it through the document. So a phone number that is repeated
 without its country code is found, while an order number that resembles nothing stays.
 
 The potentials are estimated piece by piece from counts over a sample of documents: which forms of word
@@ -113,14 +113,19 @@ def graph(text: str, known: list[tuple[int, int, int]]) -> tuple[list[Node], lis
             nodes.append(_node(text, start, stop, NONE))
     nodes.sort(key=lambda n: n.start)
     edges, last = [(i, i + 1, "next") for i in range(len(nodes) - 1)], {}
+    # the known mention of each key: the last one so far, or else the first one to come
+    sure = {key: i for i in range(len(nodes) - 1, -1, -1) if nodes[i].label != NONE for key in nodes[i].keys}
     for i, node in enumerate(nodes):
         linked = set()
         for key in node.keys:
-            before = last.get(key)
-            if before is not None and before not in linked:  # chained mentions, not all pairs of them
-                edges.append((before, i, key[0]))
-                linked.add(before)
+            # not all pairs of mentions, whose number would grow with the square
+            for other in (last.get(key), sure.get(key) if node.label == NONE else None):
+                if other is not None and other not in linked:
+                    edges.append((other, i, key[0]))
+                    linked.add(other)
             last[key] = i
+            if node.label != NONE:
+                sure[key] = i
     return nodes, edges
 
 
@@ -139,12 +144,13 @@ class SkipChainField:
                 agree[name][int(label)] += n
         self.forms = {}
         for name, seen in forms.items():
-            share = (seen[:NONE] + 1) / (seen.sum() + LABELS)
+            # unlabelled mentions may be what is looked for, so their number says nothing against a kind
+            share = (seen[:NONE] + 1) / (seen[:NONE].sum() + NONE)
             self.forms[name] = np.log(np.r_[MISSED * share, 1 - MISSED])
-        self.unseen = np.log(np.r_[np.full(NONE, MISSED / LABELS), 1 - MISSED])
+        self.unseen = np.log(np.r_[np.full(NONE, MISSED / NONE), 1 - MISSED])
         both = pairs / pairs.sum()
-        # neighbours say little: their potential is bounded by a factor of 2
-        self.pair = {"next": np.clip(np.log(both / np.outer(both.sum(axis=1), both.sum(axis=0))), -math.log(2), math.log(2))}
+        # neighbours say little: each makes a label at most twice as likely against another, so that two cannot undo a skip edge
+        self.pair = {"next": np.clip(np.log(both / np.outer(both.sum(axis=1), both.sum(axis=0))), -math.log(2) / 2, math.log(2) / 2)}
         for name, (same, other) in agree.items():
             self.pair[name] = np.full((LABELS, LABELS), math.log(other / (same + other) / NONE))
             np.fill_diagonal(self.pair[name], math.log(same / (same + other)))
