@@ -6,7 +6,8 @@ node has a label: none, or one of the kinds. Nodes of known form are observed. A
 next one in the text, and by skip edges to mentions with the same characters, the same last digits or the
 same mailbox name, however far away: to the one before it and to one of known form. Linked mentions share
 a potential that favours equal labels, and loopy message passing carries it through the document. So a phone number that is repeated
-without its country code is found, while an order number that resembles nothing stays.
+without its country code is found, while an order number that resembles nothing stays. Digit groups with
+spaces or punctuation between them are one mention where together they repeat a known number.
 
 The potentials are estimated piece by piece from counts over a sample of documents: which forms of word
 are which kind, which kinds follow one another, and how often linked mentions agree.
@@ -45,6 +46,10 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 MENTION = re.compile(r"(?<!\S)[^\s0-9@]*[0-9@]\S*")
 DIGIT = re.compile("[0-9]")
+GROUPS = re.compile(r"[0-9]+(?:[\s().-]{1,4}[0-9]+)*")
+GROUP = re.compile("[0-9]+")
+#: Digits at the end of a number that tell it from others, and the most that a repeated number has.
+TAIL, LONGEST = 7, 20
 SPANS = ArrayType(StructType([StructField(name, IntegerType()) for name in ("start", "kind", "stop")]))
 
 
@@ -90,15 +95,54 @@ def _node(text: str, start: int, stop: int, label: int) -> Node:
     form = f"{min(len(digits), 20)} {min(letters, 3)} {'@' in value:d} {min(value.count('.'), 4)} {'-' in value:d}"
     core = "".join(c for c in value if c.isalnum())
     keys = [("same", core)] if len(core) >= 5 else []
-    if len(digits) >= 7 and not letters:
-        keys.append(("tail", digits[-7:]))
+    if len(digits) >= TAIL and not letters:
+        keys.append(("tail", digits[-TAIL:]))
     if "@" in value and len(value.partition("@")[0]) >= 5 or letters and digits and len(value) >= 5:
         keys.append(("mailbox", value.partition("@")[0]))
     return Node(start, stop, label, form, keys)
 
 
+def repeated_numbers(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """``(start, NONE, stop)`` of digit groups that together are the end of a known card or phone number.
+
+    Zeros may come before it, as they do in place of a country code.
+    """
+    numbers = defaultdict(set)
+    for start, kind, stop in known:
+        if KINDS[kind] in ("card", "phone"):
+            digits = "".join(GROUP.findall(text[start:stop]))
+            numbers[digits[-TAIL:]].add(digits)
+    if not numbers:
+        return []
+    found, at = [], 0
+    for left, right in [*((start, stop) for start, _, stop in known), (len(text), len(text))]:
+        for run in GROUPS.finditer(text, at, max(at, left)):
+            groups = [m.span() for m in GROUP.finditer(text, *run.span())]
+            first = 0
+            for last in range(len(groups)):
+                digits, best = "", None
+                for i in range(last, first - 1, -1):
+                    digits = text[slice(*groups[i])] + digits
+                    if len(digits) > LONGEST:
+                        break
+                    if any(n.endswith(digits.lstrip("0")) for n in numbers.get(digits[-TAIL:], ())):
+                        best = i
+                if best is None:
+                    continue
+                start, stop = groups[best][0], groups[last][1]
+                if text[start - 1 : start].isalnum() or text[stop : stop + 1].isalnum():
+                    continue
+                if text[start - 1 : start] == "(" and ")" in text[start:stop]:
+                    start -= 1
+                found.append((start, NONE, stop))
+                first = last + 1
+        at = max(at, right)
+    return found
+
+
 def graph(text: str, known: list[tuple[int, int, int]]) -> tuple[list[Node], list[tuple[int, int, str]]]:
     """Nodes in text order, and edges ``(node, node, why)``."""
+    known = sorted(known + repeated_numbers(text, known))
     nodes = [_node(text, start, stop, kind) for start, kind, stop in known]
     at = 0
     for m in MENTION.finditer(text):
