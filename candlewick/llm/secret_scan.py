@@ -2,17 +2,20 @@
 
 Passwords and tokens that are assigned, access keys and long hexadecimal strings are found by pattern.
 Any other run of 20 or more letters, digits and ``+/_-`` with a digit in it is a candidate. The encoding
-that its characters suggest (hexadecimal, base 32, base 36 or base 64) says how a random string would look,
+that its characters suggest (hexadecimal, base 32, 36, 62 or 64) says how a random string would look,
 and three tests compare the candidate with that:
 
 - chi-squared: digits, vowels, capitals and other letters as frequent as in the alphabet;
 - runs: as many changes between the two halves of the alphabet as chance gives;
-- serial correlation: no link between the positions of neighbouring characters in the alphabet.
+- serial correlation: no link between the positions of neighbouring characters in the alphabet, apart
+  from what the runs tell already.
 
 Their p-values are combined by Fisher's method. Over all candidates of the corpus, a candidate is
 dismissed as ordinary text by the Benjamini-Hochberg procedure, so that among the dismissed at most a set
-share are random after all. Tests tell more about long strings, so p-values are weighted by length. What
-is not dismissed is reported as kind ``random``.
+share are random after all. Tests tell more about long strings, so p-values are weighted by length, with
+weights of mean 1. A weight never dismisses what its own p-value would not, so a random string of any
+length is dismissed with at most the chance of that share. What is not dismissed is reported as kind
+``random``.
 
 Null and empty texts have no secrets. Every row is scanned by itself, repeated rows alike. Everything
 runs on DataFrame operations.
@@ -34,14 +37,18 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}"
-#: Share of random strings allowed among the candidates that are dismissed, and the length of weight 1.
-FALSE_SHARE, USUAL_LENGTH = 0.05, 32
-#: Alphabets by encoding: hexadecimal, base 32, base 36, base 64.
+#: Share of random strings allowed among the candidates that are dismissed.
+FALSE_SHARE = 0.05
+#: Length from which the weight stays the same, so that a few huge strings do not take it from all others.
+FULL_WEIGHT = 128
+#: Alphabets by encoding: hexadecimal, base 32, base 36, base 62, base 64.
 DIGITS, SMALL = "0123456789", "abcdefghijklmnopqrstuvwxyz"
-ALPHABETS = (DIGITS + "abcdef", SMALL + "234567", DIGITS + SMALL, SMALL.upper() + SMALL + DIGITS + "+/")
-#: Characters of each alphabet that are digits, vowels, capital consonants (only told apart in base 64) and others.
-CELLS = ((10, 2, 0, 4), (6, 5, 0, 21), (10, 5, 0, 21), (10, 10, 21, 23))
+ALPHABETS = (DIGITS + "abcdef", SMALL + "234567", DIGITS + SMALL, SMALL.upper() + SMALL + DIGITS, SMALL.upper() + SMALL + DIGITS + "+/")
+#: Characters of each alphabet that are digits, vowels, capital consonants (only told apart in base 62 and 64) and others.
+CELLS = ((10, 2, 0, 4), (6, 5, 0, 21), (10, 5, 0, 21), (10, 10, 21, 21), (10, 10, 21, 23))
 P_BINS = 40
+#: How closely the runs test follows the serial one: the squared correlation of a place in the alphabet and its half.
+SHARED = 0.75
 
 
 def upper_tail(z: Column) -> Column:
@@ -62,7 +69,7 @@ def test_battery(candidates: Column) -> Column:
     """Add ``p`` to each candidate: how likely a random string of its encoding looks at least as ordered."""
     pick = lambda s, values: F.element_at(F.array(*map(F.lit, values)), s["code"] + 1)
     left = lambda s, other: F.char_length(F.regexp_replace(s["value"], other, "")).cast("double")
-    code = lambda s: F.when(s["value"].rlike("^([0-9a-f]+|[0-9A-F]+)$"), 0).when(s["value"].rlike("^[A-Z2-7]+$"), 1).when(s["value"].rlike("^([0-9a-z]+|[0-9A-Z]+)$"), 2).otherwise(3)
+    code = lambda s: F.when(s["value"].rlike("^([0-9a-f]+|[0-9A-F]+)$"), 0).when(s["value"].rlike("^([a-z2-7]+|[A-Z2-7]+)$"), 1).when(s["value"].rlike("^([0-9a-z]+|[0-9A-Z]+)$"), 2).when(s["value"].rlike("^[0-9A-Za-z]+$"), 3).otherwise(4)
     c = _then(candidates, code=code, n=lambda s: F.char_length(s["value"]).cast("double"))
     # one alphabet for either case and either pair of symbols
     c = _then(c, plain=lambda s: F.translate(F.when(s["code"] < 3, F.lower(s["value"])).otherwise(s["value"]), "-_", "+/"), alphabet=lambda s: pick(s, ALPHABETS))
@@ -70,7 +77,7 @@ def test_battery(candidates: Column) -> Column:
         c,
         digits=lambda s: left(s, "[^0-9]"),
         vowels=lambda s: left(s, "[^aeiouAEIOU]"),
-        capitals=lambda s: F.when(s["code"] == 3, left(s, "[^B-DF-HJ-NP-TV-Z]")).otherwise(0.0),
+        capitals=lambda s: F.when(s["code"] >= 3, left(s, "[^B-DF-HJ-NP-TV-Z]")).otherwise(0.0),
         places=lambda s: F.transform(F.filter(F.split(s["plain"], ""), lambda x: x != ""), lambda x: F.instr(s["alphabet"], x).cast("double")),
     )
 
@@ -103,7 +110,7 @@ def test_battery(candidates: Column) -> Column:
         spread = m * (m - s["n"]) / (s["n"] * s["n"] * (s["n"] - 1))
         return F.when(spread > 0, (s["runs"] - m / s["n"] - 1) / F.sqrt(spread)).otherwise(10.0)
 
-    freedom = lambda s: F.when(s["code"] == 3, 3.0).otherwise(2.0)
+    freedom = lambda s: F.when(s["code"] >= 3, 3.0).otherwise(2.0)
     cube = lambda s: 2 / (9 * freedom(s))
     c = _then(
         c,
@@ -111,13 +118,20 @@ def test_battery(candidates: Column) -> Column:
         z_runs=runs_z,
         z_serial=lambda s: F.when(s["spread"] > 0, s["together"] / s["spread"] * F.sqrt(s["n"])).otherwise(10.0),
     )
+    # Fisher's method needs independent tests
+    c = _then(c, z_serial=lambda s: (s["z_serial"] + SHARED * s["z_runs"]) / math.sqrt(1 - SHARED**2))
     least = F.lit(1e-300)
     c = _then(
         c,
         half_x=lambda s: -F.ln(F.greatest(upper_tail(s["z_chi"]), least)) - F.ln(F.greatest(2 * upper_tail(F.abs(s["z_runs"])), least)) - F.ln(F.greatest(2 * upper_tail(F.abs(s["z_serial"])), least)),
     )
     p = lambda s: F.exp(-s["half_x"]) * (1 + s["half_x"] + s["half_x"] * s["half_x"] / 2)
-    return F.transform(c, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["stop"].alias("stop"), s["value"].alias("value"), F.least(p(s) * USUAL_LENGTH / s["n"], F.lit(1.0)).alias("p")))
+    return F.transform(c, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["stop"].alias("stop"), s["value"].alias("value"), F.least(p(s), F.lit(1.0)).alias("p")))
+
+
+def weight(candidate: Column) -> Column:
+    """Weight of a candidate by its length, before all are scaled to a mean of 1."""
+    return F.least(F.char_length(candidate["value"]), F.lit(FULL_WEIGHT)).cast("double")
 
 
 def dismissal_level(p_values: DataFrame, false_share: float = FALSE_SHARE) -> float:
@@ -145,6 +159,8 @@ def find_secrets(df: DataFrame, text: str = "text", row_id: str = "doc_id", fals
     rows = df.select(F.col(row_id), known.alias("known"), find_spans(content, CANDIDATE, 3).alias("other"))
     apart = F.filter("other", lambda c: ~F.exists("known", lambda k: (k["start"] < c["stop"]) & (c["start"] < k["stop"])))
     rows = materialize(rows.select(row_id, "known", test_battery(apart).alias("other")))
-    level = dismissal_level(rows.select(F.explode("other.p").alias("p")), false_share)
-    random = F.transform(F.filter("other", lambda c: c["p"] > level), lambda c: c.dropFields("p"))
+    usual = rows.select(F.explode("other").alias("c")).agg(F.avg(weight(F.col("c")))).first()[0] or 1.0
+    weighted = lambda c: F.when(c["p"] <= false_share, F.least(c["p"] * usual / weight(c), F.lit(1.0))).otherwise(1.0)
+    level = dismissal_level(rows.select(F.explode(F.transform("other", weighted)).alias("p")), false_share)
+    random = F.transform(F.filter("other", lambda c: weighted(c) > level), lambda c: c.dropFields("p"))
     return rows.select(row_id, "known", F.concat("known", random).alias("found"))
