@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.llm.frames import ascii_lower
+from candlewick.llm.frames import ascii_lower, drop_rows
 from candlewick.workspace import materialize, new_run_folder
 
 #: Keys in a bucket before it is split, and leading key bits that the directory starts and ends with.
@@ -67,6 +67,10 @@ def find_copies(df: DataFrame, text: str = "text", row_id: str = "doc_id", bucke
 
 
 def drop_copies(df: DataFrame, text: str = "text", row_id: str = "doc_id") -> DataFrame:
-    """``df`` without the rows whose text another row with a larger id has."""
-    dropped = find_copies(df, text, row_id).where("not kept").select(row_id)
-    return df.join(dropped, row_id, "left_anti").select(*df.columns)
+    """One row of ``df`` for each different text: the one with the largest id.
+
+    Ids may be null or occur with several texts.
+    """
+    found = find_copies(df, text, row_id).where("group_size > 1").select(F.struct(F.col(row_id).alias("id"), F.col("text_sha256").alias("digest")).alias("key"), "kept")
+    digest = F.sha2(ascii_lower(F.coalesce(F.col(text), F.lit(""))), 256)
+    return drop_rows(df, F.struct(F.col(row_id).alias("id"), digest.alias("digest")), found.where("not kept").select("key"), found.where("kept").select("key"))

@@ -30,6 +30,20 @@ def without(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.select(*[df[f"`{c}`"] for c in df.columns if c.lower() not in taken])
 
 
+def drop_rows(df: DataFrame, key: Column, dropped: DataFrame, kept: DataFrame) -> DataFrame:
+    """``df`` without the rows whose ``key`` is in ``dropped(key)``, and with one row for each key in ``kept(key)``.
+
+    ``kept`` has a row for each row of ``df`` that may have others of its key. The key is a struct, so that
+    nulls in it equal each other.
+    """
+    repeated = kept.groupBy("key").count().where("count > 1").select("key")
+    if repeated.isEmpty():  # as a rule, and it saves reading the texts twice
+        return df.join(dropped, key == dropped["key"], "left_anti")
+    alone = dropped.unionAll(repeated)
+    once = df.join(repeated, key == repeated["key"], "left_semi").withColumn("_key", key).dropDuplicates(["_key"]).drop("_key")
+    return df.join(alone, key == alone["key"], "left_anti").unionAll(once)
+
+
 def add_text_columns(
     df: DataFrame,
     text: str,

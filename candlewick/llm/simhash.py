@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
 from candlewick.llm.components import connected_components
-from candlewick.llm.frames import add_text_columns
+from candlewick.llm.frames import add_text_columns, drop_rows
 from candlewick.workspace import materialize
 
 HASH_SEED = 42
@@ -122,6 +122,11 @@ def near_duplicates(df: DataFrame, words: int = 3, max_bits: int = 2, text: str
 
 
 def drop_near_duplicates(df: DataFrame, words: int = 3, max_bits: int = 2, text: str = "text", row_id: str = "doc_id") -> DataFrame:
-    """``df`` with one row of each group of near duplicates: the one with the smallest id."""
-    found = near_duplicates(df, words, max_bits, text, row_id)
-    return df.join(found.where(F.col(row_id) != F.col("component_id")).select(row_id), row_id, "left_anti").select(*df.columns)
+    """``df`` with one row of each group of near duplicates: the one with the smallest id.
+
+    Ids may be null or occur with several texts.
+    """
+    # a null id comes last, and texts of equal id are told apart
+    key = F.struct(F.col(row_id).isNull().alias("unnamed"), F.col(row_id).alias("id"), F.xxhash64(text).alias("digest"))
+    found = near_duplicates(df.select(key.alias("key"), F.col(text).alias("text")), words, max_bits, "text", "key")
+    return drop_rows(df, key, found.where("key != component_id").select("key"), found.where("key = component_id").select("key"))

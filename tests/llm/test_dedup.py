@@ -31,6 +31,17 @@ def test_odd_copies(spark):
     assert kept.columns == df.columns and sorted(r.doc_id for r in kept.collect()) == [2, 4, 5, 7]
 
 
+def test_copies_with_shared_or_null_ids_go_alone(spark):
+    rows = [(1, "a b c"), (2, "a b c"), (1, "only here"), (None, "a b c"), (None, "no id"), (None, "no id"), (3, "twice"), (3, "twice"), (None, "also only here")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    once = {(1, "only here"), (None, "no id"), (3, "twice"), (None, "also only here")}
+    for part in (df, df.where("text not in ('no id', 'twice')")):
+        texts = {r.text for r in part.collect()}
+        for drop, stays in ((exact_dedup.drop_copies, 2), (simhash.drop_near_duplicates, 1)):
+            kept = [tuple(r) for r in drop(part).collect()]
+            assert len(kept) == len(texts) and set(kept) == {r for r in once if r[1] in texts} | {(stays, "a b c")}
+
+
 def test_directory_splits_overfull_buckets(spark):
     keys = spark.range(4000).selectExpr("xxhash64(id) as key")
     cells = exact_dedup.directory(keys, bucket_keys=300)
