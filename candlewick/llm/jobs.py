@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import ball_tree, bpe, exact_dedup, language_id, ngram_lm, page_text, pii_crf, secret_scan, simhash, source_mix
+from candlewick.llm import (
+    ball_tree,
+    bpe,
+    exact_dedup,
+    language_id,
+    mask_search,
+    multi_index,
+    ngram_lm,
+    page_text,
+    pii_crf,
+    secret_scan,
+    simhash,
+    source_mix,
+)
 from candlewick.llm.frames import read_table
 from candlewick.llm.spans import count_kind, written
 
@@ -84,3 +97,13 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     counts = [count_kind(F.col("known"), i).alias(f"n_{kind}") for i, kind in enumerate(pii_crf.KINDS)]
     digest = F.sha2(written(F.col("known"), pii_crf.KINDS), 256)
     return found.select("doc_id", *counts, digest.alias("base_sha256"), written(F.col("found"), pii_crf.KINDS).alias("spans"))
+
+
+def vector_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate group of every vector, and with how many others it is linked."""
+    return multi_index.near_duplicates(read_table(spark, root, "embeddings"), similarity=0.95)
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return mask_search.rank(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k=10)
