@@ -17,8 +17,9 @@ weights of mean 1. A weight never dismisses what its own p-value would not, so a
 length is dismissed with at most the chance of that share. What is not dismissed is reported as kind
 ``random``.
 
-Null and empty texts have no secrets. Every row is scanned by itself, repeated rows alike. Everything
-runs on DataFrame operations.
+Null and empty texts have no secrets. Known forms are found in every row by itself, repeated rows alike; what counts as
+ordinary text depends on all rows. Time follows the length of a text, however many matches it has. Everything runs
+on DataFrame operations.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.llm.spans import count_kind, find_spans, written
+from candlewick.llm.spans import apart_from, count_kind, find_spans, written
 from candlewick.workspace import materialize
 
 KINDS = ("assign", "access", "hex", "random")
@@ -157,8 +158,7 @@ def find_secrets(df: DataFrame, text: str = "text", row_id: str = "doc_id", fals
         find_spans(content, HEX, 2),
     )
     rows = df.select(F.col(row_id), known.alias("known"), find_spans(content, CANDIDATE, 3).alias("other"))
-    apart = F.filter("other", lambda c: ~F.exists("known", lambda k: (k["start"] < c["stop"]) & (c["start"] < k["stop"])))
-    rows = materialize(rows.select(row_id, "known", test_battery(apart).alias("other")))
+    rows = materialize(rows.select(row_id, "known", test_battery(apart_from(F.col("known"), F.col("other"), 3)).alias("other")))
     usual = rows.select(F.explode("other").alias("c")).agg(F.avg(weight(F.col("c")))).first()[0] or 1.0
     weighted = lambda c: F.when(c["p"] <= false_share, F.least(c["p"] * usual / weight(c), F.lit(1.0))).otherwise(1.0)
     level = dismissal_level(rows.select(F.explode(F.transform("other", weighted)).alias("p")), false_share)
