@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Texts handled at a time inside a task, so that memory does not follow the size of an Arrow batch.
-TEXTS_AT_ONCE = 256
+#: Texts, and bytes of text, handled at a time inside a task, so that memory follows neither an Arrow batch nor
+#: how long texts are. A text longer than that is handled by itself.
+TEXTS_AT_ONCE, BYTES_AT_ONCE = 256, 1 << 22
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -44,6 +46,16 @@ def drop_rows(df: DataFrame, key: Column, dropped: DataFrame, kept: DataFrame) -
     return df.join(alone, key == alone["key"], "left_anti").unionAll(once)
 
 
+def text_parts(batch: pa.RecordBatch, column: int = 0) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts of bounded size, by the texts in ``column``."""
+    ends = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start, before = 0, 0
+    while start < batch.num_rows:
+        stop = max(start + 1, min(start + TEXTS_AT_ONCE, int(np.searchsorted(ends, before + BYTES_AT_ONCE, side="right"))))
+        yield batch.slice(start, stop - start)
+        start, before = stop, int(ends[min(stop, batch.num_rows) - 1])
+
+
 def add_text_columns(
     df: DataFrame,
     text: str,
@@ -51,7 +63,7 @@ def add_text_columns(
     compute: Callable[[list[str]], Sequence[list]],
     drop_text: bool = False,
 ) -> DataFrame:
-    """Add columns computed from a text column, a few hundred texts at a time.
+    """Add columns computed from a text column, a few texts at a time.
 
     ``compute`` takes a list of texts (null: empty) and returns one list of values for each of
     ``fields``. Columns of ``df`` that have the name of a new one are replaced.
@@ -65,8 +77,7 @@ def add_text_columns(
 
         types = [to_arrow_type(f.dataType) for f in fields]
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
+            for part in text_parts(batch, position):
                 values = compute([t or "" for t in part.column(position).to_pylist()])
                 old = [c for i, c in enumerate(part.columns) if not (drop_text and i == position)]
                 new = [pa.array(v, type=t) for v, t in zip(values, types, strict=True)]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
-from candlewick.llm.frames import TEXTS_AT_ONCE, add_text_columns
+from candlewick.llm.frames import add_text_columns, text_parts
 
 UNDETERMINED = "und"
 BUCKET_BITS = 15
@@ -93,8 +93,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Langua
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
+            for part in text_parts(batch):
                 by_lang: dict[str, list[str]] = {}
                 for t, name in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
                     by_lang.setdefault(name, []).append(t or "")

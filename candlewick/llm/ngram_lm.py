@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructField, StructType
 
-from candlewick.llm.frames import TEXTS_AT_ONCE
+from candlewick.llm.frames import text_parts
 from candlewick.workspace import materialize
 
 #: Words in a block at which it is sent off.
@@ -117,8 +117,7 @@ def _blocks(ranges: int, schema: StructType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, held, n = TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
+            for part in text_parts(batch, 1):
                 ids, texts, learn = (c.to_pylist() for c in part.columns)
                 held.append((*word_keys([t or "" for t in texts]), ids, learn))
                 n += len(held[-1][0])

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from candlewick.llm.frames import TEXTS_AT_ONCE, add_text_columns
+from candlewick.llm.frames import add_text_columns, text_parts
 
 KINDS = ("email", "ip", "card", "phone")
 NONE = len(KINDS)
@@ -243,8 +243,8 @@ def train(df: DataFrame, text: str = "text", row_id: str = "doc_id", sample: int
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = Counter()
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                for t in batch.column(0).slice(start, TEXTS_AT_ONCE).to_pylist():
+            for part in text_parts(batch):
+                for t in part.column(0).to_pylist():
                     total.update(learn_from(t))
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()), pa.array(list(total.values()), pa.int64())], names=["what", "n"])
 

@@ -3,10 +3,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from candlewick.llm import jobs
+from candlewick.llm import bpe as module
+from candlewick.llm import frames, jobs
 from candlewick.llm.bpe import WordBpe, encode_texts
 
 from .samples import documents
@@ -46,3 +48,30 @@ def test_job_digests(spark, sf001, reference):
         assert found[doc_id].n_tokens == len(ids)
         assert found[doc_id].ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         assert found[doc_id].decoded_sha256 == hashlib.sha256(reference.decode(ids, skip_special_tokens=False).encode()).hexdigest()
+
+
+@pytest.mark.parametrize("letters", ["acgt", "etaoinshrdlucmfwypvbgk", "a", "的一是不了人我在有他这"])
+def test_very_long_words_match_the_tokenizers_library(reference, letters):
+    rng = random.Random(5)
+    bpe = WordBpe.from_file(PATH)
+    for n in [513, 5000, 1_000_000 if letters == "acgt" else 50_000]:
+        text = "".join(rng.choices(letters, k=n)) + " end"
+        assert np.frombuffer(bpe.encode([text])[0], "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
+def test_encoded_pieces_are_forgotten_in_time(monkeypatch):
+    monkeypatch.setattr(module, "BYTES_KEPT", 10_000)
+    bpe = WordBpe.from_file(PATH)
+    for i in range(50):
+        ids = bpe.encode([f"word{i} " * 3 + "x" * 1000 + str(i)])
+        assert bpe.kept < 20_000 and len(bpe.pieces) < 60 and ids
+
+
+def test_texts_are_handled_in_parts_of_bounded_size():
+    long = "x" * 1_000_000
+    batch = pa.RecordBatch.from_arrays([pa.array(range(400)), pa.array([long, None] * 32 + ["", "a"] * 168)], names=["id", "text"])
+    parts = list(frames.text_parts(batch, 1))
+    assert [i for p in parts for i in p.column(0).to_pylist()] == list(range(400))
+    assert all(p.num_rows <= frames.TEXTS_AT_ONCE and sum(len(t or "") for t in p.column(1).to_pylist()) <= frames.BYTES_AT_ONCE for p in parts)
+    one = pa.RecordBatch.from_arrays([pa.array(["a", long * 5, "b"])], names=["text"])
+    assert [p.num_rows for p in frames.text_parts(one)] == [1, 1, 1] and not list(frames.text_parts(one.slice(0, 0)))
