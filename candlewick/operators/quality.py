@@ -142,3 +142,21 @@ def delivery_audit(hops: dict[str, DataFrame]) -> DataFrame:
     lost = [F.sum(F.col(a) * (1 - F.col(b))).alias(f"lost_before_{b}") for a, b in pairwise(names)]
     return candles.groupBy("symbol", floor_time(F.col("starttime"), MICROS["hour"]).alias("hour")).agg(
         *[F.sum(n).alias(f"in_{n}") for n in names], *lost)
+
+
+def repeated_values(messages: DataFrame, one_in: int = 2000, buckets: int = 1 << 16) -> DataFrame:
+    """Message values that make up more than one in ``one_in`` records of their topic, exactly counted.
+
+    Records are first counted by a hash of their value into ``buckets``: a small table that tasks add up before the
+    shuffle. A frequent value makes its bucket frequent, so only records in frequent buckets, a few percent, are then
+    grouped by their whole value. A null value is a value of its own.
+    """
+    rows = messages.select("topic", "value", "timestamp", F.pmod(F.xxhash64("value"), F.lit(buckets)).alias("bucket"))
+    sizes = rows.groupBy("topic", "bucket").agg(F.count("*").alias("n"))
+    totals = sizes.groupBy("topic").agg(F.sum("n").alias("total"))
+    frequent = sizes.join(totals, "topic").where(F.col("n") * one_in > F.col("total")).select("topic", "bucket", "total")
+    # fewer than ``one_in`` rows for each topic
+    found = rows.join(F.broadcast(frequent), ["topic", "bucket"]).groupBy("topic", "value", "total").agg(
+        F.count("*").alias("copies"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+    found = found.where((F.col("copies") >= 2) & (F.col("copies") * one_in > F.col("total")))
+    return found.select("topic", "value", "copies", (F.col("copies") / F.col("total")).alias("share"), "first_seen", "last_seen")

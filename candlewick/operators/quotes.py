@@ -8,7 +8,7 @@ symbol is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.timecols import MICROS, floor_time, utc_date
@@ -213,3 +213,23 @@ def fill_seconds(quotes: DataFrame) -> DataFrame:
     seconds = F.sequence(F.greatest("_from", "_hour"), F.least(F.col("_to"), F.col("_hour") + hour - second), F.lit(second))
     return hours.select("symbol", F.explode(seconds).alias("_s"), "_q").select(
         "symbol", F.timestamp_micros("_s").alias("second"), "_q.update_id", "_q.quote_time", "_q.bestbidprice", "_q.bestaskprice")
+
+
+def _median(ordered: Column) -> Column:
+    """Median of a sorted array; of an even number of values the mean of the middle two."""
+    n = F.size(ordered)
+    return (F.element_at(ordered, F.floor((n + 1) / 2).cast("int")) + F.element_at(ordered, F.floor(n / 2).cast("int") + 1)) / 2
+
+
+def outliers(mids: DataFrame, around: int = 10, times: float = 5.0, chunk_rows: int = 4096) -> DataFrame:
+    """Bad ticks: quotes whose mid lies more than ``times`` median deviations off the median of their surroundings.
+
+    A quote's surroundings are itself and up to ``around`` quotes before and after it. ``mids``: ``spread_mid`` rows.
+    """
+    q = mids.where(F.col("eventtime").isNotNull() & (F.abs("mid") < float("inf"))).select("symbol", "eventtime", "update_id", "mid")
+    q = series.with_row_index(q, ["symbol"], ["eventtime", "update_id"], floor_time(F.col("eventtime"), MICROS["minute"]))
+    q = series.chunks_with_history(q, "_idx", chunk_rows, around, around)
+    near = Window.partitionBy("symbol", "_chunk").orderBy("_idx").rowsBetween(-around, around)
+    q = q.withColumn("near", F.sort_array(F.collect_list("mid").over(near))).where("_own").withColumn("median", _median(F.col("near")))
+    q = q.withColumn("off", F.sort_array(F.transform("near", lambda x: F.abs(x - F.col("median"))))).withColumn("mad", _median(F.col("off")))
+    return q.where(F.abs(F.col("mid") - F.col("median")) > times * F.col("mad")).select("symbol", "update_id", "eventtime", "mid", "median", "mad")

@@ -82,23 +82,25 @@ def with_row_index(df: DataFrame, keys: list[str], order: list[str], bucket: Col
     return out.withColumn(name, (F.col("_before") + F.col("_local_rn")).cast("bigint")).drop("_before", "_local_rn", "_bucket")
 
 
-def chunks_with_history(df: DataFrame, idx: str, chunk_rows: int, history_rows: int) -> DataFrame:
+def chunks_with_history(df: DataFrame, idx: str, chunk_rows: int, history_rows: int, following_rows: int = 0) -> DataFrame:
     """Assign rows to chunks of ``chunk_rows`` consecutive positions and copy into each chunk the
-    ``history_rows`` rows that precede it, marked ``_own = false``.
+    ``history_rows`` rows that precede it and the ``following_rows`` after it, marked ``_own = false``.
 
-    A row-based window over at most ``history_rows`` preceding rows, evaluated within
+    A row-based window over at most as many preceding and following rows, evaluated within
     (keys, ``_chunk``), then gives every own row the same result as over the whole series.
     """
-    if history_rows > chunk_rows * 64:
+    if max(history_rows, following_rows) > chunk_rows * 64:
         raise ValueError("history longer than 64 chunks; use larger chunks")
     chunk = F.floor(F.col(idx) / F.lit(chunk_rows)).cast("bigint")
     reach = -(-history_rows // chunk_rows)  # chunks ahead that a row serves as history
-    targets = F.array(*[F.lit(i) for i in range(reach + 1)])
+    ahead = -(-following_rows // chunk_rows)
+    targets = F.array(*[F.lit(i) for i in range(-ahead, reach + 1)])
     out = df.withColumn("_c0", chunk).withColumn("_step", F.explode(targets))
     out = out.withColumn("_chunk", F.col("_c0") + F.col("_step"))
     # A copy is kept only when the row lies within the history of the target chunk's first row.
-    keep = (F.col("_step") == 0) | (F.col(idx) >= F.col("_chunk") * F.lit(chunk_rows) - F.lit(history_rows))
-    return out.where(keep).withColumn("_own", F.col("_step") == 0).drop("_c0", "_step")
+    first = F.col("_chunk") * F.lit(chunk_rows)
+    near = (F.col(idx) >= first - F.lit(history_rows)) & (F.col(idx) < first + F.lit(chunk_rows + following_rows))
+    return out.where((F.col("_step") == 0) | ((first >= 0) & near)).withColumn("_own", F.col("_step") == 0).drop("_c0", "_step")
 
 
 def with_time_history(df: DataFrame, time_us: str, bucket_us: int, history_us: int) -> DataFrame:

@@ -9,11 +9,12 @@ from candlewick.feeds import BOOK, KLINE
 from candlewick.functions.timecols import MICROS, floor_time
 from candlewick.operators import candles as cd
 from candlewick.operators import frames as fr
+from candlewick.operators import liquidity as lq
 from candlewick.operators import messages as msg
 from candlewick.operators import quality as qa
 from candlewick.operators import quotes as qt
 from candlewick.sources.frames import read_frames
-from candlewick.sources.tables import read_table, spread_rows
+from candlewick.sources.tables import read_parquet, read_table, spread_rows
 from candlewick.workspace import materialize, new_run_folder
 
 
@@ -201,6 +202,18 @@ def quote_gap_fill(spark: SparkSession, root: str) -> DataFrame:
     return qt.fill_seconds(_dedup(spark, root))
 
 
+def quote_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes whose mid price lies far off the quotes around them."""
+    return qt.outliers(quote_spread_mid(spark, root))
+
+
+def liquidity_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """How much money stands at the best prices, per symbol by hour, day and in total, from stored hourly summaries."""
+    table = new_run_folder(spark, "hourly_depth")
+    lq.hourly_summaries(_dedup(spark, root)).write.parquet(table)
+    return lq.profile(spark.read.parquet(table))
+
+
 # Data quality ------------------------------------------------------------------------------------
 
 def feed_coverage_hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -271,6 +284,11 @@ def wire_conformance_report(spark: SparkSession, root: str) -> DataFrame:
         qa.wire_conformance(spread_rows(read_table(spark, root, "book_messages")), BOOK))
 
 
+def repeated_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Message values that make up more than one in two thousand records of their topic."""
+    return qa.repeated_values(read_table(spark, root, "kline_messages").unionByName(read_table(spark, root, "book_messages")))
+
+
 def candle_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
     """Where candles were lost on their way from frames over the topic to the table, by symbol and hour."""
     frames = fr.normalize(spread_rows(read_frames(spark, root, "kline")), KLINE)
@@ -279,15 +297,19 @@ def candle_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def candle_table_repair(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Append to the stored candle table what a failed batch left out, taken from the topic; return the
-    appended rows, each with the reason.
+    """Append to a candle table what a failed batch left out, taken from the topic; return the appended rows, each with
+    the reason. A second run on the same table finds nothing to repair.
 
-    ``table``: folder of Parquet files to append to. By default it is a new folder, to be reviewed before
-    it joins the table. Rows appended twice change nothing.
+    ``table``: the folder of Parquet files to repair. By default it is a copy of the stored table, so that the repair
+    can be reviewed before it replaces the original.
     """
+    if table is None:
+        table = f"{new_run_folder(spark, 'candle_repair')}/{KLINE.table}"
+        _klines(spark, root).write.parquet(table)
+    stored = read_parquet(spark, table, KLINE.table_ddl())
     messages = spread_rows(read_table(spark, root, "kline_messages"))
     position = ("timestamp", "partition", "offset")
     records = msg.to_typed(msg.decode_messages(messages, KLINE, keep=position), KLINE, keep=position)
-    lost = materialize(cd.lost_states(records, _klines(spark, root)))
-    lost.drop("reason").write.mode("append").parquet(table or f"{new_run_folder(spark, 'candle_repair')}/{KLINE.table}")
+    lost = materialize(cd.lost_states(records, stored))
+    lost.drop("reason").write.mode("append").parquet(table)
     return lost

@@ -321,3 +321,12 @@ clock AS (SELECT symbol, unnest(range(min(s), max(s) + 1)) AS s FROM q GROUP BY
 SELECT c.symbol, to_timestamp(c.s) AS second, update_id, eventtime AS quote_time, bestbidprice, bestaskprice
 FROM clock c ASOF JOIN last_quotes l ON c.symbol = l.symbol AND to_timestamp(c.s) >= l.eventtime
 """
+
+QUOTE_OUTLIERS_SQL = f"""
+WITH q AS (
+  SELECT symbol, update_id, eventtime, mid, list(mid) OVER (PARTITION BY symbol ORDER BY eventtime, update_id ROWS BETWEEN 10 PRECEDING AND 10 FOLLOWING) AS near
+  FROM ({QUOTE_SPREAD_MID_SQL}) WHERE eventtime IS NOT NULL AND isfinite(mid)),
+m AS (SELECT *, list_median(near) AS median FROM q),
+d AS (SELECT *, list_median(list_transform(near, lambda x: abs(x - median))) AS mad FROM m)
+SELECT symbol, update_id, eventtime, mid, median, mad FROM d WHERE abs(mid - median) > 5 * mad
+"""

@@ -115,3 +115,10 @@ SELECT CASE WHEN k.state IS NULL THEN 'missing' ELSE 'outdated' END AS reason,
 FROM sent s LEFT JOIN kept k ON s.symbol = k.symbol AND s.interval = k.interval AND s.starttime = k.starttime
 WHERE k.state IS NULL OR s.state > k.state
 """
+
+REPEATED_MESSAGES_SQL = """
+WITH m AS (SELECT topic, value, "timestamp" AS t FROM kline_messages UNION ALL SELECT topic, value, "timestamp" FROM book_messages),
+c AS (SELECT topic, value, count(*) AS copies, min(t) AS first_seen, max(t) AS last_seen FROM m GROUP BY ALL)
+SELECT topic, value, copies, copies / n AS share, first_seen, last_seen
+FROM c JOIN (SELECT topic, count(*) AS n FROM m GROUP BY topic) USING (topic) WHERE copies >= 2 AND copies * 2000 > n
+"""

@@ -35,6 +35,8 @@ from candlewick.streaming.load import (
     run_until_done,
     start_load,
 )
+from candlewick.streaming.silences import SilenceAlarms
+from candlewick.streaming.totals import HourlyTotals
 from candlewick.streaming.windows import FinalWindows
 from candlewick.workspace import new_run_folder
 
@@ -262,21 +264,22 @@ def _keyed_load(spark: SparkSession, root: str, feed: Feed, table: KeyedTable, p
     run_until_done(start_load(source, typed_batches(feed, merge, keep=_POSITION), checkpoint, AVAILABLE_NOW))
 
 
+def _ranked_candles(rows: DataFrame) -> DataFrame:
+    """Candle records that name their candle, with the columns by which the best one of a candle is told."""
+    closed = F.when(F.col("isKlineClosed"), 2).when(~F.col("isKlineClosed"), 1).otherwise(0)
+    return (rows.where(F.col("symbol").isNotNull() & F.col("interval").isNotNull() & F.col("starttime").isNotNull())
+            .withColumn("_closed", closed).withColumn("_has_trades", F.col("num_trades").isNotNull())
+            .withColumn("_trades", F.coalesce("num_trades", F.lit(0))))
+
+
 def kline_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the candle stream into a table keyed by symbol, interval and start: each candle holds
     its latest update (closed first, then most trades, then latest broker position)."""
     run = new_run_folder(spark, "kline_upsert")
-    closed = F.when(F.col("isKlineClosed"), 2).when(~F.col("isKlineClosed"), 1).otherwise(0)
-
-    def prepare(rows: DataFrame) -> DataFrame:
-        return (rows.where(F.col("symbol").isNotNull() & F.col("interval").isNotNull() & F.col("starttime").isNotNull())
-                .withColumn("_closed", closed).withColumn("_has_trades", F.col("num_trades").isNotNull())
-                .withColumn("_trades", F.coalesce("num_trades", F.lit(0))))
-
     table = KeyedTable(f"{run}/table", ["symbol", "interval", "starttime"],
                        ["_closed", "_has_trades", "_trades", *_POSITION], KLINE_UPSERT_COLUMNS,
                        key_range=F.floor(F.unix_micros("starttime") / MICROS["day"]))
-    _keyed_load(spark, root, KLINE, table, prepare, f"{run}/checkpoint")
+    _keyed_load(spark, root, KLINE, table, _ranked_candles, f"{run}/checkpoint")
     schema = ("symbol STRING, interval STRING, starttime TIMESTAMP, _closed INT, _has_trades BOOLEAN, _trades BIGINT, "
               "`timestamp` TIMESTAMP, `partition` INT, `offset` BIGINT, close FLOAT, high FLOAT, low FLOAT, open FLOAT, "
               "volume FLOAT, num_trades BIGINT, isKlineClosed BOOLEAN, closetime TIMESTAMP")
@@ -366,13 +369,19 @@ def late_quote_quarantine(spark: SparkSession, root: str, max_delay_ms: int = 60
 
 # Results per window ------------------------------------------------------------------------------
 
+def _file_partitions(spark: SparkSession, topics: TopicConnection, feed: Feed) -> int | None:
+    """How many partitions a topic kept in files has; None for Kafka, where it need not be known."""
+    if topics.bootstrap_servers:
+        return None
+    return read_topic(spark, feed.topic, topics, streaming=False).select("partition").distinct().count()
+
+
 def _windowed(spark: SparkSession, root: str, feed: Feed, name: str, prepare, reduce, finish, schema: str,
               wait_minutes: int, max_files_per_trigger: int | None) -> DataFrame:
     """Run ``feed``'s topic through ``FinalWindows`` until its input ends."""
     run, topics = new_run_folder(spark, name), captured_topics(root)
-    partitions = read_topic(spark, feed.topic, topics, streaming=False).select("partition").distinct().count()
     windows = FinalWindows(f"{run}/windows", lambda batch: prepare(typed_messages(spread_rows(batch), feed, keep=_POSITION)),
-                           reduce, finish, schema, wait_minutes, partitions)
+                           reduce, finish, schema, wait_minutes, _file_partitions(spark, topics, feed))
     source = read_topic(spark, feed.topic, topics, streaming=True, max_files_per_trigger=max_files_per_trigger)
     run_until_done(start_load(source, windows.write_batch, f"{run}/checkpoint", AVAILABLE_NOW))
     return windows.read(spark, ended=True)
@@ -474,3 +483,27 @@ def streaming_price_alerts(spark: SparkSession, root: str, least_pct: float = 1.
 
     return _windowed(spark, root, KLINE, "streaming_price_alerts", prepare, reduce, finish, ALERT_SCHEMA,
                      lateness_minutes, max_files_per_trigger)
+
+
+# Running totals and alarms -----------------------------------------------------------------------
+
+def live_hourly_totals(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Volume and trades of every symbol and hour, open candles included, kept up to date from the candle stream."""
+    run = new_run_folder(spark, "live_hourly_totals")
+    totals = HourlyTotals(f"{run}/totals")
+
+    def update(typed: DataFrame, batch_id: int) -> None:
+        totals.write_batch(_ranked_candles(typed.where("interval = '1m'").withColumn("symbol", F.upper("symbol"))), batch_id)
+
+    source = read_topic(spark, KLINE.topic, captured_topics(root), streaming=True, max_files_per_trigger=max_files_per_trigger)
+    run_until_done(start_load(source, typed_batches(KLINE, update, keep=_POSITION), f"{run}/checkpoint", AVAILABLE_NOW))
+    return totals.read(spark)
+
+
+def stalled_feed_alarms(spark: SparkSession, root: str, wait_minutes: int = 10, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One alarm for each time a symbol sent nothing for ``wait_minutes`` while the quote topic went on."""
+    run, topics = new_run_folder(spark, "stalled_feed_alarms"), captured_topics(root)
+    alarms = SilenceAlarms(f"{run}/alarms", wait_minutes, _file_partitions(spark, topics, BOOK))
+    source = read_topic(spark, BOOK.topic, topics, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    run_until_done(start_load(source, typed_batches(BOOK, alarms.write_batch, keep=_POSITION), f"{run}/checkpoint", AVAILABLE_NOW))
+    return alarms.read(spark, ended=True)

@@ -106,3 +106,18 @@ SELECT c.symbol, c.starttime, c.close, p.close AS previous_close,
 FROM c JOIN c p ON p.symbol = c.symbol AND p.starttime = c.starttime - INTERVAL 5 MINUTE
 WHERE abs((c.close::DOUBLE - p.close::DOUBLE) / p.close::DOUBLE * 100) >= 1
 """
+
+LIVE_HOURLY_TOTALS_SQL = f"""
+SELECT symbol, date_trunc('hour', starttime) AS hour, count(*) AS candles, count(*) FILTER (isKlineClosed) AS closed_candles,
+  sum(volume::DOUBLE) FILTER (isfinite(volume)) AS volume, sum(num_trades)::BIGINT AS num_trades
+FROM ({KLINE_UPSERT_SQL}) WHERE interval = '1m' GROUP BY ALL
+"""
+
+STALLED_FEED_ALARMS_SQL = f"""
+WITH beats AS (
+  SELECT upper(symbol) AS symbol, "timestamp" AS last_seen, lead("timestamp") OVER (PARTITION BY upper(symbol) ORDER BY "timestamp") AS following
+  FROM ({ing.typed_messages_sql(BOOK, _POS)}) WHERE symbol IS NOT NULL)
+SELECT symbol, last_seen, last_seen + INTERVAL 10 MINUTE AS alarm_time FROM beats
+WHERE (following IS NULL OR following > last_seen + INTERVAL 10 MINUTE)
+  AND last_seen + INTERVAL 10 MINUTE < (SELECT max("timestamp") FROM book_messages)
+"""

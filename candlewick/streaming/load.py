@@ -83,6 +83,17 @@ def read_batch_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema + ", batch BIGINT").parquet(path).select(*cols)
 
 
+def last_batch(spark: SparkSession, path: str) -> int | None:
+    """The number of the newest batch that ``batch_files`` has written completely, if any."""
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = files(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = [s.getPath() for s in fs.listStatus(root) if fs.exists(files(s.getPath(), "_SUCCESS"))]
+    return max((int(p.getName().removeprefix("batch=")) for p in done), default=None)
+
+
 def _split_ddl(ddl: str) -> list[str]:
     depth, cur, out = 0, "", []
     for ch in ddl:
@@ -201,8 +212,9 @@ class KeyedTable:
         (snapshot.withColumn("_r", F.col("_range")).write.mode("overwrite").partitionBy("_range")
          .parquet(f"{self.path}/snapshots/upto={upto}"))
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        return self._reduce(self._live(spark, schema)).select(*self.columns)
+    def read(self, spark: SparkSession, schema: str, ranges: list[int] | None = None) -> DataFrame:
+        """One row per key, of all keys or of those in some ranges."""
+        return self._reduce(self._live(spark, schema, ranges=ranges)).select(*self.columns)
 
 
 def _ddl(df: DataFrame) -> str:

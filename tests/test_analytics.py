@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from candlewick.operators import quotes
 from candlewick.plans import analytics as A
 from candlewick.plans import analytics_sql as S
 from tests.oracle import assert_same_rows, duck_rows
@@ -38,6 +39,7 @@ CASES = [
     (A.feed_coverage_hourly, S.FEED_COVERAGE_HOURLY_SQL),
     (A.max_drawdown, S.MAX_DRAWDOWN_SQL),
     (A.market_minute_table, S.MARKET_MINUTE_TABLE_SQL),
+    (A.quote_outliers, S.QUOTE_OUTLIERS_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
@@ -117,3 +119,30 @@ def test_top_symbols_are_exact_counts(spark, sf01):
     ranks = out.where(F.col("feed") == "kline").orderBy("rank").collect()
     assert [r.rank for r in ranks] == list(range(1, len(ranks) + 1))
     assert all(a.frames_est >= b.frames_est for a, b in zip(ranks, ranks[1:]))
+
+
+def test_liquidity_quantiles_are_depths_of_nearly_the_right_rank(spark, odd_root):
+    columns, stored = duck_rows(odd_root, S.QUOTE_DEDUP_SQL)
+    at = {c: i for i, c in enumerate(columns)}
+    groups = {}
+    for q in stored:
+        sides = [q[at[c]] for c in ("bestbidprice", "bestbidqty", "bestaskprice", "bestaskqty")]
+        time = q[at["eventtime"]]
+        time = time and time.replace(tzinfo=None)
+        if time is not None and all(x is not None and math.isfinite(x) for x in sides):
+            hour = time.replace(minute=0, second=0, microsecond=0)
+            for span, start in (("hour", hour), ("day", hour.replace(hour=0)), ("total", None)):
+                groups.setdefault((q[at["symbol"]], span, start), []).append((sides[0] * sides[1] + sides[2] * sides[3], hour))
+    found = {(r.symbol, r.span, None if r.span == "total" else r.span_start): r for r in A.liquidity_quantiles(spark, odd_root).collect()}
+    assert found.keys() == groups.keys()
+    for key, rows in groups.items():
+        depths, r = sorted(d for d, _ in rows), found[key]
+        assert r.n == len(depths) and (key[1] != "total" or r.span_start == min(h for _, h in rows))
+        for p, value in ((0.05, r.p05), (0.5, r.p50), (0.95, r.p95)):
+            ranks = [i for i, d in enumerate(depths, 1) if math.isclose(d, value, rel_tol=1e-12)]
+            assert ranks and min(abs(i - math.ceil(p * len(depths))) for i in ranks) <= 0.01 * len(depths) + 1
+
+
+@pytest.mark.parametrize("chunk_rows", [3, 10, 64])
+def test_outliers_over_many_chunks(spark, sf01, chunk_rows):
+    assert_same_rows(quotes.outliers(A.quote_spread_mid(spark, sf01), chunk_rows=chunk_rows), sf01, S.QUOTE_OUTLIERS_SQL)

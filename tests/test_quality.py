@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from candlewick.feeds import BOOK, KLINE
 from candlewick.operators import messages as msg
+from candlewick.operators import quality as qa
 from candlewick.plans import analytics as A
 from candlewick.plans import ingest as I
 from candlewick.plans import ingest_sql as IS
@@ -18,6 +19,7 @@ CASES = [
     (A.wire_conformance_report, Q.WIRE_CONFORMANCE_REPORT_SQL),
     (A.candle_delivery_audit, Q.CANDLE_DELIVERY_AUDIT_SQL),
     (A.candle_table_repair, Q.CANDLE_TABLE_REPAIR_SQL),
+    (A.repeated_messages, Q.REPEATED_MESSAGES_SQL),
     (I.kline_frame_scan, IS.KLINE_FRAME_SCAN_SQL),
     (I.book_frame_scan, IS.BOOK_FRAME_SCAN_SQL),
     (I.kline_encode, IS.KLINE_ENCODE_SQL),
@@ -41,3 +43,18 @@ def test_message_rejects(spark, sf01, feed, sql):
     assert_same_rows(out.where(F.col("reason") != "invalid_utf8"), sf01, sql)
     bad = out.where(F.col("reason") == "invalid_utf8").collect()
     assert bad and all("�" in r.value_text for r in bad)
+
+
+def test_a_repaired_table_needs_no_second_repair(spark, sf01, tmp_path):
+    table = f"{tmp_path}/kline_1m_data"
+    read_table(spark, sf01, "kline_1m_data").write.parquet(table)
+    before = spark.read.parquet(table).count()
+    repaired = A.candle_table_repair(spark, sf01, table).count()
+    assert repaired > 0 and spark.read.parquet(table).count() == before + repaired
+    assert A.candle_table_repair(spark, sf01, table).count() == 0
+
+
+def test_no_frequent_value_is_lost_in_few_buckets(spark, sf01):
+    messages = read_table(spark, sf01, "book_messages")
+    few, many = qa.repeated_values(messages, buckets=50), qa.repeated_values(messages)
+    assert few.exceptAll(many).count() == 0 and few.count() == many.count() > 0

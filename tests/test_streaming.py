@@ -27,6 +27,8 @@ CASES = [
     (J.streaming_quote_window_stats, S.STREAMING_QUOTE_WINDOW_STATS_SQL),
     (J.streaming_resample_5m, S.STREAMING_RESAMPLE_5M_SQL),
     (J.streaming_price_alerts, S.STREAMING_PRICE_ALERTS_SQL),
+    (J.live_hourly_totals, S.LIVE_HOURLY_TOTALS_SQL),
+    (J.stalled_feed_alarms, S.STALLED_FEED_ALARMS_SQL),
 ]
 
 
