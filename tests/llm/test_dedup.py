@@ -1,7 +1,9 @@
 import hashlib
 from collections import defaultdict
 
+import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from candlewick.llm import exact_dedup, jobs, simhash
 from candlewick.llm.components import connected_components
@@ -42,11 +44,21 @@ def test_copies_with_shared_or_null_ids_go_alone(spark):
             assert len(kept) == len(texts) and set(kept) == {r for r in once if r[1] in texts} | {(stays, "a b c")}
 
 
-def test_directory_splits_overfull_buckets(spark):
-    keys = spark.range(4000).selectExpr("xxhash64(id) as key")
-    cells = exact_dedup.directory(keys, bucket_keys=300)
-    sizes = keys.withColumn("cell", exact_dedup._leading(keys["key"], exact_dedup.LAST_BITS)).join(cells, "cell").groupBy("bucket").count().collect()
-    assert sum(r["count"] for r in sizes) == 4000 and all(r["count"] <= 300 for r in sizes) and len(sizes) < 40
+@pytest.mark.parametrize("count,limit", [(4000, 300), (40_000, 2)])
+def test_no_bucket_is_overfull(spark, count, limit):
+    keys = spark.range(count).selectExpr("xxhash64(id) as key")
+    sizes = [r["count"] for r in exact_dedup.add_bucket(keys, exact_dedup.directory(keys, limit)).groupBy("bucket").count().collect()]
+    assert sum(sizes) == count and max(sizes) <= limit and len(sizes) < 4 * count / limit
+
+
+def test_buckets_lie_whole_with_their_owner(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "new_run_folder", lambda spark, label: f"{tmp_path}/{label}")
+    rows = [(i, f"Text {i % 700}") for i in range(1000)] + [(i, "very common") for i in range(1000, 2000)]
+    found = exact_dedup.find_copies(spark.createDataFrame(rows, "doc_id long, text string"), bucket_keys=5).collect()
+    assert sorted({(r.keep_id, r.group_size) for r in found}) == sorted([(i + 700 if i < 300 else i, 2 if i < 300 else 1) for i in range(700)] + [(1999, 1000)])
+    index = spark.read.parquet(f"{tmp_path}/copy-index").selectExpr("*", "input_file_name() as file")
+    buckets = index.groupBy("bucket").agg(F.count("*").alias("n"), F.count_distinct("file").alias("files")).collect()
+    assert all(r.n <= 5 and r.files == 1 for r in buckets) and sum(r.n for r in buckets) == 701
 
 
 def plain_fingerprint(text, words=3):
