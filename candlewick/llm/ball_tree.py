@@ -4,10 +4,10 @@ Vectors are dealt into shards of bounded size. Each shard becomes one ball tree:
 again and again along their widest direction, and every node has a centre and a radius. No vector of a
 node can have a higher inner product with a query than ``query . centre + |query| * radius``.
 
-Queries are handled in blocks. A block first searches one pilot shard, which gives each query a score
-that its k-th best result must reach; that score goes along to all other shards. Within a tree a query
-first visits the leaf with the highest bound, then the others in that order, and skips every node
-whose bound is below its current k-th score.
+Trees are built once and stored. Queries are handled in blocks, which pass by the trees. A block first searches one pilot
+shard, which gives each query a score that its k-th best result must reach; that score goes along to all other
+shards. Within a tree a query first visits the leaf with its highest bound. The other leaves follow by the highest
+bound that any query of the block has for them, and a query skips every node whose bound is below its k-th score.
 
 Vectors that are null, empty or hold null or non-finite components take no part. Vectors are compared
 with those of their own length. Ties go to the smaller id. Rows that share an id count once.
@@ -16,6 +16,7 @@ with those of their own length. Ties go to the smaller id. Rows that share an id
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from candlewick.workspace import materialize
 
 SHARD_ROWS, QUERY_ROWS, LEAF_ROWS = 8192, 1024, 128
-PACKED = "width int, part int, ids binary, vectors binary"
+PACKED = "width int, part int, ids binary, vectors binary, centres binary, radii binary"
 HITS = "width int, part int, query_id long, vec_id long, score long"
 
 
@@ -36,24 +37,39 @@ def whole_steps(vector: Column, scale: int) -> Column:
 
 
 class BallTree:
-    """A full binary tree over ``vectors``: the nodes of a level are equal runs of the sorted rows."""
+    """A full binary tree over vectors: the nodes of a level are equal runs of the sorted rows."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.levels = max(0, math.ceil(math.log2(max(1, len(ids)) / LEAF_ROWS)))
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, nodes: list[tuple[np.ndarray, np.ndarray]]):
+        self.ids, self.vectors, self.nodes, self.levels = ids, vectors, nodes, len(nodes) - 1
+
+    @classmethod
+    def build(cls, ids: np.ndarray, vectors: np.ndarray) -> BallTree:
+        levels = max(0, math.ceil(math.log2(max(1, len(ids)) / LEAF_ROWS)))
         order = np.arange(len(ids))
-        for level in range(self.levels):
-            for a, b in self.runs(len(ids), level):
+        for level in range(levels):
+            for a, b in cls.runs(len(ids), level):
                 rows = order[a:b]
                 spread = vectors[rows] - vectors[rows].mean(axis=0)
                 far = spread[np.argmax((spread**2).sum(axis=1))]
                 order[a:b] = rows[np.argsort(spread @ far, kind="stable")]
-        self.ids, self.vectors = ids[order], vectors[order]
-        self.nodes = []
-        for level in range(self.levels + 1):
-            runs = self.runs(len(ids), level)
-            centres = np.array([self.vectors[a:b].mean(axis=0) for a, b in runs])
-            radii = np.array([np.sqrt(((self.vectors[a:b] - c) ** 2).sum(axis=1).max()) for (a, b), c in zip(runs, centres, strict=True)])
-            self.nodes.append((centres, radii))
+        ids, vectors, nodes = ids[order], vectors[order], []
+        for level in range(levels + 1):
+            runs = cls.runs(len(ids), level)
+            centres = np.array([vectors[a:b].mean(axis=0) for a, b in runs])
+            radii = np.array([np.sqrt(((vectors[a:b] - c) ** 2).sum(axis=1).max()) for (a, b), c in zip(runs, centres, strict=True)])
+            nodes.append((centres, radii))
+        return cls(ids, vectors, nodes)
+
+    def pack(self) -> dict[str, bytes]:
+        return {"ids": self.ids.tobytes(), "vectors": self.vectors.astype(np.int64).tobytes(),
+                "centres": np.concatenate([c for c, _ in self.nodes]).tobytes(), "radii": np.concatenate([r for _, r in self.nodes]).tobytes()}
+
+    @classmethod
+    def unpack(cls, row: dict) -> BallTree:
+        centres, radii = np.frombuffer(row["centres"]).reshape(-1, row["width"]), np.frombuffer(row["radii"])
+        starts = [(1 << level) - 1 for level in range((len(radii) + 1).bit_length())]
+        nodes = [(centres[a:b], radii[a:b]) for a, b in zip(starts, starts[1:])]
+        return cls(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["vectors"], np.int64).reshape(-1, row["width"]).astype(np.float64), nodes)
 
     @staticmethod
     def runs(n: int, level: int) -> list[tuple[int, int]]:
@@ -96,35 +112,46 @@ class BallTree:
         return names, best
 
 
-def _packed(rows: DataFrame, parts: int) -> DataFrame:
-    """One row for each part of ``rows(id, vector)``, dealt by a hash of the id."""
+def _packed(rows: DataFrame, parts: int, trees: bool) -> DataFrame:
+    """One row for each part of ``rows(id, vector)``, dealt by a hash of the id, as a tree if asked for."""
 
     def pack(table: pa.Table) -> pa.Table:
         width, part = table["width"][0].as_py(), table["part"][0].as_py()
         ids, first = np.unique(table["id"].to_numpy(), return_index=True)
         vectors = np.array(table["vector"].combine_chunks().flatten()).reshape(-1, width)[first]
-        return pa.table({"width": pa.array([width], pa.int32()), "part": pa.array([part], pa.int32()), "ids": [ids.tobytes()], "vectors": [vectors.astype(np.int64).tobytes()]})
+        data = BallTree.build(ids, vectors.astype(np.float64)).pack() if trees else {"ids": ids.tobytes(), "vectors": vectors.astype(np.int64).tobytes(), "centres": None, "radii": None}
+        return pa.table({"width": pa.array([width], pa.int32()), "part": pa.array([part], pa.int32())} | {n: pa.array([v], pa.binary()) for n, v in data.items()})
 
     part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
     return rows.select("id", "vector", F.size("vector").alias("width"), part.alias("part")).groupBy("width", "part").applyInArrow(pack, PACKED)
 
 
-def _search(pairs: DataFrame, k: int) -> DataFrame:
-    """Hits of every pair of a query block and a shard."""
+def _search(asking: DataFrame, trees: DataFrame, shards: int, k: int) -> DataFrame:
+    """Hits of query blocks ``(width, block, query_ids, queries, floor, part)`` in the tree of their ``part``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, key = None, None
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                if row["centres"] is not None:
+                    tree, key = BallTree.unpack(row), (row["width"], row["part"])
+                elif key == (row["width"], row["part"]):
+                    yield search(tree, row)
 
-    def run(table: pa.Table) -> pa.Table:
-        row = table.to_pylist()[0]
-        width = row["width"]
-        read = lambda name: np.frombuffer(row[name], dtype=np.int64)
-        ids, vectors = read("ids"), read("vectors").reshape(-1, width)
-        query_ids, queries = read("query_ids"), read("queries").reshape(-1, width)
+    def search(tree: BallTree, row: dict) -> pa.RecordBatch:
+        query_ids = np.frombuffer(row["ids"], dtype=np.int64)
+        queries = np.frombuffer(row["vectors"], dtype=np.int64).reshape(-1, row["width"]).astype(np.float64)
         floor = np.frombuffer(row["floor"], dtype=np.float64) if row["floor"] else np.full(len(query_ids), -np.inf)
-        names, best = BallTree(ids, vectors.astype(np.float64)).search(query_ids, queries.astype(np.float64), k, floor)
+        names, best = tree.search(query_ids, queries, k, floor)
         i, j = np.nonzero(best > -np.inf)
-        columns = [np.full(len(i), width, np.int32), np.full(len(i), row["block"], np.int32), query_ids[i], names[i, j], best[i, j].astype(np.int64)]
-        return pa.table(dict(zip(["width", "part", "query_id", "vec_id", "score"], columns, strict=True)))
+        columns = [np.full(len(i), row["width"], np.int32), np.full(len(i), row["block"], np.int32), query_ids[i], names[i, j], best[i, j].astype(np.int64)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["width", "part", "query_id", "vec_id", "score"])
 
-    return pairs.groupBy("width", "block", "part").applyInArrow(run, HITS)
+    none = F.lit(None).cast("binary")
+    passing = asking.select("width", "part", "block", F.col("query_ids").alias("ids"), F.col("queries").alias("vectors"), none.alias("centres"), none.alias("radii"), "floor")
+    standing = trees.select("width", "part", F.lit(-1).alias("block"), "ids", "vectors", "centres", "radii", none.alias("floor"))
+    return standing.unionAll(passing).repartition(shards, "width", "part").sortWithinPartitions("width", "part", "block").mapInArrow(run, HITS)
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int, scale: int = 64, vector: str = "embedding", row_id: str = "vec_id") -> DataFrame:
@@ -141,10 +168,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, scale: int = 64, vecto
     rows, asked = prepared(vectors), prepared(queries)
     shards = max(1, math.ceil(rows.count() / SHARD_ROWS))
     blocks = max(1, math.ceil(asked.count() / QUERY_ROWS))
-    trees = materialize(_packed(rows, shards))
-    asking = materialize(_packed(asked, blocks).select("width", F.col("part").alias("block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")))
+    trees = materialize(_packed(rows, shards, True))
+    asking = materialize(_packed(asked, blocks, False).select("width", F.col("part").alias("block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")))
     pilot = F.pmod("block", F.lit(shards)).cast("int")
-    first = materialize(_search(asking.select("*", pilot.alias("part"), F.lit(None).cast("binary").alias("floor")).join(trees, ["width", "part"]), k))
+    first = materialize(_search(asking.select("*", pilot.alias("part"), F.lit(None).cast("binary").alias("floor")), trees, shards, k))
 
     def reached(table: pa.Table) -> pa.Table:
         """The k-th score of each query of a block in its pilot shard, in the order of the block's queries."""
@@ -160,6 +187,6 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, scale: int = 64, vecto
     told = told.unionAll(first.select("width", F.col("part").alias("block"), empty.cast("binary").alias("query_ids"), "query_id", "score"))
     floors = told.groupBy("width", "block").applyInArrow(reached, "width int, block int, floor binary")
     others = asking.join(floors, ["width", "block"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).where(F.col("part") != pilot)
-    hits = first.unionAll(_search(others.join(trees, ["width", "part"]), k))
+    hits = first.unionAll(_search(others, trees, shards, k))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -1,4 +1,5 @@
 import math
+import tempfile
 
 import numpy as np
 import pytest
@@ -32,6 +33,21 @@ def test_search_matches_brute_force_over_several_shards(spark, monkeypatch):
     assert ball_tree.top_k(df.limit(0), df.limit(0), 7).count() == 0
 
 
+def test_each_tree_is_built_once(spark, monkeypatch, tmp_path):
+    for name, value in (("SHARD_ROWS", 100), ("QUERY_ROWS", 10), ("LEAF_ROWS", 16)):
+        monkeypatch.setattr(ball_tree, name, value)
+    build = ball_tree.BallTree.build.__func__
+
+    def noted(cls, ids, vectors):
+        tempfile.mkstemp(dir=tmp_path)
+        return build(cls, ids, vectors)
+
+    monkeypatch.setattr(ball_tree.BallTree, "build", classmethod(noted))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.random.default_rng(3).normal(size=(500, 4)))], "vec_id long, embedding array<double>")
+    assert ball_tree.top_k(df, df.where("vec_id % 5 = 0"), 3).count() == 300
+    assert len(list(tmp_path.iterdir())) == 5  # 500 vectors in shards of 100, asked by ten blocks
+
+
 def corpus(spark):
     sizes = {"big": 600, "mid": 150, "small": 60}
     rows = [(i, prose(i, 20 + i % 9), s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
