@@ -61,10 +61,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply every stage to the table ``documents`` in the folder ``root``."""
-    docs = read_table(spark, root, "documents")
+    """Apply every stage to the table ``documents`` in the folder ``root``.
+
+    The result of a stage is removed once that of the next one is complete.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    docs, last = read_table(spark, root, "documents"), None
     for number, (_, stage) in enumerate(STAGES):
         folder = new_run_folder(spark, f"corpus-{number}")
         stage(spark, docs, root).write.parquet(folder)
         docs = spark.read.parquet(folder)
+        if last:
+            last.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(last, True)
+        last = path(folder)
     return docs
