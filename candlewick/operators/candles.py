@@ -339,3 +339,22 @@ def max_drawdown(candles: DataFrame) -> DataFrame:
     return (peaks.groupBy("symbol", "drawdown_pct", "peak_close", "trough_time", "trough_close")
             .agg(F.min("starttime").alias("peak_time"))
             .select("symbol", "drawdown_pct", "peak_time", "peak_close", "trough_time", "trough_close"))
+
+
+def trend_trades(candles: DataFrame, n: int = 20, chunk_rows: int = 4096) -> DataFrame:
+    """Trades of a simple trend rule: hold a symbol while its close is above the mean of its last ``n`` closes.
+
+    ``(symbol, entry_time, entry_price, exit_time, exit_price, return_pct)``; the last three are NULL for a trade that
+    never ended. Gaps between candles are ignored. ``candles``: closed candles of one interval.
+    """
+    priced = candles.where((F.col("close") > 0) & (F.col("close") < float("inf"))).select("symbol", "starttime", "close")
+    placed = series.with_row_index(priced, ["symbol"], ["starttime"], utc_date(F.col("starttime")))
+    rows = series.chunks_with_history(placed, "_idx", chunk_rows, n)  # one more, so that the rule is known before the first own row
+    order = Window.partitionBy("symbol", "_chunk").orderBy("_idx")
+    close, last = F.col("close").cast("double"), order.rowsBetween(-(n - 1), 0)
+    rows = rows.withColumn("on", (F.col("_idx") >= n - 1) & (close > F.avg(close).over(last)))
+    turns = rows.withColumn("was_on", F.coalesce(F.lag("on").over(order), F.lit(False))).where("_own and on != was_on")
+    trades = series.with_neighbor(turns.select("symbol", "starttime", "close", "on"), ["symbol"], ["starttime"], utc_date(F.col("starttime")), ["close"], direction="next", name="end")
+    gain = (F.col("end.close").cast("double") - close) / close * 100
+    return trades.where("on").select("symbol", F.col("starttime").alias("entry_time"), F.col("close").alias("entry_price"),
+                                     F.col("end.starttime").alias("exit_time"), F.col("end.close").alias("exit_price"), gain.alias("return_pct"))

@@ -233,3 +233,17 @@ def outliers(mids: DataFrame, around: int = 10, times: float = 5.0, chunk_rows:
     q = q.withColumn("near", F.sort_array(F.collect_list("mid").over(near))).where("_own").withColumn("median", _median(F.col("near")))
     q = q.withColumn("off", F.sort_array(F.transform("near", lambda x: F.abs(x - F.col("median"))))).withColumn("mad", _median(F.col("off")))
     return q.where(F.abs(F.col("mid") - F.col("median")) > times * F.col("mad")).select("symbol", "update_id", "eventtime", "mid", "median", "mad")
+
+
+def replay_log(candles: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Closed candles and distinct quotes as one series of events, numbered by time from 1 without gaps.
+
+    A candle happens at its close time. Candles come before quotes of the same time.
+    """
+    c = candles.where(F.col("closetime").isNotNull()).select(F.col("closetime").alias("event_time"), F.lit("candle").alias("kind"), "symbol", "interval", "starttime",
+                                                             "open", "high", "low", "close", "volume")
+    q = quotes.where(F.col("eventtime").isNotNull()).select(F.col("eventtime").alias("event_time"), F.lit("quote").alias("kind"), "symbol", "update_id", *FLOATS)
+    events = c.unionByName(q, allowMissingColumns=True)
+    order = ["event_time", "kind", "symbol", "interval", "starttime", "update_id"]
+    numbered = series.with_row_index(events, [], order, floor_time(F.col("event_time"), MICROS["minute"]), "_at")
+    return numbered.select((F.col("_at") + 1).alias("seq"), *order[:5], "open", "high", "low", "close", "volume", "update_id", *FLOATS)

@@ -113,6 +113,11 @@ def max_drawdown(spark: SparkSession, root: str) -> DataFrame:
     return cd.max_drawdown(_closed_once(spark, root).where("interval = '1m'"))
 
 
+def trend_rule_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Trades of holding each symbol while its price is above its twenty-candle average."""
+    return cd.trend_trades(_closed(spark, root).where("interval = '1m'"))
+
+
 def candle_consistency_violations(spark: SparkSession, root: str) -> DataFrame:
     """Every stored candle row with each rule it breaks."""
     return cd.consistency_violations(_klines(spark, root))
@@ -202,6 +207,13 @@ def quote_gap_fill(spark: SparkSession, root: str) -> DataFrame:
     return qt.fill_seconds(_dedup(spark, root))
 
 
+def market_replay_log(spark: SparkSession, root: str) -> DataFrame:
+    """Finished candles and quotes as one numbered log in time order, written so that it reads back in that order."""
+    log = new_run_folder(spark, "replay_log")
+    qt.replay_log(_closed(spark, root), _dedup(spark, root)).repartitionByRange("seq").sortWithinPartitions("seq").write.parquet(log)
+    return spark.read.parquet(log)
+
+
 def quote_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Quotes whose mid price lies far off the quotes around them."""
     return qt.outliers(quote_spread_mid(spark, root))

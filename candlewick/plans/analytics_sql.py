@@ -330,3 +330,27 @@ m AS (SELECT *, list_median(near) AS median FROM q),
 d AS (SELECT *, list_median(list_transform(near, lambda x: abs(x - median))) AS mad FROM m)
 SELECT symbol, update_id, eventtime, mid, median, mad FROM d WHERE abs(mid - median) > 5 * mad
 """
+
+TREND_RULE_BACKTEST_SQL = f"""
+WITH c AS (
+  SELECT symbol, starttime, close, row_number() OVER w >= 20 AND close::DOUBLE > avg(close::DOUBLE) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS is_on
+  FROM ({CLOSED_CANDLES_SQL}) WHERE interval = '1m' AND close > 0 AND isfinite(close) WINDOW w AS (PARTITION BY symbol ORDER BY starttime)),
+t AS (SELECT *, coalesce(lag(is_on) OVER (PARTITION BY symbol ORDER BY starttime), false) AS was_on FROM c),
+e AS (
+  SELECT *, lead(starttime) OVER w AS exit_time, lead(close) OVER w AS exit_price
+  FROM t WHERE is_on != was_on WINDOW w AS (PARTITION BY symbol ORDER BY starttime))
+SELECT symbol, starttime AS entry_time, close AS entry_price, exit_time, exit_price,
+  (exit_price::DOUBLE - close::DOUBLE) / close::DOUBLE * 100 AS return_pct
+FROM e WHERE is_on
+"""
+
+MARKET_REPLAY_LOG_SQL = f"""
+WITH e AS (
+  SELECT closetime AS event_time, 'candle' AS kind, symbol, interval, starttime, open, high, low, close, volume, NULL::BIGINT AS update_id,
+    NULL::FLOAT AS bestbidprice, NULL::FLOAT AS bestbidqty, NULL::FLOAT AS bestaskprice, NULL::FLOAT AS bestaskqty
+  FROM ({CLOSED_CANDLES_SQL}) WHERE closetime IS NOT NULL
+  UNION ALL
+  SELECT eventtime, 'quote', symbol, NULL, NULL, NULL, NULL, NULL, NULL, NULL, update_id, bestbidprice, bestbidqty, bestaskprice, bestaskqty
+  FROM ({QUOTE_DEDUP_SQL}) WHERE eventtime IS NOT NULL)
+SELECT row_number() OVER (ORDER BY event_time, kind, symbol, interval, starttime, update_id) AS seq, * FROM e
+"""

@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from candlewick.operators import quotes
+from candlewick.operators import candles, quotes
 from candlewick.plans import analytics as A
 from candlewick.plans import analytics_sql as S
 from tests.oracle import assert_same_rows, duck_rows
@@ -40,6 +40,8 @@ CASES = [
     (A.max_drawdown, S.MAX_DRAWDOWN_SQL),
     (A.market_minute_table, S.MARKET_MINUTE_TABLE_SQL),
     (A.quote_outliers, S.QUOTE_OUTLIERS_SQL),
+    (A.trend_rule_backtest, S.TREND_RULE_BACKTEST_SQL),
+    (A.market_replay_log, S.MARKET_REPLAY_LOG_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
@@ -146,3 +148,14 @@ def test_liquidity_quantiles_are_depths_of_nearly_the_right_rank(spark, odd_root
 @pytest.mark.parametrize("chunk_rows", [3, 10, 64])
 def test_outliers_over_many_chunks(spark, sf01, chunk_rows):
     assert_same_rows(quotes.outliers(A.quote_spread_mid(spark, sf01), chunk_rows=chunk_rows), sf01, S.QUOTE_OUTLIERS_SQL)
+
+
+@pytest.mark.parametrize("chunk_rows", [5, 40])
+def test_trades_over_many_chunks(spark, sf01, chunk_rows):
+    assert_same_rows(candles.trend_trades(A.closed_candles(spark, sf01).where("interval = '1m'"), chunk_rows=chunk_rows), sf01, S.TREND_RULE_BACKTEST_SQL)
+
+
+def test_the_replay_log_reads_back_in_order(spark, sf01):
+    files = A.market_replay_log(spark, sf01).withColumn("file", F.input_file_name())
+    spans = sorted((r.first, r.last, r.n) for r in files.groupBy("file").agg(F.min("seq").alias("first"), F.max("seq").alias("last"), F.count("*").alias("n")).collect())
+    assert all(last - first + 1 == n for first, last, n in spans) and all(a[1] + 1 == b[0] for a, b in zip(spans, spans[1:]))
