@@ -48,7 +48,7 @@ def test_copies_with_shared_or_null_ids_go_alone(spark):
 def test_no_bucket_is_overfull(spark, count, limit):
     keys = spark.range(count).selectExpr("xxhash64(id) as key")
     sizes = [r["count"] for r in exact_dedup.add_bucket(keys, exact_dedup.directory(keys, limit)).groupBy("bucket").count().collect()]
-    assert sum(sizes) == count and max(sizes) <= limit and len(sizes) < 4 * count / limit
+    assert sum(sizes) == count and max(sizes) <= limit and len(sizes) < 3 * count / limit
 
 
 def test_buckets_lie_whole_with_their_owner(spark, tmp_path, monkeypatch):
