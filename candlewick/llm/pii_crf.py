@@ -7,7 +7,9 @@ next one in the text, and by skip edges to mentions with the same characters, th
 same mailbox name, however far away: to the one before it and to one of known form. Linked mentions share
 a potential that favours equal labels, and loopy message passing carries it through the document. So a phone number that is repeated
 without its country code is found, while an order number that resembles nothing stays. Digit groups with
-spaces or punctuation between them are one mention where together they repeat a known number.
+spaces or punctuation between them are one mention where together they repeat a known number. Names without
+digits, such as ``jane.doe``, are mentions where they repeat the mailbox of a known address and hold a dot or underscore: a
+single word, such as ``support``, cannot be told from ordinary text and stays.
 
 The potentials are estimated piece by piece from counts over a sample of documents: which forms of word
 are which kind, which kinds follow one another, and how often linked mentions agree.
@@ -48,6 +50,8 @@ MENTION = re.compile(r"(?<!\S)[^\s0-9@]*[0-9@]\S*")
 DIGIT = re.compile("[0-9]")
 GROUPS = re.compile(r"[0-9]+(?:[\s().-]{1,4}[0-9]+)*")
 GROUP = re.compile("[0-9]+")
+#: Words joined as mailbox names are, by themselves and not part of an address, a domain or a path.
+JOINED = re.compile(r"(?<![\w.%+@/-])[A-Za-z]++(?:[._][A-Za-z]++)++(?![\w@%+/-]|\.\w)")
 #: Digits at the end of a number that tell it from others, and the most that a repeated number has.
 TAIL, LONGEST = 7, 20
 SPANS = ArrayType(StructType([StructField(name, IntegerType()) for name in ("start", "kind", "stop")]))
@@ -97,8 +101,9 @@ def _node(text: str, start: int, stop: int, label: int) -> Node:
     keys = [("same", core)] if len(core) >= 5 else []
     if len(digits) >= TAIL and not letters:
         keys.append(("tail", digits[-TAIL:]))
-    if "@" in value and len(value.partition("@")[0]) >= 5 or letters and digits and len(value) >= 5:
-        keys.append(("mailbox", value.partition("@")[0]))
+    mailbox, at, _ = value.partition("@")
+    if at and len(mailbox) >= 5 or letters and len(value) >= 5 and (digits or not at and ("." in value or "_" in value)):
+        keys.append(("mailbox", mailbox))
     return Node(start, stop, label, form, keys)
 
 
@@ -140,9 +145,17 @@ def repeated_numbers(text: str, known: list[tuple[int, int, int]]) -> list[tuple
     return found
 
 
+def repeated_names(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """``(start, NONE, stop)`` of joined words that are the mailbox name of a known address, in any letter case."""
+    names = {text[start:stop].partition("@")[0].lower() for start, kind, stop in known if KINDS[kind] == "email"}
+    if not any("." in n or "_" in n for n in names):
+        return []
+    return [(m.start(), NONE, m.end()) for m in JOINED.finditer(text) if m[0].lower() in names]
+
+
 def graph(text: str, known: list[tuple[int, int, int]]) -> tuple[list[Node], list[tuple[int, int, str]]]:
     """Nodes in text order, and edges ``(node, node, why)``."""
-    known = sorted(known + repeated_numbers(text, known))
+    known = sorted(known + repeated_numbers(text, known) + repeated_names(text, known))
     nodes = [_node(text, start, stop, kind) for start, kind, stop in known]
     at = 0
     for m in MENTION.finditer(text):
@@ -206,7 +219,8 @@ class SkipChainField:
         nodes, edges = graph(text, known)
         if len(nodes) == len(known):
             return []
-        own = np.array([self.forms.get(n.form, self.unseen) if n.label == NONE else np.where(np.arange(LABELS) == n.label, 0.0, -1e3) for n in nodes])
+        # nothing that any number of mentions say may change an observed label
+        own = np.array([self.forms.get(n.form, self.unseen) if n.label == NONE else np.where(np.arange(LABELS) == n.label, 0.0, -1e9) for n in nodes])
         a, b = np.array([e[:2] for e in edges]).T
         pair = np.array([self.pair[e[2]] for e in edges])
         source, target = np.r_[a, b], np.r_[b, a]
